@@ -30,12 +30,14 @@ def multiset_difference(source: DataFrame, target: DataFrame, side_name: str = "
     all columns with NULL-safe equality, and each surplus is expanded back to rows.
     """
     cols = source.columns
-    s = source.groupBy(*cols).agg(F.count(F.lit(1)).alias("_s"))
-    t = target.groupBy(*cols).agg(F.count(F.lit(1)).alias("_t"))
-    cond = reduce(lambda a, b: a & b, [s[c].eqNullSafe(t[c]) for c in cols])
+    s = source.groupBy(*cols).agg(F.count(F.lit(1)).alias("_s")).select(
+        *[F.col(c).alias(f"_s_{i}") for i, c in enumerate(cols)], "_s")
+    t = target.groupBy(*cols).agg(F.count(F.lit(1)).alias("_t")).select(
+        *[F.col(c).alias(f"_t_{i}") for i, c in enumerate(cols)], "_t")
+    cond = reduce(lambda a, b: a & b, [F.col(f"_s_{i}").eqNullSafe(F.col(f"_t_{i}")) for i in range(len(cols))])
     both = s.join(t, cond, "full").select(
-        *[F.coalesce(s[c], t[c]).alias(c) for c in cols],
-        F.coalesce(s["_s"], F.lit(0)).alias("_s"), F.coalesce(t["_t"], F.lit(0)).alias("_t"))
+        *[F.coalesce(f"_s_{i}", f"_t_{i}").alias(c) for i, c in enumerate(cols)],
+        F.coalesce("_s", F.lit(0)).alias("_s"), F.coalesce("_t", F.lit(0)).alias("_t"))
     diff = both.filter(F.col("_s") != F.col("_t")).select(
         F.when(F.col("_s") > F.col("_t"), F.lit("source_only")).otherwise(F.lit("target_only")).alias(side_name),
         *cols, F.abs(F.col("_s") - F.col("_t")).alias("_n"))
