@@ -208,8 +208,13 @@ def order_item_pairs(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def co_partitioned_order_join(orders_bucketed: DataFrame, items_bucketed: DataFrame) -> DataFrame:
-    """Inner join of orders and items read from tables bucketed and sorted by order id (no shuffle of either)."""
-    return items_bucketed.join(orders_bucketed, items_bucketed["order_item_order_id"] == orders_bucketed["order_id"]) \
+    """Inner join of orders and items read from tables bucketed and sorted by order id (no shuffle of either).
+
+    The merge hint keeps the bucket-by-bucket sort-merge join even when one side is small enough to broadcast, so
+    the plan is the same at every scale.
+    """
+    cond = items_bucketed["order_item_order_id"] == orders_bucketed["order_id"]
+    return items_bucketed.join(orders_bucketed.hint("merge"), cond) \
         .select("order_item_id", "order_id", "order_status", "order_item_product_id", "order_item_subtotal")
 
 
@@ -540,3 +545,66 @@ def run_duplicate_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_per_customer_sql(spark, *_orders_items(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Stored layouts and outputs
+
+def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
+    """Store a table bucketed and sorted by ``key`` as an external catalog table at ``path``.
+
+    Two tables bucketed by their join keys into the same number of buckets join bucket by bucket: Spark plans a
+    sort-merge join with no exchange and no sort on either side.
+    """
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path)
+     .mode("overwrite").saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
+def run_co_partitioned_order_join(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    from tablecraft.session import work_path
+    orders, items = _orders_items(spark, data_dir)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ob = save_bucketed(unique_orders(orders, "order_status"), "orders_by_order_id", "order_id", n,
+                       work_path(spark, "orders-bucketed"))
+    ib = save_bucketed(unique_items(items, "order_item_order_id", "order_item_product_id", "order_item_subtotal"),
+                       "items_by_order_id", "order_item_order_id", n, work_path(spark, "items-bucketed"))
+    return co_partitioned_order_join(ob, ib)
+
+
+def order_messages(orders: DataFrame) -> DataFrame:
+    """Every stored order row as a keyed message: the order id as text and the row as compact JSON."""
+    from tablecraft.sources.log import as_messages
+    return as_messages(orders, "order_id", ORDER_COLUMNS)
+
+
+def run_publish_order_messages(spark: SparkSession, data_dir: str, topic: str = "shop-orders",
+                               servers: str | None = None) -> DataFrame:
+    """Publish the orders to the ``shop-orders`` topic (a Kafka topic with ``servers``, else a log table folder)."""
+    from tablecraft.session import work_path
+    from tablecraft.sources.log import publish
+    messages = order_messages(load(spark, data_dir, "shop_orders"))
+    publish(messages, topic, path=None if servers else work_path(spark, "order-messages"), servers=servers)
+    return messages
+
+
+PUBLISH_ORDER_MESSAGES_SQL = """
+SELECT CAST(order_id AS VARCHAR) AS key,
+  '{' || concat_ws(',', '"order_id":' || order_id,
+                   CASE WHEN order_date IS NOT NULL THEN '"order_date":' || to_json(order_date) END,
+                   '"order_customer_id":' || order_customer_id,
+                   CASE WHEN order_status IS NOT NULL THEN '"order_status":' || to_json(order_status) END) || '}'
+  AS value
+FROM shop_orders
+"""
+
+
+def run_write_held_orders_if_any(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write recent on-hold orders to Parquet only when there are any; returns the rows written."""
+    from tablecraft.session import work_path
+    from tablecraft.sources.files import write_if_nonempty
+    held = held_orders(load(spark, data_dir, "shop_orders"))
+    target = path or work_path(spark, "held-orders")
+    if write_if_nonempty(held, target):
+        return spark.read.parquet(target)
+    return held

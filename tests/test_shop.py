@@ -73,3 +73,26 @@ def test_running_spend_ties_share_total(spark):
         shop.ITEMS_SCHEMA)
     got = {r.order_id: r.running_total for r in shop.running_customer_spend(orders, items).collect()}
     assert got == {1: 3.0, 2: 3.0, 3: 7.0}
+
+
+def test_co_partitioned_join_has_no_exchange(spark, mid_dir):
+    df = shop.run_co_partitioned_order_join(spark, mid_dir, buckets=4)
+    assert_matches_sql(df, mid_dir, shop.CO_PARTITIONED_ORDER_JOIN_SQL)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan, plan
+
+
+def test_order_messages_match_sql(spark, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        assert_matches_sql(shop.run_publish_order_messages(spark, folder), folder, shop.PUBLISH_ORDER_MESSAGES_SQL)
+
+
+def test_held_orders_written_only_when_present(spark, mid_dir, tmp_path):
+    target = str(tmp_path / "held")
+    got = shop.run_write_held_orders_if_any(spark, mid_dir, target)
+    assert_matches_sql(got, mid_dir, shop.HELD_ORDERS_SQL)
+    empty = spark.createDataFrame([(1, "2020-01-01 00:00:00.0", 2, "ON_HOLD")], shop.ORDERS_SCHEMA)
+    from tablecraft.sources.files import write_if_nonempty
+    before = spark.read.parquet(target).count()
+    assert write_if_nonempty(shop.held_orders(empty), target) is False
+    assert spark.read.parquet(target).count() == before
