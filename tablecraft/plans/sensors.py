@@ -189,9 +189,13 @@ def current_run(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     return int(row.run_start), int(row.mark)
 
 
-def run_sensor_incremental_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    run_start, mark = current_run(spark, data_dir)
-    return incremental_hours(*_inputs(spark, data_dir), run_start, mark)
+def run_sensor_incremental_rollup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """One run of the incremental rollup job against a store folder (a new one unless given); returns the hourly
+    rows it restated."""
+    from tablecraft.plans.sensor_rollup import run_once
+    from tablecraft.session import work_path
+    return run_once(spark, *_inputs(spark, data_dir), load(spark, data_dir, "job_runs"),
+                    store or work_path(spark, "sensor-store"))
 
 
 def run_sensor_serving_windows(spark: SparkSession, data_dir: str) -> DataFrame:
