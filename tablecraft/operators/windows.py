@@ -3,6 +3,10 @@
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task. For per-entity sequences that can be very
 long (one sensor, one visitor), the helpers here also partition by a coarse time bucket and repair the bucket edges
 from a small table of per-bucket bounds, so the largest task holds one entity's bucket, not its whole history.
+
+The input is shuffled once by (entity, bucket) and persisted (memory, then disk); every window, per-bucket aggregate
+and join back then reads that one layout without another exchange of the large side, and the source is scanned
+once. A lost cached partition is recomputed from its lineage.
 """
 
 from __future__ import annotations
@@ -12,6 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from pyspark.storagelevel import StorageLevel
+
+
+def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column, distinct: bool = False) -> DataFrame:
+    """Rows with ``_bucket``, hash-partitioned by (keys, bucket) once and persisted for the passes that follow."""
+    b = df.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
+    if distinct:
+        b = b.distinct()
+    return b.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _bucket_edges(df: DataFrame, keys: Sequence[str], order: str, bucket: str) -> DataFrame:
@@ -24,14 +37,14 @@ def _bucket_edges(df: DataFrame, keys: Sequence[str], order: str, bucket: str) -
 
 
 def neighbour_values(df: DataFrame, keys: Sequence[str], order: str, bucket: Column,
-                     prev_name: str = "prev", next_name: str = "next") -> DataFrame:
+                     prev_name: str = "prev", next_name: str = "next", distinct: bool = False) -> DataFrame:
     """Add the previous and next value of ``order`` within each key (NULL at the edges).
 
     ``bucket`` must be a coarse, non-decreasing function of ``order`` (an hour or a day of a timestamp). Rows with
     equal ``order`` values are neighbours of each other in either order, which leaves the values unchanged.
-    ``order`` must not be NULL.
+    ``order`` must not be NULL. With ``distinct``, exact repeated rows are dropped in the same exchange.
     """
-    b = df.withColumn("_bucket", bucket)
+    b = _bucketed(df, keys, bucket, distinct)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(order)
     with_inner = b.select("*", F.lag(order).over(inside).alias("_in_prev"),
                           F.lead(order).over(inside).alias("_in_next"))
@@ -42,16 +55,16 @@ def neighbour_values(df: DataFrame, keys: Sequence[str], order: str, bucket: Col
             .drop("_bucket", "_in_prev", "_in_next", "_edge_prev", "_edge_next"))
 
 
-def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 86400,
+def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int = 3600,
                name: str = "session_no") -> DataFrame:
     """Number each key's sessions 1, 2, ... in time order; a gap longer than ``gap_seconds`` starts a new session.
 
     A row starts a session when it is the key's first row or its gap to the previous row exceeds the limit. The
-    session number is the running count of starts: within a day bucket by a window, plus the starts of earlier
-    buckets taken from a small per-bucket table. No window holds more than one key's day.
+    session number is the running count of starts: within a time bucket by a window, plus the starts of earlier
+    buckets taken from a small per-bucket table. No window holds more than one key's bucket.
     """
     secs = F.col(ts).cast("double")
-    b = df.withColumn("_bucket", F.floor(secs / bucket_seconds))
+    b = _bucketed(df, [key], F.floor(secs / bucket_seconds))
     inside = Window.partitionBy(key, "_bucket").orderBy(ts)
     b = b.withColumn("_in_prev", F.lag(ts).over(inside))
     edges = _bucket_edges(b, [key], ts, "_bucket").drop("_edge_next")
@@ -75,7 +88,7 @@ def running_sum_by_peers(df: DataFrame, keys: Sequence[str], order: str, value:
     ``bucket`` is a coarse non-decreasing function of ``order`` (a month of a date): the sum inside a bucket is a
     window, and the totals of earlier buckets come from a small per-bucket table.
     """
-    b = df.withColumn("_bucket", bucket)
+    b = _bucketed(df, keys, bucket)
     inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rangeBetween(Window.unboundedPreceding,
                                                                                 Window.currentRow)
     b = b.withColumn("_run", F.sum(value).over(inside))

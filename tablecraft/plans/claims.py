@@ -21,7 +21,10 @@ PROC_RANGE = (10001, 69990)
 OFFICE_PLACE = "11"
 
 
-def latest_lines(lines: DataFrame) -> DataFrame:
+def latest_lines(lines: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Latest version of each line; ``cols`` limits the columns carried through the fold (and read)."""
+    if cols:
+        lines = lines.select(*dict.fromkeys([*LINE_KEY, "updated_at", *cols]))
     return windows.latest_per_key(lines, LINE_KEY, "updated_at")
 
 
@@ -30,7 +33,8 @@ def claim_features(lines: DataFrame) -> DataFrame:
 
     A feature with no qualifying rows is NULL rather than 0 where the feature is defined over a subset.
     """
-    latest = latest_lines(lines)
+    latest = latest_lines(lines, ["code_version", *[f"dx{v}_{i}" for v in (9, 10) for i in range(1, 5)],
+                                  "proc_code1", "proc_code2", "physician_id", "place_of_service", "service_date"])
     v9 = F.col("code_version") == "9"
     slots = [F.when(v9, F.col(f"dx9_{i}")).otherwise(F.col(f"dx10_{i}")) for i in range(1, 5)]
 
@@ -71,7 +75,7 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def run_latest_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_lines(load(spark, data_dir, "claim_lines")).select(*LATEST_COLUMNS)
+    return latest_lines(load(spark, data_dir, "claim_lines"), LATEST_COLUMNS).select(*LATEST_COLUMNS)
 
 
 def run_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:

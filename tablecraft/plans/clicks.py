@@ -66,7 +66,7 @@ def click_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Da
     """Each user's sessions: events more than ``gap_seconds`` apart start a new one."""
     events = (parse_clicks(log).filter(F.col("parsed") & F.col("user").isNotNull() & F.col("event_ts").isNotNull())
               .select("user", F.col("event_ts").alias("ts")))
-    numbered = windows.sessionize(events, "user", "ts", gap_seconds, bucket_seconds=86400)
+    numbered = windows.sessionize(events, "user", "ts", gap_seconds, bucket_seconds=3600)
     return numbered.groupBy("user", "session_no").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("events"))
 

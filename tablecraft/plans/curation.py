@@ -54,7 +54,7 @@ def run_curate_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_entity_pairs(lines: DataFrame) -> DataFrame:
     """Member, physician and place of service of each latest claim line as value-ordered pairs, with the first and
     last service date each pair was seen."""
-    latest = latest_lines(lines)
+    latest = latest_lines(lines, ["member_id", "physician_id", "place_of_service", "service_date"])
     return typed_pairs(latest, [("member_id", "member"), ("physician_id", "physician"),
                                 ("place_of_service", "place")], "service_date")
 

@@ -137,9 +137,9 @@ def peak_pm25(readings: DataFrame) -> DataFrame:
 
 def neighbours(readings: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Previous and next measurement time per device over distinct readings."""
-    d = readings.distinct().select("device_id", "reading_uts")
-    n = windows.neighbour_values(d, ["device_id"], "reading_uts", F.floor(F.col("reading_uts") / bucket_seconds),
-                                 "prev_reading_uts", "next_reading_uts")
+    n = windows.neighbour_values(readings, ["device_id"], "reading_uts",
+                                 F.floor(F.col("reading_uts") / bucket_seconds), "prev_reading_uts",
+                                 "next_reading_uts", distinct=True)
     return n.select("device_id", "reading_uts", "prev_reading_uts", "next_reading_uts",
                     (F.col("reading_uts") - F.col("prev_reading_uts")).alias("gap_seconds"))
 
