@@ -124,3 +124,34 @@ def sticky_running(df: DataFrame, keys: Sequence[str], order: str, exprs: dict[s
     """Running aggregates over this and earlier rows (ROWS frame), e.g. a flag that stays on once set."""
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.select("*", *[c.over(w).alias(n) for n, c in exprs.items()])
+
+
+def bucketed_ranks(df: DataFrame, keys: Sequence[str], value: str, tie_breaker: Sequence[str],
+                   buckets: int = 64, descending: bool = True) -> DataFrame:
+    """Gapped rank, dense rank and row number of ``value`` within each key, without one task per key.
+
+    Each key's values are cut into up to ``buckets`` ranges at approximate percentiles of that key (one
+    partial-aggregated sketch per key). Equal values always share a range, so ranks inside (key, range) plus the
+    row and distinct-value counts of the ranges before it give the exact ranks; a key holding a third of the rows is
+    spread over its ranges. ``row_num`` breaks ties by ``tie_breaker``.
+    """
+    base = df.persist(StorageLevel.MEMORY_AND_DISK)
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = base.groupBy(*keys).agg(F.percentile_approx(value, fractions, 10000).alias("_q"))
+    v = F.col(value)
+    idx = F.size(F.filter("_q", lambda q: q <= v))
+    order_bucket = (-idx if descending else idx).alias("_b")
+    b = base.join(bounds, list(keys)).select(*base.columns, order_bucket)
+    ordered = F.col(value).desc() if descending else F.col(value).asc()
+    inside = Window.partitionBy(*keys, "_b").orderBy(ordered)
+    inside_unique = Window.partitionBy(*keys, "_b").orderBy(ordered, *[F.col(c).asc() for c in tie_breaker])
+    local = b.select("*", F.rank().over(inside).alias("_r"), F.dense_rank().over(inside).alias("_d"),
+                     F.row_number().over(inside_unique).alias("_n"))
+    per_bucket = b.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct(value).alias("_vals"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+                                F.coalesce(F.sum("_vals").over(before), F.lit(0)).alias("_vals_before"))
+    return (local.join(offsets, [*keys, "_b"])
+            .select(*base.columns, (F.col("_rows_before") + F.col("_r")).cast("int").alias("rnk"),
+                    (F.col("_vals_before") + F.col("_d")).cast("int").alias("dense_rnk"),
+                    (F.col("_rows_before") + F.col("_n")).cast("int").alias("row_num")))

@@ -318,10 +318,15 @@ def order_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def order_value_ranks(orders: DataFrame, items: DataFrame) -> DataFrame:
-    totals = order_totals(orders, items).withColumn("order_total", F.col("total_cents") / 100)
-    ranked = windows.ranks(totals, ["order_customer_id"], [F.col("total_cents").desc()], [F.col("order_id").asc()])
-    return ranked.select("order_customer_id", "order_id", "order_total", F.col("rnk").cast("int"),
-                         F.col("dense_rnk").cast("int"), F.col("row_num").cast("int"))
+    """Rank each customer's orders by total (descending): ties share a rank; ``row_num`` breaks them by order id.
+
+    Ranks are computed per customer and value range, so a customer with a very large share of the orders does not
+    sort in one task.
+    """
+    totals = order_totals(orders, items).select("order_customer_id", "order_id", "total_cents")
+    ranked = windows.bucketed_ranks(totals, ["order_customer_id"], "total_cents", ["order_id"])
+    return ranked.select("order_customer_id", "order_id", (F.col("total_cents") / 100).alias("order_total"),
+                         "rnk", "dense_rnk", "row_num")
 
 
 ORDER_TOTALS_SQL = """

@@ -96,3 +96,19 @@ def test_held_orders_written_only_when_present(spark, mid_dir, tmp_path):
     before = spark.read.parquet(target).count()
     assert write_if_nonempty(shop.held_orders(empty), target) is False
     assert spark.read.parquet(target).count() == before
+
+
+def test_bucketed_ranks_match_plain_windows_on_a_hot_key(spark):
+    from pyspark.sql import Window
+    from tablecraft.operators.windows import bucketed_ranks
+    # One customer holds most rows, with many ties; others have a few orders each.
+    rows = [(1, i, (i * 7919) % 50) for i in range(3000)] + [(k, 10000 + k * 10 + j, j % 3) for k in range(2, 40)
+                                                             for j in range(5)]
+    df = spark.createDataFrame(rows, "cust long, oid long, v long")
+    got = {r.oid: (r.rnk, r.dense_rnk, r.row_num) for r in bucketed_ranks(df, ["cust"], "v", ["oid"], 16).collect()}
+    w = Window.partitionBy("cust").orderBy(F.col("v").desc())
+    wu = Window.partitionBy("cust").orderBy(F.col("v").desc(), "oid")
+    want = {r.oid: (r.a, r.b, r.c) for r in df.select("oid", F.rank().over(w).alias("a"),
+                                                      F.dense_rank().over(w).alias("b"),
+                                                      F.row_number().over(wu).alias("c")).collect()}
+    assert got == want
