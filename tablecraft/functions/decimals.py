@@ -7,6 +7,8 @@ escaped. Both forms decode alike here, entirely with built-in expressions.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,17 +27,20 @@ def byte_hex(c: str | Column) -> Column:
 def signed_big_endian(hex_text: Column, scale: int = 2, precision: int = 18) -> Column:
     """Hex text of big-endian two's-complement bytes as a decimal with ``scale`` places (NULL stays NULL).
 
-    Bytes are folded into a decimal(38,0) one at a time, so values wider than 64 bits decode too.
+    The first byte is read as signed and every following byte is folded in (``acc * 256 + byte``) in decimal(38,0),
+    so intermediate values never exceed the result's magnitude and values wider than 64 bits decode too (up to 38
+    digits).
     """
-    n = F.length(hex_text) / 2
-    unsigned = F.aggregate(
-        F.sequence(F.lit(0), (n - 1).cast("int")), F.lit(0).cast("decimal(38,0)"),
-        lambda acc, i: (acc * 256 + F.conv(F.substring(hex_text, i * 2 + 1, 2), 16, 10).cast("decimal(38,0)"))
-        .cast("decimal(38,0)"))
-    negative = F.conv(F.substring(hex_text, 1, 2), 16, 10).cast("int") >= 128
-    signed = F.when(negative, unsigned - F.pow(F.lit(256), n).cast("decimal(38,0)")).otherwise(unsigned)
-    value = F.when(F.length(hex_text) > 0, signed)
-    return (value.cast("decimal(38,0)") / F.lit(10 ** scale)).cast(f"decimal({precision},{scale})")
+    n = (F.length(hex_text) / 2).cast("int")
+    first = F.conv(F.substring(hex_text, 1, 2), 16, 10).cast("int")
+    lead = F.when(first >= 128, first - 256).otherwise(first).cast("decimal(38,0)")
+    folded = F.aggregate(
+        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), lead,
+        lambda acc, i: F.when(i < n, (acc * 256 + F.conv(F.substring(hex_text, i * 2 + 1, 2), 16, 10)
+                                      .cast("decimal(38,0)")).cast("decimal(38,0)")).otherwise(acc))
+    value = F.when(F.length(hex_text) > 0, folded)
+    unit = F.lit(decimal.Decimal(1).scaleb(-scale))
+    return (value * unit).cast(f"decimal({precision},{scale})")
 
 
 def decode_escaped_decimal(c: str | Column, scale: int = 2, precision: int = 18) -> Column:
