@@ -72,7 +72,9 @@ def test_wide_decimal_bytes(spark):
     big = -(10 ** 37) + 12345
     hexed = (big % (1 << 128)).to_bytes(16, "big").hex().upper()
     r = spark.range(1).select(decimals.signed_big_endian(F.lit(hexed), 2, 38).alias("d")).first()
-    assert r.d == decimal.Decimal(f"{big // 100}.{abs(big) % 100:02d}") if big >= 0 else r.d == -decimal.Decimal(f"{-big // 100}.{-big % 100:02d}")
+    with decimal.localcontext() as ctx:
+        ctx.prec = 60
+        assert r.d == decimal.Decimal(big) / 100
 
 
 def test_parse_object_and_render(spark):
