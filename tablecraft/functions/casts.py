@@ -32,3 +32,8 @@ def first_chars(c: str | Column, n: int) -> Column:
 def days_between(end: str | Column, start: str | Column, inclusive: bool = False) -> Column:
     d = F.datediff(col_of(end), col_of(start))
     return d + 1 if inclusive else d
+
+
+def parse_timestamp(c: str | Column, fmt: str) -> Column:
+    """Text to timestamp in a ``date_format`` pattern; empty or unparsable text gives NULL instead of failing."""
+    return F.try_to_timestamp(F.trim(col_of(c)), F.lit(fmt))

@@ -120,3 +120,46 @@ def sorted_list(values: str | Column) -> Column:
 def aggregate_specs(df: DataFrame, keys: Sequence[str], specs: Mapping[str, Column]) -> DataFrame:
     """Several conditional aggregates in one pass, e.g. ``{"browse": count_if(action == "browse")}``."""
     return df.groupBy(*keys).agg(*[c.alias(n) for n, c in specs.items()])
+
+
+def group_stats(df: DataFrame, keys: Sequence[str], value: str, id_col: str, scale: int = 2) -> DataFrame:
+    """Maximum, minimum, mean rounded to ``scale`` places and distinct ``id_col`` count per group."""
+    return df.groupBy(*keys).agg(F.max(value).alias(f"max_{value}"), F.min(value).alias(f"min_{value}"),
+                                 F.round(F.avg(value), scale).alias(f"avg_{value}"),
+                                 F.count_distinct(id_col).alias(f"distinct_{id_col}"))
+
+
+def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum per numeric column, typed (one aggregate pass;
+    ``DataFrame.describe`` returns text)."""
+    aggs = []
+    for c in cols:
+        aggs += [F.count(c).alias(f"{c}__count"), F.avg(c).alias(f"{c}__mean"), F.stddev_samp(c).alias(f"{c}__std"),
+                 F.min(c).cast("double").alias(f"{c}__min"), F.max(c).cast("double").alias(f"{c}__max")]
+    wide = df.agg(*aggs)
+    return wide.select(F.inline(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"), F.col(f"{c}__mean").alias("mean"),
+        F.col(f"{c}__std").alias("stddev"), F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"))
+        for c in cols])))
+
+
+def pivot_counts(df: DataFrame, keys: Sequence[str], category: str, values: Sequence[str], flag: Column) -> DataFrame:
+    """Per key, ``active_<v>_count`` (rows where ``flag`` holds) and ``<v>_count`` for each listed category value;
+    0, never NULL. The value list is given, so no extra pass discovers it."""
+    aggs = []
+    for v in values:
+        is_v = F.col(category) == v
+        aggs += [count_if(is_v & flag).alias(f"active_{v.lower()}_count"), count_if(is_v).alias(f"{v.lower()}_count")]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def reduce_by_key(df: DataFrame, keys: Sequence[str], value: str, op: str = "sum") -> DataFrame:
+    """An associative fold per key (sum, min, max, count, product), planned as partial and final aggregates."""
+    folds = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count, "product": F.product}
+    return df.groupBy(*keys).agg(folds[op](value).alias(value))
+
+
+def mean_by_key(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Mean from a mergeable (sum, count) state, with the state kept for later merging."""
+    return df.groupBy(*keys).agg(F.sum(value).alias(f"{value}_sum"), F.count(value).alias(f"{value}_count"),
+                                 F.avg(value).alias(f"{value}_mean"))

@@ -112,3 +112,11 @@ def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[str]
     lp = with_position(left, left_order)
     rp = with_position(right, right_order)
     return lp.join(rp, "position", how)
+
+
+def join_normalized(left: DataFrame, right: DataFrame, left_key, right_key, how: str = "inner") -> DataFrame:
+    """Equi-join on key expressions (trimmed, spliced or prefixed keys), still planned as a hash or sort-merge
+    join because both sides are equalities of expressions."""
+    lk = left_key(left) if callable(left_key) else left_key
+    rk = right_key(right) if callable(right_key) else right_key
+    return left.join(right, lk == rk, how)

@@ -155,3 +155,18 @@ def bucketed_ranks(df: DataFrame, keys: Sequence[str], value: str, tie_breaker:
             .select(*base.columns, (F.col("_rows_before") + F.col("_r")).cast("int").alias("rnk"),
                     (F.col("_vals_before") + F.col("_d")).cast("int").alias("dense_rnk"),
                     (F.col("_rows_before") + F.col("_n")).cast("int").alias("row_num")))
+
+
+def first_last(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """The group's first and last ``value`` in ``order`` on every row (whole-partition frame, not the default
+    frame, whose last value is the current row's peer)."""
+    whole = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.select("*", F.first(value).over(whole).alias(f"first_{value}"),
+                     F.last(value).over(whole).alias(f"last_{value}"))
+
+
+def partition_bounds(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The group minimum and maximum of ``value`` on every row, from a partial aggregate joined back (no window
+    holding a whole group)."""
+    bounds = df.groupBy(*keys).agg(F.min(value).alias(f"min_{value}"), F.max(value).alias(f"max_{value}"))
+    return df.join(bounds, list(keys), "left")
