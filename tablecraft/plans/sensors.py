@@ -362,3 +362,17 @@ SELECT device_id, CASE WHEN active_flag = 1 THEN 1 ELSE 0 END AS is_active,
        CASE WHEN device_token <> trim(device_token, ' ') THEN 1 ELSE 0 END AS token_padded
 FROM devices
 """
+
+
+def measure_summary(readings: DataFrame) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of every measure, typed, in one pass."""
+    return aggregates.describe(readings, ALL_MEASURES)
+
+
+def run_reading_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measure_summary(load(spark, data_dir, "readings"))
+
+
+MEASURE_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev, "
+    f"CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max FROM readings" for c in ALL_MEASURES)

@@ -613,3 +613,43 @@ def run_write_held_orders_if_any(spark: SparkSession, data_dir: str, path: str |
     if write_if_nonempty(held, target):
         return spark.read.parquet(target)
     return held
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Catalog and customer profiles
+
+def part_type_stats(part: DataFrame) -> DataFrame:
+    """Per product type: highest, lowest and mean list price (2 places) and the number of distinct products."""
+    return aggregates.group_stats(part, ["p_type"], "p_retailprice", "p_partkey")
+
+
+def run_part_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return part_type_stats(load(spark, data_dir, "part"))
+
+
+PART_TYPE_STATS_SQL = """
+SELECT p_type, max(p_retailprice) AS max_p_retailprice, min(p_retailprice) AS min_p_retailprice,
+       round(avg(p_retailprice), 2) AS avg_p_retailprice, count(DISTINCT p_partkey) AS distinct_p_partkey
+FROM part GROUP BY p_type
+"""
+
+STATUS_GROUP_VALUES = ["done", "open", "stopped"]
+
+
+def customer_status_pivot(orders: DataFrame) -> DataFrame:
+    """Per customer, orders in each status group: all of them and those dated in 2024 ('active'), 0 when none."""
+    groups = order_status_groups(orders).join(unique_orders(orders, "order_customer_id", "order_date"), "order_id")
+    return aggregates.pivot_counts(groups, ["order_customer_id"], "status_group", STATUS_GROUP_VALUES,
+                                   F.substring("order_date", 1, 4) == "2024")
+
+
+def run_customer_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_status_pivot(load(spark, data_dir, "shop_orders"))
+
+
+CUSTOMER_STATUS_PIVOT_SQL = f"""
+WITH g AS ({ORDER_STATUS_GROUPS_SQL.replace("SELECT order_id, order_status,", "SELECT order_id, order_status, order_customer_id, order_date,")})
+SELECT order_customer_id, """ + ", ".join(
+    f"count(*) FILTER (WHERE status_group = '{v}' AND substr(order_date, 1, 4) = '2024') AS active_{v}_count, "
+    f"count(*) FILTER (WHERE status_group = '{v}') AS {v}_count" for v in STATUS_GROUP_VALUES) + \
+    " FROM g GROUP BY order_customer_id"

@@ -112,3 +112,11 @@ def test_bucketed_ranks_match_plain_windows_on_a_hot_key(spark):
                                                       F.dense_rank().over(w).alias("b"),
                                                       F.row_number().over(wu).alias("c")).collect()}
     assert got == want
+
+
+def test_added_catalog_and_pivot_queries(spark, mid_dir, odd_dir):
+    from tablecraft.plans import sensors
+    for folder in (mid_dir, odd_dir):
+        assert_matches_sql(shop.run_part_type_stats(spark, folder), folder, shop.PART_TYPE_STATS_SQL)
+        assert_matches_sql(shop.run_customer_status_pivot(spark, folder), folder, shop.CUSTOMER_STATUS_PIVOT_SQL)
+        assert_matches_sql(sensors.run_reading_measure_summary(spark, folder), folder, sensors.MEASURE_SUMMARY_SQL)
