@@ -38,13 +38,20 @@ def cross(left: DataFrame, right: DataFrame, right_rows_bound: int) -> DataFrame
     return left.crossJoin(F.broadcast(right))
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows; the count stops reading after ``max_rows + 1`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, size_of: DataFrame | None = None
+                       ) -> DataFrame:
     """The dimension with a broadcast hint when it holds at most ``max_rows`` rows, else unchanged.
 
-    The count is one cheap action over a small table; a large dimension is joined by shuffle instead.
+    The count is one cheap action over a small table; a large dimension is joined by shuffle instead. ``size_of``
+    names a table whose row count bounds the dimension's (for instance the raw table a deduplicated dimension
+    comes from), so the check does not compute the dimension itself.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    return F.broadcast(dim) if fits_broadcast(size_of if size_of is not None else dim, max_rows) else dim
 
 
 def lookup(df: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -107,8 +107,9 @@ def run_click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_visitor_product_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     result = visitor_product_interest(load(spark, data_dir, "click_log"), load(spark, data_dir, "part"))
-    write_json_lines(result, work_path(spark, "visitor-interest-json"))
-    return result
+    path = work_path(spark, "visitor-interest-json")
+    write_json_lines(result, path)
+    return spark.read.schema(result.schema).json(path)
 
 
 def run_replay_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

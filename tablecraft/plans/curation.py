@@ -34,21 +34,21 @@ def curate_lines(lines: DataFrame, part: DataFrame, supplier: DataFrame, nation:
         "order_date")
 
 
-def write_curated(curated: DataFrame, good_path: str, rejected_path: str) -> None:
-    curated.filter(F.col("status") == "good").drop("reasons").write.mode("overwrite").parquet(good_path)
-    curated.filter(F.col("status") == "rejected").drop("status").write.mode("overwrite").parquet(rejected_path)
+def write_curated(curated: DataFrame, path: str) -> tuple[str, str]:
+    """Write the good rows (enriched) and the rejects (with reasons) in one pass, partitioned by status, so they
+    land in separate folders ``status=good`` and ``status=rejected``; returns those two paths."""
+    curated.write.mode("overwrite").partitionBy("status").parquet(path)
+    return f"{path}/status=good", f"{path}/status=rejected"
 
 
 def run_curate_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablecraft.session import work_path
     t = {n: load(spark, data_dir, n) for n in ("lineitem", "part", "supplier", "nation", "orders")}
     curated = curate_lines(t["lineitem"], t["part"], t["supplier"], t["nation"], t["orders"])
-    good, rejected = work_path(spark, "curated-good"), work_path(spark, "curated-rejected")
-    write_curated(curated, good, rejected)
-    return (spark.read.parquet(good).withColumn("reasons", F.array().cast("array<string>"))
-            .unionByName(spark.read.parquet(rejected).withColumn("status", F.lit("rejected")),
-                         allowMissingColumns=True)
-            .select(*curated.columns))
+    base = work_path(spark, "curated-lines")
+    write_curated(curated, base)
+    schema = curated.schema
+    return spark.read.schema(schema).parquet(base).select(*curated.columns)
 
 
 def claim_entity_pairs(lines: DataFrame) -> DataFrame:

@@ -113,14 +113,14 @@ def reference_rejects(readings: DataFrame, devices: DataFrame, calendar: DataFra
     return j.select(*READING_COLUMNS, reason.alias("reason"))
 
 
-def split_by_reference(readings: DataFrame, devices: DataFrame, calendar: DataFrame,
-                       passed_path: str, rejected_path: str) -> DataFrame:
-    """Write passing readings and rejects (with reasons) to separate outputs; return the rejects."""
+def split_by_reference(readings: DataFrame, devices: DataFrame, calendar: DataFrame, path: str) -> DataFrame:
+    """Write passing readings and rejects (with their reason) in one pass into separate folders
+    ``outcome=passed`` and ``outcome=rejected`` under ``path``; return the rejects as written."""
     checked = reference_rejects(readings, devices, calendar)
-    checked.filter(F.col("reason").isNull()).select(*READING_COLUMNS).write.mode("overwrite").parquet(passed_path)
-    rejects = checked.filter(F.col("reason").isNotNull()).select("device_id", "reading_uts", "created_uts", "reason")
-    rejects.write.mode("overwrite").parquet(rejected_path)
-    return rejects
+    outcome = F.when(F.col("reason").isNull(), F.lit("passed")).otherwise(F.lit("rejected"))
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return (readings.sparkSession.read.schema(checked.schema).parquet(f"{path}/outcome=rejected")
+            .select("device_id", "reading_uts", "created_uts", "reason"))
 
 
 def pm25_profile(readings: DataFrame) -> DataFrame:
@@ -207,8 +207,7 @@ def run_sensor_serving_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_reading_reference_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablecraft.session import work_path
-    return split_by_reference(*_inputs(spark, data_dir), work_path(spark, "readings-passed"),
-                              work_path(spark, "readings-rejected"))
+    return split_by_reference(*_inputs(spark, data_dir), work_path(spark, "readings-checked"))
 
 
 def run_device_pm25_profile(spark: SparkSession, data_dir: str) -> DataFrame:

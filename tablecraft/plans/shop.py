@@ -70,7 +70,7 @@ def daily_revenue_from_text(spark: SparkSession, orders_path: str, items_path: s
     items = read_csv(spark, items_path, ITEMS_SCHEMA, header=False)
     result = daily_revenue(orders, items)
     write_single_csv(result, out_path, order=["order_date"])
-    return result
+    return read_csv(spark, out_path, result.schema, header=False)
 
 
 DAILY_REVENUE_SQL = """
