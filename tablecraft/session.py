@@ -79,3 +79,20 @@ def local_path(path: str) -> str:
 def ensure_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+def size_for(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+             max_partitions: int = 200_000) -> int:
+    """Size shuffles for an input of ``input_bytes``: about one shuffle partition per ``partition_bytes`` of input
+    (at least three per core), file splits of ``partition_bytes``, and the same advisory size for adaptive
+    execution, which then merges small partitions and splits skewed ones at run time. Returns the partition count.
+
+    At 100 TB this gives about 400,000 partitions of 256 MB, capped at ``max_partitions`` (so about 500 MB each),
+    which keeps every sort and aggregation buffer well inside an executor's memory.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    n = max(cores * 3, min(max_partitions, -(-input_bytes // partition_bytes)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(partition_bytes))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
+    return n

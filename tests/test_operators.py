@@ -147,3 +147,14 @@ def test_check_references_keeps_rejects_with_reasons(spark):
     assert got[1][0] == "good" and got[1][1] == [] and got[1][2] in ("A", "A again")
     assert got[2][:2] == ("rejected", ["unknown_code"])
     assert got[3][:2] == ("rejected", ["unknown_code", "unknown_dim"])
+
+
+def test_size_for_scales_partitions(spark):
+    from tablecraft.session import size_for
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_for(spark, 100 * 2 ** 40) == 200_000
+        assert size_for(spark, 10) == spark.sparkContext.defaultParallelism * 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
