@@ -74,18 +74,49 @@ def bounds(spark: SparkSession, runs: DataFrame, store: str) -> tuple[int, int,
     return run_id, run_start, int(mark or 0)
 
 
+# Local time lies within this many seconds of UTC (offsets run from -12 to +14 hours), with a margin.
+OFFSET_MARGIN = 15 * 3600
+
+
+def history_ranges(dates: list[str]) -> list[tuple[int, int]]:
+    """UTC epoch ranges that contain every reading whose local date is one of ``dates`` (yyyyMMdd), merged."""
+    import datetime as dt
+    spans = []
+    for d in sorted(dates):
+        start = int(dt.datetime.strptime(d, "%Y%m%d").replace(tzinfo=dt.timezone.utc).timestamp())
+        spans.append((start - OFFSET_MARGIN, start + 86400 + OFFSET_MARGIN))
+    merged: list[tuple[int, int]] = []
+    for lo, hi in spans:
+        if merged and lo <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(hi, merged[-1][1]))
+        else:
+            merged.append((lo, hi))
+    return merged
+
+
 def run_once(spark: SparkSession, readings: DataFrame, devices: DataFrame, calendar: DataFrame, runs: DataFrame,
              store: str) -> DataFrame:
-    """Run the rollup for the run in progress and return the restated hourly rows of the touched device hours."""
+    """Run the rollup for the run in progress and return the restated hourly rows of the touched device hours.
+
+    Only the history of the touched local dates is read: their UTC ranges (widened by the largest time-zone
+    offset) become a filter on ``reading_uts`` that Parquet statistics can use to skip row groups. The touched
+    dates of one run are a short list and are the only thing collected.
+    """
     run_id, run_start, mark = bounds(spark, runs, store)
-    known = sensors.localize(readings.filter(F.col("created_uts") <= run_start), devices, calendar)
-    new = known.filter(F.col("created_uts") > mark)
+    arrived = F.col("created_uts") <= run_start
+    new = sensors.localize(readings.filter(arrived & (F.col("created_uts") > mark)), devices, calendar)
     touched_hours = new.select("device_id", "local_hour").distinct()
-    touched_dates = new.select("local_date").distinct().persist()
+    dates = [r.local_date for r in new.select("local_date").distinct().collect()]
     hourly_cols = sensors.HOURLY_COLUMNS
-    if touched_dates.isEmpty():
+    if not dates:
         _record(spark, store, run_id, run_start)
-        return spark.createDataFrame([], sensors.hourly_means(known).select(*hourly_cols).schema)
+        return spark.createDataFrame([], sensors.LEVEL_SCHEMA_HOURLY)
+    in_ranges = None
+    for lo, hi in history_ranges(dates):
+        c = F.col("reading_uts").between(lo, hi)
+        in_ranges = c if in_ranges is None else in_ranges | c
+    touched_dates = spark.createDataFrame([(d,) for d in dates], "local_date string")
+    known = sensors.localize(readings.filter(arrived & in_ranges), devices, calendar)
 
     # Hourly: every device of every touched local date, from all readings known at the run start.
     hourly = sensors.hourly_means(known.join(F.broadcast(touched_dates), "local_date", "left_semi"))
@@ -116,7 +147,6 @@ def run_once(spark: SparkSession, readings: DataFrame, devices: DataFrame, calen
      .write.mode("overwrite").parquet(f"{store}/archive/run_id={run_id}"))
     _record(spark, store, run_id, run_start)
     restated = stored_level(spark, store, "hourly")
-    touched_dates.unpersist()
     return restated.join(touched_hours, ["device_id", "local_hour"], "left_semi").select(*hourly_cols)
 
 

@@ -22,6 +22,8 @@ MEASURES = ["ultrafine", "pm2_5", "aqi"]
 ALL_MEASURES = ["temperature", "humidity", "ultrafine", "pm2_5", "aqi"]
 READING_COLUMNS = ["device_id", "reading_uts", "temperature", "humidity", "ultrafine", "pm2_5", "aqi", "created_uts"]
 HOURLY_COLUMNS = ["device_id", "local_date", "local_hour", *[f"avg_{m}" for m in MEASURES], "record_count"]
+LEVEL_SCHEMA_HOURLY = ("device_id bigint, local_date string, local_hour string, "
+                       + ", ".join(f"avg_{m} double" for m in MEASURES) + ", record_count bigint")
 
 
 def utc_year(uts: str | Column) -> Column:

@@ -49,3 +49,11 @@ def test_run_with_no_new_readings_only_records_the_run(spark, mid_dir, tmp_path)
     out = sensor_rollup.run_once(spark, readings, devices, calendar, runs, store)
     assert out.count() == 0
     assert [r.run_id for r in spark.read.parquet(f"{store}/runs").collect()] == [1]
+
+
+def test_history_ranges_cover_local_dates_and_merge():
+    ranges = sensor_rollup.history_ranges(["20240102", "20240101", "20240301"])
+    day = 86400
+    jan1 = 1704067200
+    margin = sensor_rollup.OFFSET_MARGIN
+    assert ranges == [(jan1 - margin, jan1 + 2 * day + margin), (1709251200 - margin, 1709251200 + day + margin)]
