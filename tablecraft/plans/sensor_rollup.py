@@ -122,18 +122,16 @@ def run_once(spark: SparkSession, readings: DataFrame, devices: DataFrame, calen
     hourly = sensors.hourly_means(known.join(F.broadcast(touched_dates), "local_date", "left_semi"))
     hourly.select(*hourly_cols).write.mode("overwrite").partitionBy("local_date").parquet(f"{store}/hourly")
 
-    # Daily: whole touched months, from the stored hourly level.
-    months = touched_dates.select(F.substring("local_date", 1, 6).alias("month")).distinct()
+    # Daily: whole touched months, from the stored hourly level (partition filters on the date folders).
+    months = sorted({d[:6] for d in dates})
     stored_hourly = stored_level(spark, store, "hourly")
-    daily = sensors.daily_means(stored_hourly.join(
-        F.broadcast(months), F.substring(stored_hourly["local_date"], 1, 6) == months["month"], "left_semi"))
+    daily = sensors.daily_means(stored_hourly.filter(F.substring("local_date", 1, 6).isin(*months)))
     daily.write.mode("overwrite").partitionBy("month").parquet(f"{store}/daily")
 
-    # Monthly: whole touched years, from the stored daily level.
-    years = months.select(F.substring("month", 1, 4).alias("year")).distinct()
+    # Monthly: whole touched years, from the stored daily level (partition filters on the month folders).
+    years = sorted({m[:4] for m in months})
     stored_daily = stored_level(spark, store, "daily")
-    monthly = sensors.monthly_means(stored_daily.join(
-        F.broadcast(years), F.substring(stored_daily["month"], 1, 4) == years["year"], "left_semi"))
+    monthly = sensors.monthly_means(stored_daily.filter(F.substring("month", 1, 4).isin(*years)))
     monthly.write.mode("overwrite").partitionBy("year").parquet(f"{store}/monthly")
 
     # Serving store: upsert the recent windows by grain, device and period.

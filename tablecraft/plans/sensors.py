@@ -94,13 +94,17 @@ def incremental_hours(readings: DataFrame, devices: DataFrame, calendar: DataFra
 
 def serving_rows(hourly: DataFrame, daily: DataFrame, monthly: DataFrame, as_of: int) -> DataFrame:
     """Rows published to the serving store: the last day of hours, 30 days of days and 365 days of months."""
-    def pick(df: DataFrame, grain: str, period: str, since: Column) -> DataFrame:
-        return df.filter(F.col(period) >= since).select(
+    def pick(df: DataFrame, grain: str, period: str, since: Column, folder: str, width: int) -> DataFrame:
+        # The period filter implies one on the level's partition column (a prefix of the period), which lets a
+        # stored level skip whole folders.
+        return df.filter((F.col(period) >= since) & (F.col(folder) >= F.substring(since, 1, width))).select(
             F.lit(grain).alias("grain"), "device_id", F.col(period).alias("period"),
             *[f"avg_{m}" for m in MEASURES], "record_count")
-    return (pick(hourly, "hour", "local_hour", epoch_text(F.lit(as_of - 86400), "yyyyMMddHH"))
-            .unionByName(pick(daily, "day", "local_date", epoch_text(F.lit(as_of - 30 * 86400), "yyyyMMdd")))
-            .unionByName(pick(monthly, "month", "month", epoch_text(F.lit(as_of - 365 * 86400), "yyyyMM"))))
+    return (pick(hourly, "hour", "local_hour", epoch_text(F.lit(as_of - 86400), "yyyyMMddHH"), "local_date", 8)
+            .unionByName(pick(daily, "day", "local_date", epoch_text(F.lit(as_of - 30 * 86400), "yyyyMMdd"),
+                              "month", 6))
+            .unionByName(pick(monthly, "month", "month", epoch_text(F.lit(as_of - 365 * 86400), "yyyyMM"),
+                              "year", 4)))
 
 
 def reference_rejects(readings: DataFrame, devices: DataFrame, calendar: DataFrame) -> DataFrame:
