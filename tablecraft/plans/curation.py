@@ -8,7 +8,6 @@ rejects with their reasons in a separate output, so nothing is dropped silently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablecraft.operators import joins
 from tablecraft.operators.pairs import check_references, typed_pairs
