@@ -27,9 +27,9 @@ def byte_hex(c: str | Column) -> Column:
 def signed_big_endian(hex_text: Column, scale: int = 2, precision: int = 18) -> Column:
     """Hex text of big-endian two's-complement bytes as a decimal with ``scale`` places (NULL stays NULL).
 
-    The first byte is read as signed and every following byte is folded in (``acc * 256 + byte``) in decimal(38,0),
-    so intermediate values never exceed the result's magnitude and values wider than 64 bits decode too (up to 38
-    digits).
+    Up to seven bytes are read in one 64-bit conversion. Wider values read the first byte as signed and fold every
+    following byte in (``acc * 256 + byte``) in decimal(38,0), so intermediate values never exceed the result's
+    magnitude and values wider than 64 bits decode too (up to 38 digits).
     """
     n = (F.length(hex_text) / 2).cast("int")
     first = F.conv(F.substring(hex_text, 1, 2), 16, 10).cast("int")
@@ -38,7 +38,11 @@ def signed_big_endian(hex_text: Column, scale: int = 2, precision: int = 18) ->
         F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), lead,
         lambda acc, i: F.when(i < n, (acc * 256 + F.conv(F.substring(hex_text, i * 2 + 1, 2), 16, 10)
                                       .cast("decimal(38,0)")).cast("decimal(38,0)")).otherwise(acc))
-    value = F.when(F.length(hex_text) > 0, folded)
+    # Up to seven bytes fit a 64-bit integer exactly: read them in one conversion and correct the sign.
+    short = F.conv(hex_text, 16, 10).cast("bigint")
+    span = F.call_function("shiftleft", F.lit(1).cast("bigint"), n * 8)
+    short = F.when(first >= 128, short - span).otherwise(short)
+    value = F.when(F.length(hex_text) == 0, F.lit(None)).when(n <= 7, short.cast("decimal(38,0)")).otherwise(folded)
     unit = F.lit(decimal.Decimal(1).scaleb(-scale))
     return (value * unit).cast(f"decimal({precision},{scale})")
 
