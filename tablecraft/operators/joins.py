@@ -29,12 +29,13 @@ def join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame
 
 
 def cross(left: DataFrame, right: DataFrame, right_rows_bound: int) -> DataFrame:
-    """Cartesian product with a small right side of at most ``right_rows_bound`` rows (checked).
+    """Cartesian product with a small right side of at most ``right_rows_bound`` rows.
 
-    The small side is broadcast, so the product streams through the large side with no shuffle.
+    The bound is checked against the data (a count that stops after ``right_rows_bound + 1`` rows), then the small
+    side is broadcast, so the product streams through the large side with no shuffle.
     """
-    if right_rows_bound > BROADCAST_ROW_LIMIT:
-        raise ValueError("the right side of a cross join must be small")
+    if right_rows_bound > BROADCAST_ROW_LIMIT or not fits_broadcast(right, right_rows_bound):
+        raise ValueError(f"the right side of a cross join must hold at most {right_rows_bound} rows")
     return left.crossJoin(F.broadcast(right))
 
 

@@ -158,3 +158,10 @@ def test_size_for_scales_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
+
+
+def test_cross_join_checks_its_bound(spark):
+    small = spark.range(3)
+    assert joins.cross(spark.range(2), small, right_rows_bound=3).count() == 6
+    with pytest.raises(ValueError):
+        joins.cross(spark.range(2), small, right_rows_bound=2)

@@ -150,3 +150,25 @@ def test_workbook_banners_and_headers_are_dropped(spark, tmp_path):
     got = sorted(map(tuple, workbooks.read_workbooks(spark, str(folder), "data", ["a", "b"], ["Title"]).collect()),
                  key=str)
     assert got == sorted([("1", "x"), ("2", None), (None, "y")], key=str)
+
+
+def test_database_upsert_is_repeatable(spark):
+    url = "jdbc:derby:memory:upserttest;create=true"
+    base = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    jdbc.write_table(base, url, "T")
+    changes = spark.createDataFrame([(2, "B"), (3, "c")], "id long, v string")
+    assert jdbc.upsert(changes, url, "T", ["id"]) == 2
+    jdbc.upsert(changes, url, "T", ["id"])
+    got = sorted(tuple(r) for r in jdbc.read_table(spark, url, "T").collect())
+    assert got == [(1, "a"), (2, "B"), (3, "c")]
+
+
+def test_money_and_date_helpers(spark):
+    from tablecraft.functions import casts, money
+    df = spark.createDataFrame([(10.0, "0410C", 3.004, dt.date(2024, 1, 1), dt.date(2024, 1, 31))],
+                               "a double, code string, b double, s date, e date")
+    r = df.select(money.signed_amount("a", "code", ["0410C", "0410P"]).alias("signed"),
+                  money.numeric_difference("a", "b", 2).alias("diff"),
+                  casts.days_between("e", "s").alias("d"), casts.days_between("e", "s", inclusive=True).alias("di"),
+                  money.rounded_decimal("b", 2).alias("r")).first()
+    assert (r.signed, r.diff, r.d, r.di, str(r.r)) == (-10.0, 7.0, 30, 31, "3.00")
