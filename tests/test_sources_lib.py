@@ -172,3 +172,12 @@ def test_money_and_date_helpers(spark):
                   casts.days_between("e", "s").alias("d"), casts.days_between("e", "s", inclusive=True).alias("di"),
                   money.rounded_decimal("b", 2).alias("r")).first()
     assert (r.signed, r.diff, r.d, r.di, str(r.r)) == (-10.0, 7.0, 30, 31, "3.00")
+
+
+def test_command_line_runner(spark, mid_dir, tmp_path):
+    from tablecraft import run
+    out = str(tmp_path / "counts")
+    run.main(["shop.order_status_counts", mid_dir, out])
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(SystemExit):
+        run.resolve("shop.no_such_job")
