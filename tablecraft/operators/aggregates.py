@@ -27,6 +27,22 @@ def count_distinct_if(cond: Column, *cols: str | Column) -> Column:
     return F.count_distinct(*[F.when(cond, c if isinstance(c, Column) else F.col(c)) for c in cols])
 
 
+def distinct_size(*cols: str | Column, where: Column | None = None) -> Column:
+    """Number of distinct non-NULL values (or tuples with no NULL part) among rows where ``where`` holds.
+
+    It is the size of a set gathered with partial aggregation, so several of them in one aggregate need no
+    ``Expand`` (which copies every row once per distinct count); use it where each group's set is small.
+    """
+    parts = [F.col(c) if isinstance(c, str) else c for c in cols]
+    complete = F.lit(True)
+    for p in parts:
+        complete = complete & p.isNotNull()
+    if where is not None:
+        complete = complete & F.coalesce(where, F.lit(False))
+    item = parts[0] if len(parts) == 1 else F.struct(*parts)
+    return F.size(F.collect_set(F.when(complete, item))).cast("bigint")
+
+
 def null_unless_any(cond: Column, value: Column) -> Column:
     """``value`` when at least one row satisfied ``cond``, else NULL (a feature with no qualifying rows)."""
     return F.when(F.max(F.coalesce(cond, F.lit(False)).cast("int")) == 1, value)

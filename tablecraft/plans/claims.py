@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators import windows
-from tablecraft.operators.aggregates import null_unless_any
+from tablecraft.operators.aggregates import distinct_size, null_unless_any
 from tablecraft.sources.tables import load
 
 LINE_KEY = ["claim_id", "line_seq"]
@@ -31,7 +31,8 @@ def latest_lines(lines: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def claim_features(lines: DataFrame) -> DataFrame:
     """One row of features per claim from its latest line versions, in a single aggregate.
 
-    A feature with no qualifying rows is NULL rather than 0 where the feature is defined over a subset.
+    A feature with no qualifying rows is NULL rather than 0 where the feature is defined over a subset. Distinct
+    counts are sizes of small per-claim sets, so the aggregate does not copy each line once per distinct count.
     """
     latest = latest_lines(lines, ["code_version", *[f"dx{v}_{i}" for v in (9, 10) for i in range(1, 5)],
                                   "proc_code1", "proc_code2", "physician_id", "place_of_service", "service_date"])
@@ -40,22 +41,22 @@ def claim_features(lines: DataFrame) -> DataFrame:
 
     def in_range(c):
         code = F.col(c)
-        return code.rlike(r"^[0-9]{5}$") & code.cast("int").between(*PROC_RANGE)
+        return code.rlike(r"^[0-9]{5}$") & code.try_cast("int").between(*PROC_RANGE)
     both_in = F.coalesce(in_range("proc_code1") & in_range("proc_code2"), F.lit(False))
     office = F.coalesce(F.col("place_of_service") == OFFICE_PLACE, F.lit(False))
-    dx_tuples = F.count_distinct(*slots)
+    dx_tuples = distinct_size(*slots)
     return latest.groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("lines"),
         dx_tuples.alias("dx_tuples"),
         (dx_tuples > 1).alias("comorbid"),
-        F.count_distinct("proc_code1", "proc_code2").alias("proc_pairs"),
-        null_unless_any(both_in, F.count_distinct(F.when(both_in, F.col("proc_code1")),
-                                                  F.when(both_in, F.col("proc_code2")))).alias("proc_pairs_in_range"),
+        distinct_size("proc_code1", "proc_code2").alias("proc_pairs"),
+        null_unless_any(both_in, distinct_size("proc_code1", "proc_code2", where=both_in)).alias(
+            "proc_pairs_in_range"),
         F.count("physician_id").alias("physicians"),
-        F.count_distinct("place_of_service").alias("places"),
+        distinct_size("place_of_service").alias("places"),
         F.max("line_seq").alias("max_seq"),
-        F.count_distinct("service_date").alias("service_days"),
-        null_unless_any(office, F.count_distinct(F.when(office, F.col("service_date")))).alias("office_days"))
+        distinct_size("service_date").alias("service_days"),
+        null_unless_any(office, distinct_size("service_date", where=office)).alias("office_days"))
 
 
 def line_history(lines: DataFrame) -> DataFrame:

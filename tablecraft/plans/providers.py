@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.rules import indicator
 from tablecraft.functions.text import blank_to_null, lower_with_sentinels, normalized
 from tablecraft.operators import aggregates, joins
-from tablecraft.operators.aggregates import count_if
+from tablecraft.operators.aggregates import count_if, distinct_size
 from tablecraft.sources.tables import load
 
 AS_OF = dt.datetime(2024, 7, 1, 0, 0, 0)
@@ -68,15 +68,16 @@ def role_counts(links: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     def when_any(cond: Column, value: Column) -> Column:
         return aggregates.null_unless_any(cond, value)
 
+    # Link types and pay flags are short lists, so distinct counts are sizes of small sets (no row copies).
     return r.groupBy("state", "id").agg(
         when_any(prov & act, count_if(prov & act & F.col("affiliation_id").isNotNull())).alias("prov_active_count"),
-        when_any(prov & act, F.count_distinct(F.when(prov & act, typ))).alias("prov_active_types"),
-        when_any(prov & act, F.count_distinct(F.when(prov & act, F.col("payflag")))).alias("payflag_active"),
-        when_any(prov, F.count_distinct(F.when(prov, typ))).alias("prov_all_types"),
-        when_any(prov, F.count_distinct(F.when(prov, F.col("payflag")))).alias("payflag_all"),
+        when_any(prov & act, distinct_size(typ, where=prov & act)).alias("prov_active_types"),
+        when_any(prov & act, distinct_size("payflag", where=prov & act)).alias("payflag_active"),
+        when_any(prov, distinct_size(typ, where=prov)).alias("prov_all_types"),
+        when_any(prov, distinct_size("payflag", where=prov)).alias("payflag_all"),
         when_any(aff & act, count_if(aff & act & F.col("affiliation_id").isNotNull())).alias("aff_active_count"),
-        when_any(aff & act, F.count_distinct(F.when(aff & act, typ))).alias("aff_active_types"),
-        when_any(aff, F.count_distinct(F.when(aff, typ))).alias("aff_all_types"))
+        when_any(aff & act, distinct_size(typ, where=aff & act)).alias("aff_active_types"),
+        when_any(aff, distinct_size(typ, where=aff)).alias("aff_all_types"))
 
 
 def type_counts(links: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
