@@ -34,8 +34,10 @@ def claim_features(lines: DataFrame) -> DataFrame:
     A feature with no qualifying rows is NULL rather than 0 where the feature is defined over a subset. Distinct
     counts are sizes of small per-claim sets, so the aggregate does not copy each line once per distinct count.
     """
-    latest = latest_lines(lines, ["code_version", *[f"dx{v}_{i}" for v in (9, 10) for i in range(1, 5)],
-                                  "proc_code1", "proc_code2", "physician_id", "place_of_service", "service_date"])
+    # One exchange by claim serves both the latest-version fold (per claim and line) and the per-claim aggregate.
+    needed = ["code_version", *[f"dx{v}_{i}" for v in (9, 10) for i in range(1, 5)], "proc_code1", "proc_code2",
+              "physician_id", "place_of_service", "service_date"]
+    latest = latest_lines(lines.select(*LINE_KEY, "updated_at", *needed).repartition("claim_id"), needed)
     v9 = F.col("code_version") == "9"
     slots = [F.when(v9, F.col(f"dx9_{i}")).otherwise(F.col(f"dx10_{i}")) for i in range(1, 5)]
 
