@@ -68,3 +68,30 @@ def publish(messages: DataFrame, topic: str, path: str | None = None, servers: s
     if path is None:
         raise ValueError("publish needs servers or a path")
     messages.withColumn("topic", F.lit(topic)).write.mode("append").partitionBy("topic").parquet(path)
+
+
+def kafka_offset_options(spec: str, servers: str) -> dict[str, str]:
+    """Spark Kafka source options that read the listed partitions from their start offsets to the latest record
+    (``assign`` plus ``startingOffsets`` as JSON)."""
+    import json
+    starts: dict[str, dict[str, int]] = {}
+    for topic, partition, offset in parse_offsets(spec):
+        starts.setdefault(topic, {})[str(partition)] = offset
+    assign = {t: sorted(int(p) for p in parts) for t, parts in starts.items()}
+    return {"kafka.bootstrap.servers": servers, "assign": json.dumps(assign), "startingOffsets": json.dumps(starts),
+            "endingOffsets": "latest"}
+
+
+def kafka_time_options(topics: list[str], since: dt.datetime, servers: str) -> dict[str, str]:
+    """Spark Kafka source options that start every partition at its first offset at or after ``since``; partitions
+    with no such offset start at the latest offset, so they contribute nothing."""
+    millis = int(since.replace(tzinfo=since.tzinfo or dt.timezone.utc).timestamp() * 1000)
+    return {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingTimestamp": str(millis),
+            "startingOffsetsByTimestampStrategy": "latest", "endingOffsets": "latest"}
+
+
+def read_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """A bounded Kafka read with the log columns (key and value as text); needs Spark's Kafka connector."""
+    raw = spark.read.format("kafka").options(**options).load()
+    return raw.select("topic", "partition", "offset", "timestamp", F.col("key").cast("string").alias("key"),
+                      F.col("value").cast("string").alias("value"))

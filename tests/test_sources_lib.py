@@ -181,3 +181,12 @@ def test_command_line_runner(spark, mid_dir, tmp_path):
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(SystemExit):
         run.resolve("shop.no_such_job")
+
+
+def test_kafka_options():
+    import json
+    opts = log.kafka_offset_options("web:0:10,web:5:7,app:2:5", "broker:9092")
+    assert json.loads(opts["assign"]) == {"web": [0, 5], "app": [2]}
+    assert json.loads(opts["startingOffsets"]) == {"web": {"0": 10, "5": 7}, "app": {"2": 5}}
+    t = log.kafka_time_options(["web", "app"], dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc), "broker:9092")
+    assert t["startingTimestamp"] == "1717200000000" and t["startingOffsetsByTimestampStrategy"] == "latest"
