@@ -1,8 +1,10 @@
 """Session settings and the shared working folder.
 
-Every job calls :func:`configure` on the session it is given: times are read and written in UTC, and adaptive
-execution is on so that Spark can coalesce small shuffle partitions, split skewed ones and turn a join into a
-broadcast join once the runtime size of one side is known.
+Every job calls :func:`configure` on the session it is given, which sets only what results depend on: times are
+read and written in UTC, and partitioned overwrites replace just the partitions they write. Adaptive execution
+(on by default in Spark) coalesces small shuffle partitions, splits skewed ones and turns a join into a broadcast
+join once the runtime size of one side is known; sessions made here turn it on explicitly, and a caller's own
+choice is left alone.
 """
 
 from __future__ import annotations
@@ -15,11 +17,13 @@ from pyspark.sql import SparkSession
 
 _RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Dynamic overwrite replaces only the partitions a write touches.
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+_SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Dynamic overwrite replaces only the partitions a write touches.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -41,7 +45,7 @@ def local_session(app_name: str = "tablecraft", cores: str = "*", shuffle_partit
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in _RUNTIME_SETTINGS.items():
+    for key, value in {**_SESSION_DEFAULTS, **_RUNTIME_SETTINGS}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
