@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tablecraft.functions.json import parse_object, text_fields
 from tablecraft.operators import aggregates, joins, windows
@@ -75,8 +74,10 @@ def visitor_product_interest(log: DataFrame, part: DataFrame) -> DataFrame:
     """Per user and product, the share of the user's records, with the product name (NULL when unknown)."""
     c = parse_clicks(log).filter(F.col("parsed") & F.col("user").isNotNull() & F.col("product").isNotNull())
     pairs = c.groupBy("user", "product").agg(F.count(F.lit(1)).alias("_n"))
-    per_user = Window.partitionBy("user")
-    shares = pairs.withColumn("interest", F.col("_n") / F.sum("_n").over(per_user)).withColumn(
+    # User totals are their own partial aggregate joined back, so a very active user is not one window task (the
+    # join's skewed partitions can be split by adaptive execution).
+    totals = c.groupBy("user").agg(F.count(F.lit(1)).alias("_total"))
+    shares = pairs.join(totals, "user").withColumn("interest", F.col("_n") / F.col("_total")).withColumn(
         "_pkey", F.col("product").try_cast("bigint"))
     names = part.select(F.col("p_partkey").alias("_pkey"), F.col("p_name").alias("product_name"))
     return joins.lookup(shares, names, "_pkey", "left").select("user", "product", "product_name", "interest")
