@@ -76,7 +76,7 @@ def visitor_product_interest(log: DataFrame, part: DataFrame) -> DataFrame:
     pairs = c.groupBy("user", "product").agg(F.count(F.lit(1)).alias("_n"))
     # User totals are their own partial aggregate joined back, so a very active user is not one window task (the
     # join's skewed partitions can be split by adaptive execution).
-    totals = c.groupBy("user").agg(F.count(F.lit(1)).alias("_total"))
+    totals = pairs.groupBy("user").agg(F.sum("_n").alias("_total"))
     shares = pairs.join(totals, "user").withColumn("interest", F.col("_n") / F.col("_total")).withColumn(
         "_pkey", F.col("product").try_cast("bigint"))
     names = part.select(F.col("p_partkey").alias("_pkey"), F.col("p_name").alias("product_name"))
