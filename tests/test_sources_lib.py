@@ -190,3 +190,19 @@ def test_kafka_options():
     assert json.loads(opts["startingOffsets"]) == {"web": {"0": 10, "5": 7}, "app": {"2": 5}}
     t = log.kafka_time_options(["web", "app"], dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc), "broker:9092")
     assert t["startingTimestamp"] == "1717200000000" and t["startingOffsetsByTimestampStrategy"] == "latest"
+
+
+def test_partition_appends_text_lines_and_query_reads(spark, tmp_path):
+    from tablecraft.sources import catalog
+    df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 5)), (2, dt.datetime(2024, 1, 2, 7))], "id int, t timestamp")
+    path = str(tmp_path / "by_day")
+    catalog.append_partitions(df, path, "t", "day")
+    catalog.append_partitions(df.limit(1), path, "t", "day")
+    got = sorted((r.id, r.dt) for r in spark.read.schema("id int, t timestamp, dt string").parquet(path).collect())
+    assert got == [(1, "20240101"), (1, "20240101"), (2, "20240102")]
+    out = str(tmp_path / "lines")
+    files.write_text_lines(spark.createDataFrame([(1, "a", None)], "i int, s string, n string"), out, "|")
+    assert [r.value for r in spark.read.text(out).collect()] == ["1|a"]
+    url = "jdbc:derby:memory:querytest;create=true"
+    jdbc.write_table(spark.createDataFrame([(i, i % 2) for i in range(10)], "k long, odd long"), url, "Q")
+    assert jdbc.read_table(spark, url, 'SELECT "k" FROM Q WHERE "odd" = 1').count() == 5
