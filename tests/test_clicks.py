@@ -31,6 +31,7 @@ def _log(spark, values):
 def test_sessions_split_strictly_after_gap_across_days(spark):
     def ev(ts):
         return '{"user":"u","product":"1","action":"Click","ts":"%s"}' % ts
+    # Made-up events; the last few are deliberately broken.
     values = [ev("2024-01-01T23:50:00Z"), ev("2024-01-02T00:20:00Z"),  # exactly 1800 s: same session
               ev("2024-01-02T00:50:01Z"),  # 1801 s: new session
               ev("2024-01-02T00:50:01Z"),  # tie
@@ -41,6 +42,7 @@ def test_sessions_split_strictly_after_gap_across_days(spark):
 
 
 def test_truncated_and_non_object_values_do_not_parse(spark):
+    # Made-up click values, some deliberately truncated or not objects.
     values = ['{"user":"u","product":null,"action":"BROWSE","ts":"2024-01-01T00:00:00Z","extra":"x"}',
               '{"user":"u","pro', '"text"', '[{"user":"u"}]', None]
     rows = clicks.parse_clicks(_log(spark, values)).orderBy("offset").collect()

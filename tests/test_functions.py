@@ -79,6 +79,7 @@ def test_wide_decimal_bytes(spark):
 
 def test_parse_object_and_render(spark):
     schema = tjson.text_fields(["a", "b"])
+    # Made-up JSON texts, the second deliberately truncated.
     df = spark.createDataFrame([('{"a":1,"b":null}',), ('{"a":',), ("[1]",), (None,)], "v string")
     parsed = df.select(tjson.parse_object("v", schema).alias("p")).collect()
     assert parsed[0].p.a == "1" and parsed[0].p.b is None and [r.p for r in parsed[1:]] == [None, None, None]

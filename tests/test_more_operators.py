@@ -67,6 +67,7 @@ def test_quality_splits(spark):
     good, bad = quality.split_castable(df, ORDERS_SCHEMA, ["order_id"])
     assert good.count() == 1 and bad.count() == 2
     from tablecraft.functions.json import text_fields
+    # Made-up records, the second deliberately truncated.
     rec = spark.createDataFrame([(1, '{"a":"1"}'), (2, '{"a":'), (3, None)], "id int, t string")
     good, bad = quality.split_corrupt(rec, "t", text_fields(["a"]))
     assert [r.a for r in good.collect()] == ["1"] and sorted(r.id for r in bad.collect()) == [2, 3]

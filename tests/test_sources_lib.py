@@ -85,6 +85,7 @@ def test_log_replay(spark):
 
 
 def test_load_validation(spark):
+    # Made-up staged rows with deliberately bad ids, days and indicators.
     rows = [("1", "20240101", "AB", "R", "1", "10.00"), ("1", "20240101", "AB", "R", "1", "10.00"),
             ("1", "20240101", "AB", "R", "2", "10.00"), ("x", "20240101", "AB", "R", "1", "1.00"),
             ("2", "2024011", "AB", "R", "1", "1.00"), ("3", "20240101", None, "R", "12", "1.00"),
@@ -102,6 +103,7 @@ def test_load_validation(spark):
 
 
 def test_audit_and_notes(spark):
+    # Made-up SQL texts and notes.
     sql = spark.createDataFrame([(1, "select SUM(a), max (b) from t where c IN (1)"), (2, "select a from t"),
                                  (3, None), (4, "x1sum(a) + _f(b) + 9g(c)")], "query_id long, sql_text string")
     got = {r.query_id: tuple(r[1:]) for r in texts.audit_calls(sql).collect()}
