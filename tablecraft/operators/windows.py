@@ -127,21 +127,24 @@ def sticky_running(df: DataFrame, keys: Sequence[str], order: str, exprs: dict[s
 
 
 def bucketed_ranks(df: DataFrame, keys: Sequence[str], value: str, tie_breaker: Sequence[str],
-                   buckets: int = 64, descending: bool = True) -> DataFrame:
+                   buckets: int = 64, descending: bool = True, split_above: int = 100_000) -> DataFrame:
     """Gapped rank, dense rank and row number of ``value`` within each key, without one task per key.
 
-    Each key's values are cut into up to ``buckets`` ranges at approximate percentiles of that key (one
-    partial-aggregated sketch per key). Equal values always share a range, so ranks inside (key, range) plus the
-    row and distinct-value counts of the ranges before it give the exact ranks; a key holding a third of the rows is
-    spread over its ranges. ``row_num`` breaks ties by ``tie_breaker``.
+    Keys with more than ``split_above`` rows (found by a partial-aggregated count) have their values cut into up to
+    ``buckets`` ranges at approximate percentiles of that key; every other key is one range, so sketches are built
+    only for the few large keys. Equal values always share a range, so ranks inside (key, range) plus the row and
+    distinct-value counts of the ranges before it give the exact ranks; a key holding a third of the rows is spread
+    over its ranges. ``row_num`` breaks ties by ``tie_breaker``.
     """
     base = df.persist(StorageLevel.MEMORY_AND_DISK)
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = base.groupBy(*keys).agg(F.percentile_approx(value, fractions, 10000).alias("_q"))
+    large = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > split_above)
+    bounds = (base.join(large.select(*keys), list(keys), "left_semi").groupBy(*keys)
+              .agg(F.percentile_approx(value, fractions, 10000).alias("_q")))
     v = F.col(value)
-    idx = F.size(F.filter("_q", lambda q: q <= v))
+    idx = F.coalesce(F.size(F.filter("_q", lambda q: q <= v)), F.lit(0))
     order_bucket = (-idx if descending else idx).alias("_b")
-    b = base.join(bounds, list(keys)).select(*base.columns, order_bucket)
+    b = base.join(bounds, list(keys), "left").select(*base.columns, order_bucket)
     ordered = F.col(value).desc() if descending else F.col(value).asc()
     inside = Window.partitionBy(*keys, "_b").orderBy(ordered)
     inside_unique = Window.partitionBy(*keys, "_b").orderBy(ordered, *[F.col(c).asc() for c in tie_breaker])
