@@ -352,7 +352,7 @@ def running_customer_spend(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Running spend per customer in order-date order; orders on the same date share one total."""
     totals = order_totals(orders, items).filter(F.col("order_date").isNotNull())
     running = windows.running_sum_by_peers(totals, ["order_customer_id"], "order_date", "total_cents",
-                                           bucket=F.substring("order_date", 1, 7), name="running_cents")
+                                           bucket=F.substring("order_date", 1, 10), name="running_cents")
     return running.select("order_customer_id", "order_id", "order_date",
                           (F.col("total_cents") / 100).alias("order_total"),
                           (F.col("running_cents") / 100).alias("running_total"))
