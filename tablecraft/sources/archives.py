@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+CHUNK_ROWS = 100_000
+
+
 def _typed_frame(raw: pd.DataFrame, schema: StructType) -> pd.DataFrame:
     out = {}
     for f in schema.fields:
@@ -47,8 +50,10 @@ def read_zipped_csv(spark: SparkSession, folder: str, schema: StructType, header
                         if member.endswith("/") or not member.lower().endswith(".csv"):
                             continue
                         with zf.open(member) as fh:
-                            raw = pd.read_csv(fh, header=0 if header else None, dtype=str, keep_default_na=False,
-                                              na_values=[""], names=None if header else names)
-                        yield _typed_frame(raw, schema)
+                            # Parsed in chunks, so a large member never sits whole in the task's memory.
+                            for raw in pd.read_csv(fh, header=0 if header else None, dtype=str,
+                                                   keep_default_na=False, na_values=[""],
+                                                   names=None if header else names, chunksize=CHUNK_ROWS):
+                                yield _typed_frame(raw, schema)
 
     return files.mapInPandas(unpack, schema)

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+# Rows are handed to Spark in batches of this size, so a large sheet never sits whole in a task's memory.
+BATCH_ROWS = 50_000
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -92,6 +94,9 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, columns: Sequen
                     if all(x is None for x in padded):
                         continue
                     rows.append(padded)
+                    if len(rows) >= BATCH_ROWS:
+                        yield pd.DataFrame(rows, columns=header, dtype="object")
+                        rows = []
                 if rows:
                     yield pd.DataFrame(rows, columns=header, dtype="object")
 
