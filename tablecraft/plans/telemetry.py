@@ -1,9 +1,9 @@
 """Melting wide telemetry CSV files into one long table.
 
 Files are named ``<vehicle>_<feed>_<time>.csv``; each has a header line whose first columns vary by feed and over
-time. Every file is read whole as one row (telemetry files are bounded slices of one vehicle and feed), its header
-is zipped with each data line, and the pairs are exploded, so the plan is the same however many distinct headers or
-files there are, and no file list or data passes through the driver.
+time. Files are read line by line; each data line is joined to its own file's header, zipped with it and exploded,
+so the plan is the same however many distinct headers or files there are, large files split across tasks, and no
+file list or data passes through the driver.
 
 Output is six texts: vehicle, feed, file time, row time, attribute and value. The row-time column is itself emitted
 as an attribute, an empty or blank cell becomes the text ``null``, and a blank header name ends the columns (a
@@ -29,21 +29,18 @@ def feed_of(path: Column, feeds: Sequence[str]) -> Column:
     return found
 
 
-def melt_files(files: DataFrame, feeds: Sequence[str], row_time_col: str = "time_stamp") -> DataFrame:
-    """Melt a table of (path, body) rows, one per CSV file."""
+def melt_lines(lines: DataFrame, feeds: Sequence[str], row_time_col: str = "time_stamp") -> DataFrame:
+    """Melt data lines, each with its file ``path`` and its file's ``header`` line."""
     name = F.regexp_extract("path", r"([^/]+)\.[A-Za-z]+$", 1)
     feed = feed_of(F.col("path"), feeds)
     sep = F.concat(F.lit("_"), feed, F.lit("_"))
-    lines = F.filter(F.split(F.col("body"), r"\r?\n"), lambda x: x != "")
-    header = F.transform(F.split(F.element_at(lines, 1), ",", -1), lambda h: F.trim(h))
+    header = F.transform(F.split(F.col("header"), ",", -1), lambda h: F.trim(h))
     blank_at = F.array_position(F.transform(header, lambda h: h == ""), True)
     width = F.when(blank_at == 0, F.size(header)).otherwise(blank_at - 1).cast("int")
-    per_file = files.select(
+    rows = lines.select(
         F.trim(F.call_function("substring_index", name, sep, F.lit(1))).alias("vehicle"), F.trim(feed).alias("feed"),
         F.trim(F.call_function("substring_index", name, sep, F.lit(-1))).alias("file_time"),
-        F.slice(header, 1, width).alias("attrs"), width.alias("width"),
-        F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))).alias("rows"))
-    rows = per_file.select("vehicle", "feed", "file_time", "attrs", "width", F.explode("rows").alias("line"))
+        F.slice(header, 1, width).alias("attrs"), width.alias("width"), "line")
     cells = F.split(F.col("line"), ",", -1)
     time_pos = F.array_position(F.col("attrs"), row_time_col).cast("int")
     melted = rows.select(
@@ -58,10 +55,21 @@ def melt_files(files: DataFrame, feeds: Sequence[str], row_time_col: str = "time
 
 def melt_telemetry(spark: SparkSession, folder: str, feeds: Sequence[str], row_time_col: str = "time_stamp",
                    glob: str = "*.csv") -> DataFrame:
+    """Melt every CSV file of ``folder``, read line by line.
+
+    Each line carries its file and its position in the scan. A file's header is its first line: the line with the
+    lowest position among the rows of the file's first split. The headers (one row per file) are joined back to
+    the other lines, so large files split across tasks like any text input.
+    """
     configure(spark)
-    files = (spark.read.text(folder, wholetext=True, pathGlobFilter=glob)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
-    return melt_files(files, feeds, row_time_col)
+    lines = (spark.read.text(folder, pathGlobFilter=glob)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")))
+    headers = (lines.filter(F.col("_start") == 0).groupBy("path")
+               .agg(F.min_by("line", "_pos").alias("header"), F.min("_pos").alias("_header_pos")))
+    data = (lines.join(headers, "path").filter((F.col("_pos") != F.col("_header_pos")) & (F.col("line") != ""))
+            .select("path", "header", "line"))
+    return melt_lines(data, feeds, row_time_col)
 
 
 def save_long_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

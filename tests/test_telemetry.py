@@ -39,3 +39,24 @@ def test_melt_matches_brute_force(spark, tmp_path):
     got = melt_telemetry(spark, str(folder), ["Trip-Detail", "RVD"])
     assert sorted([tuple(r) for r in got.collect()], key=str) == _brute_force(str(folder), ["Trip-Detail", "RVD"])
     assert got.filter("feed = 'RVD' AND vehicle = 'VIN1_trip-detail'").count() == 6
+
+
+def test_melt_with_files_split_across_tasks(spark, tmp_path):
+    folder = tmp_path / "split"
+    folder.mkdir()
+    # Made-up telemetry: one long file that splits into many blocks and small files packed together.
+    long_lines = ["time_stamp,speed,rpm"] + [f"2024-01-01T00:{i // 60:02d}:{i % 60:02d}Z,{i},{i * 2}" for i in range(3000)]
+    (folder / "VIN9_RVD_20240101.csv").write_text("\n".join(long_lines) + "\n")
+    for k in range(5):
+        (folder / f"VIN{k}_Trip-Detail_2024010{k}.csv").write_text(f"rpm,time_stamp\n{k},t{k}\n")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        got = melt_telemetry(spark, str(folder), ["Trip-Detail", "RVD"])
+        rows = sorted([tuple(r) for r in got.collect()], key=str)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert rows == _brute_force(str(folder), ["Trip-Detail", "RVD"])
+    assert len(rows) == 3000 * 3 + 5 * 2
