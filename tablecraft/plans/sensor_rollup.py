@@ -94,6 +94,17 @@ def history_ranges(dates: list[str]) -> list[tuple[int, int]]:
     return merged
 
 
+def history(readings: DataFrame, devices: DataFrame, calendar: DataFrame, run_start: int,
+            dates: list[str]) -> DataFrame:
+    """Localised readings known at ``run_start`` whose reading time can fall on one of the local ``dates``; the
+    reading-time ranges are a plain filter on the scan, so Parquet statistics skip the rest."""
+    in_ranges = None
+    for lo, hi in history_ranges(dates):
+        c = F.col("reading_uts").between(lo, hi)
+        in_ranges = c if in_ranges is None else in_ranges | c
+    return sensors.localize(readings.filter((F.col("created_uts") <= run_start) & in_ranges), devices, calendar)
+
+
 def run_once(spark: SparkSession, readings: DataFrame, devices: DataFrame, calendar: DataFrame, runs: DataFrame,
              store: str) -> DataFrame:
     """Run the rollup for the run in progress and return the restated hourly rows of the touched device hours.
@@ -111,12 +122,8 @@ def run_once(spark: SparkSession, readings: DataFrame, devices: DataFrame, calen
     if not dates:
         _record(spark, store, run_id, run_start)
         return spark.createDataFrame([], sensors.LEVEL_SCHEMA_HOURLY)
-    in_ranges = None
-    for lo, hi in history_ranges(dates):
-        c = F.col("reading_uts").between(lo, hi)
-        in_ranges = c if in_ranges is None else in_ranges | c
     touched_dates = spark.createDataFrame([(d,) for d in dates], "local_date string")
-    known = sensors.localize(readings.filter(arrived & in_ranges), devices, calendar)
+    known = history(readings, devices, calendar, run_start, dates)
 
     # Hourly: every device of every touched local date, from all readings known at the run start.
     hourly = sensors.hourly_means(known.join(F.broadcast(touched_dates), "local_date", "left_semi"))

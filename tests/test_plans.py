@@ -58,3 +58,13 @@ def test_a_hot_key_is_spread_over_many_tasks(spark):
     assert parts > 4
     got = windows.neighbour_values(rows, ["k"], "t", F.floor(F.col("t") / 3600), "p", "n")
     assert got.filter("k = 1 AND p IS NULL").count() == 1 and got.filter("k = 1 AND n IS NULL").count() == 1
+
+
+def test_rollup_history_read_is_pushed_to_the_scan(spark, small_dir):
+    from tablecraft.plans import sensor_rollup
+    readings = spark.read.parquet(f"{small_dir}/readings.parquet")
+    devices = spark.read.parquet(f"{small_dir}/devices.parquet")
+    cal = spark.read.parquet(f"{small_dir}/dst_calendar.parquet")
+    plan = plan_of(sensor_rollup.history(readings, devices, cal, 1735000000, ["20240102", "20240301"]))
+    pushed = re.search(r"FileScan parquet [^\n]*readings[^\n]*PushedFilters: \[([^\]]*)\]", plan)
+    assert pushed and "reading_uts" in pushed.group(1) and "created_uts" in pushed.group(1)
