@@ -8,6 +8,8 @@ Subpackages:
 * ``sources``   -- readers and writers (files, archives, databases, message logs, table mutations).
 * ``streaming`` -- Structured Streaming ingestion jobs with checkpointed, idempotent sinks.
 * ``plans``     -- complete jobs, each a function of ``(spark, data_dir)`` returning a DataFrame.
+
+``python -m tablecraft.run <module>.<job> <data_dir> <output>`` runs one job and writes its result as Parquet.
 """
 
 __version__ = "0.1.0"
