@@ -59,9 +59,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     session with no setting gets a fresh folder of its own, which is then registered as its checkpoint folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        # Named in the session's settings but not yet registered with the context (set after start-up).
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder of the cluster")
     folder = tempfile.mkdtemp(prefix="tablecraft-")
