@@ -68,3 +68,19 @@ def test_rollup_history_read_is_pushed_to_the_scan(spark, small_dir):
     plan = plan_of(sensor_rollup.history(readings, devices, cal, 1735000000, ["20240102", "20240301"]))
     pushed = re.search(r"FileScan parquet [^\n]*readings[^\n]*PushedFilters: \[([^\]]*)\]", plan)
     assert pushed and "reading_uts" in pushed.group(1) and "created_uts" in pushed.group(1)
+
+
+def test_daily_revenue_dedup_and_join_share_exchanges(spark, small_dir):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        orders = spark.read.parquet(f"{small_dir}/shop_orders.parquet")
+        items = spark.read.parquet(f"{small_dir}/order_items.parquet")
+        plan = plan_of(shop.daily_revenue(orders, items))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    # One exchange for orders, one for items (each dedup feeds the join directly) and one for the final aggregate.
+    assert "SortMergeJoin" in plan
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3
