@@ -52,7 +52,8 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = M
     The other lines keep their order and wording. A text that is all boilerplate becomes empty, a null one stays
     null. Where the table has ``n_chars``, it is the length of the new text.
     """
-    found = boilerplate(docs, site, max_ratio, min_pages)
+    # Staged, so that Spark knows its size when it plans the join: texts are only shuffled where it is large.
+    found = staged(boilerplate(docs, site, max_ratio, min_pages), "boilerplate")
     rows = docs.select(F.struct("*").alias("row"))
     joined = rows.join(found, F.col(f"row.{site}").eqNullSafe(found["site"]), "left")
     text = F.col("row.text")
