@@ -168,7 +168,7 @@ def captures(records: DataFrame) -> DataFrame:
     """One row per capture: its ``response`` (or revisit) with the ``request`` and ``metadata`` records concurrent to
     it, each as a nested record, null where the archives have none.
 
-    Requests and metadata without a response are left out. If several of a kind name the same response, the one with
+    ``records`` is read once for each kind, so stage it first. Requests and metadata without a response are left out. If several of a kind name the same response, the one with
     the smallest record identifier counts; a response that was archived twice counts once.
     """
     answers = records.where(F.col("record_type").isin("response", "revisit")).dropDuplicates(["record_id"])
@@ -189,12 +189,17 @@ def archived_pages(found: DataFrame) -> DataFrame:
                          "response.payload_bytes", "response.payload_digest")
     first = pages.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"),
                                                            F.col("page_id").alias("first_id"))
-    return pages.join(first, "refers_to", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("first_id").alias("refers_to"))
+    # A response looks up itself: rows without a key would all go to one task.
+    revisit = F.col("record_type") == "revisit"
+    looked_up = pages.withColumn("refers_to", F.when(revisit, F.col("refers_to")).otherwise(F.col("record_id")))
+    return looked_up.join(first, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.when(revisit, F.col("first_id")).alias("refers_to"))
 
 
 def run_warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and report each capture's payload."""
     path = work_path(spark, "archives")
     write_archives(load(spark, data_dir, "pages"), path)
-    return archived_pages(captures(read_records(spark, path)))
+    # The report needs the digests of the pages but not the pages themselves.
+    records = read_records(spark, path).withColumn("payload", F.when(F.col("record_type") == "metadata", F.col("payload")))
+    return archived_pages(captures(staged(records, "records")))
