@@ -48,46 +48,77 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_copies: int
                          F.least(F.col("limit").cast("double"), F.col("level") * F.col("weight")).alias("target"))
 
 
-def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
-             seed: int = 1) -> DataFrame:
-    """How often each document is taken: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` of its
-    source in words, ``copies`` and ``taken`` (words, repeats counted).
+def _order(doc_id: Column, seed: int) -> Column:
+    return unit_hash(F.lit(seed), doc_id)
 
-    A source misses its target by half a document at most. Documents without words are never sampled but keep the
-    certain copies of their source. The same rows always give the same plan; rows that repeat a ``doc_id`` are
-    planned one by one. Null sources form one source.
+
+def _odds(u: Column) -> Column:
+    """A document's random odds divided by the odds of its inclusion; null where the source takes no sample."""
+    chance = F.col("chance")
+    return F.when(chance > 0, (u / (1 - u)) * ((1 - chance) / chance))
+
+
+def _copies(u: Column, has_words: Column) -> Column:
+    sampled = F.coalesce((_odds(u) <= F.col("cut")) & has_words, F.lit(False))
+    return (F.col("certain") + sampled.cast("int")).cast("int")
+
+
+def source_cuts(sizes: DataFrame, weights: tuple[float, ...], max_copies: int, seed: int) -> DataFrame:
+    """How each source is taken, one row each: ``source_size`` and ``target`` in words, the ``certain`` copies of
+    every document, the ``chance`` of another one, and the ``cut``: the largest ranking value that is still sampled.
+
+    ``sizes`` has ``doc_id``, ``source`` and ``size`` and is read several times.
     """
-    sizes = staged(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")), "sizes")
     targets = source_targets(sizes, weights, max_copies)
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     certain = F.floor(share + 1e-9)
     targets = targets.withColumns({"certain": certain, "chance": F.greatest(share - certain, F.lit(0.0))})
-    u = unit_hash(F.lit(seed), F.col("doc_id"))
-    odds = (u / (1 - u)) * ((1 - F.col("chance")) / F.col("chance"))
-    ranked = staged(
-        sizes.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-        .select("doc_id", "d.source", "size", "source_size", "target", "rank", "certain", u.alias("u"),
-                F.when(F.col("chance") > 0, odds).alias("odds"),
-                (F.col("target") - F.col("certain") * F.col("source_size")).alias("wanted")), "ranked")
+    u = _order(F.col("doc_id"), seed)
+    wanted = F.col("target") - F.col("certain") * F.col("source_size")
+    ranked = staged(sizes.where("size > 0").alias("d")
+                    .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).where("chance > 0")
+                    .select("doc_id", "size", "rank", u.alias("u"), _odds(u).alias("odds"), wanted.alias("wanted")),
+                    "ranked")
     # Within a source the odds rise with u, so bins of u keep the order and are equally full.
     ordered = total_before(ranked, "rank", "u", "size", ["odds", "doc_id", "size"], "before")
-    sampled = (F.col("before") + F.col("size") / 2 <= F.col("wanted")) & F.col("odds").isNotNull() & (F.col("size") > 0)
-    copies = (F.col("certain") + sampled.cast("int")).cast("int")
-    return ordered.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                          (copies * F.col("size")).alias("taken"))
+    cuts = (ordered.where(F.col("before") + F.col("size") / 2 <= F.col("wanted"))
+            .groupBy("rank").agg(F.max("odds").alias("cut")))
+    return staged(targets.join(cuts, "rank", "left")
+                  .select("source", "source_size", "target", "certain", "chance", "cut"), "cuts")
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return staged(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")), "sizes")
+
+
+def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
+             seed: int = 1) -> DataFrame:
+    """How often each document is taken: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` of its
+    source in words, ``copies`` and ``taken`` (words, repeats counted).
+
+    A source misses its target by half a document at most. Documents without words are never sampled but keep the
+    certain copies of their source. The same rows always give the same plan, and rows that share a ``doc_id`` are
+    ranked alike. Null sources form one source.
+    """
+    sizes = _sizes(docs)
+    cuts = source_cuts(sizes, weights, max_copies, seed)
+    copies = _copies(_order(F.col("doc_id"), seed), F.col("size") > 0)
+    return (sizes.alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
+            .select("doc_id", "d.source", "size", "source_size", "target", copies.alias("copies"),
+                    (copies * F.col("size")).alias("taken")))
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES,
         seed: int = 1) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as many times as the plan takes it, columns unchanged.
+    """The mixed corpus: each row of ``docs`` as many times as :func:`plan_mix` takes it, columns unchanged.
 
-    Rows that share a ``doc_id`` (or have none) are taken equally often, as often as the most taken of them.
+    What decides on a row is its source's entry in a table with one row per source, so texts are not shuffled.
     """
-    plan = plan_mix(docs, weights, max_copies, seed).where("copies > 0")
-    plan = plan.groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row")).alias("r")
-    taken = rows.join(plan.alias("p"), F.col("r.id").eqNullSafe(F.col("p.id")))
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    cuts = source_cuts(_sizes(docs), weights, max_copies, seed)
+    rows = docs.select(F.struct("*").alias("row"))
+    copies = _copies(_order(F.col("row.doc_id"), seed), F.coalesce(F.col("row.text").rlike(WORD), F.lit(False)))
+    return (rows.join(cuts, F.col("row.source").eqNullSafe(F.col("source"))).withColumn("copies", copies)
+            .where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
