@@ -111,12 +111,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    Documents are told apart by ``doc_id``; rows repeated with the same text become one. Rows without a ``doc_id``
-    stay.
+    Documents are told apart by ``doc_id``; of rows that repeat one, any stays. Rows without a ``doc_id`` stay.
     """
     found = near_duplicates(docs, shingle_words, max_bits)
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    ids = staged(found.where("doc_id IS NOT NULL").groupBy("doc_id")
+                 .agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
+                 .where("rows > 1 OR doc_id <> component_id"), "dropped")
+    # Both lists are staged: only where they are too large to be sent to every task are texts shuffled.
+    dropped = staged(ids.where("doc_id <> component_id").select("doc_id"), "dropped")
+    repeated = staged(ids.where("doc_id = component_id").select("doc_id"), "repeated")
+    once = docs.join(dropped, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti")
+    return once.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
 def run_simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
