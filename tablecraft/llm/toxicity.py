@@ -27,6 +27,8 @@ from tablecraft.sources.tables import load
 SAMPLE_ROWS = 12_000
 #: Word features that one model uses at most.
 MODEL_FEATURES = 2048
+#: How far from chance, in standard deviations, a feature must be to enter a model.
+SURPRISE = 4.0
 FOLDS = 3
 #: Predicted in this order.
 CATEGORIES = ("quality", "toxic")
@@ -107,32 +109,42 @@ class Presence:
 
 
 def fit_linear(present: Presence, earlier: np.ndarray, y: np.ndarray, penalty: float = 1e-4,
-               steps: int = 150) -> tuple[np.ndarray, np.ndarray]:
-    """Fit a logistic model by gradient steps that adapt to each feature.
+               steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Fit a logistic model by accelerated gradient descent.
 
-    ``earlier`` holds a column for each category before. Only the ``MODEL_FEATURES`` features whose presence tells
-    most about ``y`` are used. Returns the features' weights and those of ``earlier`` with the bias at the end.
+    ``earlier`` holds a column for each category before. A feature is used if it is found with ``y`` more or less
+    often than chance explains, by ``SURPRISE`` standard deviations; of these, the ``MODEL_FEATURES`` that stand out
+    most. Returns the features' weights and those of ``earlier`` with the bias at the end.
     """
     n, positives, size = len(y), int(y.sum()), len(present.names)
     if positives in (0, n):
         return np.zeros(size), np.append(np.zeros(earlier.shape[1]), 30.0 if positives else -30.0)
+    base = positives / n
     seen = np.bincount(present.feature, minlength=size)
     hits = np.bincount(present.feature, weights=y[present.row], minlength=size)
-    telling = np.abs(hits - seen * positives / n) / np.sqrt(seen + 1)
+    surprise = np.abs(hits - seen * base) / np.sqrt(np.maximum(seen, 1) * base * (1 - base))
     chosen = np.zeros(size, dtype=bool)
-    chosen[np.argsort(-telling, kind="stable")[:MODEL_FEATURES]] = True
+    chosen[np.argsort(-surprise, kind="stable")[:MODEL_FEATURES]] = True
+    chosen &= surprise >= SURPRISE
     used = chosen[present.feature]
     row, column = present.row[used], (np.cumsum(chosen) - 1)[present.feature[used]]
     width, dense = int(chosen.sum()), np.column_stack([earlier, np.ones(n)])
-    weights = np.zeros(width + dense.shape[1])
-    squares = np.full(len(weights), 1e-12)
-    for _ in range(steps):
-        z = np.bincount(row, weights=weights[column], minlength=n) + dense @ weights[width:]
-        error = (_sigmoid(z) - y) / n
-        slope = np.append(np.bincount(column, weights=error[row], minlength=width), dense.T @ error)
-        slope[:-1] += penalty * weights[:-1]
-        squares += slope ** 2
-        weights -= 0.5 * slope / np.sqrt(squares)
+
+    def total(w: np.ndarray) -> np.ndarray:
+        return np.bincount(row, weights=w[column], minlength=n) + dense @ w[width:]
+
+    def slope(error: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(column, weights=error[row], minlength=width), dense.T @ error) / n
+
+    # The steepest curvature, by power iteration, bounds the step.
+    steepest = np.ones(width + dense.shape[1])
+    for _ in range(20):
+        steepest = slope(total(steepest / np.linalg.norm(steepest)))
+    step = 1 / (0.3 * np.linalg.norm(steepest) + penalty)
+    weights = ahead = np.append(np.zeros(width + earlier.shape[1]), np.log(base / (1 - base)))
+    for i in range(steps):
+        moved = ahead - step * (slope(_sigmoid(total(ahead)) - y) + penalty * np.append(ahead[:-1], 0))
+        ahead, weights = moved + i / (i + 3) * (moved - weights), moved
     of_features = np.zeros(size)
     of_features[chosen] = weights[:width]
     return of_features, weights[width:]
