@@ -121,15 +121,16 @@ def write_shards(docs: DataFrame, path: str, shards: int | None = None, target_b
                  dimensions: dict[str, Column] | None = None) -> None:
     """Write ``docs`` to ``path`` with one folder ``shard=<n>`` for each shard, rows in order of their slots.
 
-    A large shard is written as several files of consecutive slots. Rows that share a ``doc_id`` go to one place.
+    If ``docs`` has a column ``shard``, the folders are named ``shard_number=<n>``. A large shard is written as several files of consecutive slots. Rows that share a ``doc_id`` go to one place.
     """
     places = (assign_shards(docs, shards, target_bytes, dimensions).groupBy(F.col("doc_id").alias("id"))
               .agg(F.min(F.struct("shard", "slot")).alias("place")))
     rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row")).alias("r")
-    placed = (rows.join(places.alias("p"), F.col("r.id").eqNullSafe(F.col("p.id")))
-              .select("row", F.col("place.shard").alias("shard"), F.col("place.slot").alias("slot")))
-    (placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    folder = "shard" if "shard" not in docs.columns else "shard_number"
+    order = [F.col("p.place.shard").alias(folder), F.col("p.place.slot").alias("place_in_shard")]
+    placed = rows.join(places.alias("p"), F.col("r.id").eqNullSafe(F.col("p.id"))).select("row.*", *order)
+    (placed.repartitionByRange(folder, "place_in_shard").sortWithinPartitions(folder, "place_in_shard")
+     .drop("place_in_shard").write.partitionBy(folder).parquet(path))
 
 
 def run_kd_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
