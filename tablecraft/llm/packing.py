@@ -3,8 +3,9 @@
 Documents are tokenised, ended with an end-of-text id, and cut only where they exceed a sequence. The pieces are then
 packed by hierarchical best fit: every task packs its share of the pieces, largest first, each into the fullest
 sequence that still has room. Nearly full sequences are done. The others become items of the next round, in which
-fewer tasks pack them again, until one task holds all that is left or packing gains nothing more. Tasks hold piece
-lengths and not tokens, and never more than a fixed number of items.
+fewer tasks pack them again, until one task holds all that is left or packing gains nothing more. The first round runs
+where the documents are tokenised, so only what is left of it is ever shuffled, and a task packs a bounded number of
+items at a time.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ from tablecraft.sources.tables import load
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-#: Items that one task packs at a time.
+#: Items, and bytes of them, that one task packs at a time.
 TASK_ITEMS = 50_000
+TASK_BYTES = 1 << 26
 #: The filled share at which a sequence is done.
 NEARLY_FULL = 0.995
 
@@ -36,7 +38,6 @@ NEARLY_FULL = 0.995
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _ARROW = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-_BINS = "filled bigint, members array<struct<piece_id:bigint,offset:bigint>>"
 
 
 @lru_cache(maxsize=1)
@@ -111,90 +112,87 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _pack_round(items: DataFrame, capacity: int) -> DataFrame:
-    """Pack the items of each partition: rows of ``filled`` and ``members``, whose offsets are those in the new bin."""
+def _packed(table: pa.Table, capacity: int) -> Iterator[pa.RecordBatch]:
+    """Pack the items of a table: ``filled`` and ``members``, whose ``offset`` becomes that in the new bin."""
+    lists, sizes = table["members"].combine_chunks(), table["filled"].to_numpy()
+    bins, offsets = best_fit(sizes, capacity)
+    order = np.lexsort((offsets, bins))
+    held = lists.value_lengths().to_numpy()
+    starts, counts = (np.cumsum(held) - held)[order], held[order]
+    # Positions of the members of all items, bin by bin.
+    first = np.append(0, np.cumsum(counts))
+    moved = lists.flatten().take(pa.array(np.arange(first[-1]) + np.repeat(starts - first[:-1], counts)))
+    columns = {f.name: moved.field(i) for i, f in enumerate(moved.type)}
+    columns["offset"] = pa.array(columns["offset"].to_numpy() + np.repeat(offsets[order], counts))
+    members = pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
+    ends = first[np.append(np.flatnonzero(np.diff(bins[order], prepend=-1)), len(order))]
+    filled = np.bincount(bins, weights=sizes).astype(np.int64)
+    result = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), members)
+    for at in range(0, len(filled), 1024):
+        yield pa.RecordBatch.from_arrays([pa.array(filled[at:at + 1024]), result.slice(at, 1024)],
+                                         names=["filled", "members"])
+
+
+def _pack_round(items: DataFrame, capacity: int, task_items: int) -> DataFrame:
+    """Pack the items of each partition, ``task_items`` at a time."""
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, schema=None) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
-        table = table.combine_chunks()
-        sizes = table["filled"].to_numpy()
-        lists = table["members"].chunk(0)
-        starts = lists.offsets.to_numpy()
-        bins, offsets = best_fit(sizes, capacity)
-        order = np.lexsort((offsets, bins))
-        counts = np.diff(starts)[order]
-        # Positions of the members of all items, bin by bin.
-        first = np.concatenate([[0], np.cumsum(counts)])
-        take = np.arange(first[-1]) - np.repeat(first[:-1], counts) + np.repeat(starts[:-1][order], counts)
-        moved = lists.values.take(pa.array(take))
-        places = moved.field(1).to_numpy() + np.repeat(offsets[order], counts)
-        members = pa.StructArray.from_arrays([moved.field(0), pa.array(places)], names=["piece_id", "offset"])
-        ends = first[np.append(np.flatnonzero(np.diff(bins[order], prepend=-1)), len(order))]
-        filled = np.bincount(bins, weights=sizes).astype(np.int64)
-        result = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), members)
-        for at in range(0, len(filled), 4096):
-            yield pa.RecordBatch.from_arrays([pa.array(filled[at:at + 4096]), result.slice(at, 4096)],
-                                             names=["filled", "members"])
-
-    return items.mapInArrow(of_partition, _BINS)
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= task_items or sum(b.nbytes for b in held) >= TASK_BYTES:
+                yield from _packed(pa.Table.from_batches(held), capacity)
+                held = []
+        if sum(b.num_rows for b in held):
+            yield from _packed(pa.Table.from_batches(held), capacity)
+
+    return items.mapInArrow(of_partition, items.schema)
 
 
 def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, task_items: int = TASK_ITEMS,
          nearly_full: float = NEARLY_FULL) -> DataFrame:
-    """Place pieces (``piece_id``, ``length``) in sequences: ``piece_id``, ``sequence_id`` and ``offset``.
+    """Pack pieces into sequences: ``filled``, the tokens of a sequence, and ``members``, its pieces in order.
 
-    The pieces of a sequence lie side by side from offset 0 and hold at most ``tokens`` tokens; the sequence takes
-    its number from its first piece. ``piece_id`` is unique and ``length`` from 1 to ``tokens``.
+    ``pieces`` has a ``length`` from 1 to ``tokens`` and any other columns; a member has all of them and its
+    ``offset``. The members of a sequence lie side by side from offset 0.
     """
-    first = F.array(F.struct("piece_id", F.lit(0).cast("long").alias("offset")))
-    left = pieces.select(F.col("length").alias("filled"), first.alias("members"))
-    count, done = left.count(), left.limit(0)
-    while count:
-        tasks = math.ceil(count / task_items)
-        bins = staged(_pack_round(left.repartition(tasks), tokens), "bins")
+    member = F.struct(*pieces.columns, F.lit(0).cast("long").alias("offset"))
+    left = pieces.select(F.col("length").alias("filled"), F.array(member).alias("members"))
+    done, tasks, count = [], None, None
+    while True:
+        bins = staged(_pack_round(left.repartition(tasks) if tasks else left, tokens, task_items), "bins")
         left = bins.where(F.col("filled") < nearly_full * tokens)
         before, count = count, left.count()
-        if tasks == 1 or count > 0.99 * before:
-            done = done.union(bins)
-            break
-        done = done.union(bins.where(F.col("filled") >= nearly_full * tokens))
-    return done.select(F.col("members")[0]["piece_id"].alias("sequence_id"), F.inline("members")).select(
-        "piece_id", "sequence_id", "offset")
+        if not count or tasks == 1 or (before and count > 0.99 * before):
+            return reduce(DataFrame.union, [*done, bins])
+        done.append(bins.where(F.col("filled") >= nearly_full * tokens))
+        tasks = math.ceil(count / task_items)
 
 
-def _numbered_pieces(docs: DataFrame, vocabulary: str | None, tokens: int, end_id: int, with_ids: bool) -> DataFrame:
+def _sequences(docs: DataFrame, vocabulary: str | None, tokens: int, end_id: int, with_ids: bool) -> DataFrame:
+    """Packed documents, each sequence with the number of its first piece."""
     pieces = cut_pieces(docs, vocabulary or default_vocabulary(), tokens, end_id, with_ids)
-    # Numbered as they are written: reading them again cannot number them anew.
-    return staged(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
+    # Numbered in the job that writes the first round; later jobs read the numbers.
+    packed = pack(pieces.withColumn("piece_id", F.monotonically_increasing_id()), tokens)
+    return packed.select(F.col("members")[0]["piece_id"].alias("sequence_id"), "members")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, tokens: int = SEQUENCE_TOKENS,
                    end_id: int = END_ID) -> DataFrame:
     """Where each piece of each document lies: the columns of :func:`cut_pieces`, ``sequence_id`` and ``offset``.
 
-    A piece as long as a sequence is one; the others are packed by :func:`pack`. Rows that repeat a ``doc_id`` are
-    documents of their own.
+    Rows that repeat a ``doc_id`` are documents of their own.
     """
-    pieces = _numbered_pieces(docs, vocabulary, tokens, end_id, with_ids=False)
-    short = pieces.where(F.col("length") < tokens)
-    whole = pieces.where(F.col("length") == tokens).withColumns(
-        {"sequence_id": F.col("piece_id"), "offset": F.lit(0).cast("long")}).drop("piece_id")
-    return short.join(pack(short, tokens), "piece_id").drop("piece_id").unionByName(whole)
+    sequences = _sequences(docs, vocabulary, tokens, end_id, with_ids=False)
+    return sequences.select("sequence_id", F.inline("members")).select(
+        *[field.split()[0] for field in _PIECE.split(", ")], "sequence_id", "offset")
 
 
 def packed_sequences(docs: DataFrame, vocabulary: str | None = None, tokens: int = SEQUENCE_TOKENS,
                      end_id: int = END_ID) -> DataFrame:
     """The training sequences: ``sequence_id``, ``doc_ids`` in order, ``lengths`` of their pieces and ``input_ids``."""
-    pieces = _numbered_pieces(docs, vocabulary, tokens, end_id, with_ids=True)
-    whole = pieces.where(F.col("length") == tokens).select(
-        F.col("piece_id").alias("sequence_id"), F.array("doc_id").alias("doc_ids"), F.array("length").alias("lengths"),
-        F.col("ids").alias("input_ids"))
-    short = pieces.where(F.col("length") < tokens)
-    parts = (short.join(pack(short, tokens), "piece_id").groupBy("sequence_id")
-             .agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")))
-    return parts.select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"),
-                        F.flatten("parts.ids").alias("input_ids")).unionByName(whole)
+    sequences = _sequences(docs, vocabulary, tokens, end_id, with_ids=True)
+    return sequences.select("sequence_id", F.col("members.doc_id").alias("doc_ids"),
+                            F.col("members.length").alias("lengths"), F.flatten("members.ids").alias("input_ids"))
 
 
 def run_sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,7 +255,7 @@ def test_packing_keeps_every_token(spark, small_dir):
 def test_packing_in_many_rounds(spark):
     lengths = np.random.default_rng(5).integers(1, 1024, 3000).tolist() + [600] * 500
     pieces = spark.createDataFrame(list(enumerate(lengths)), "piece_id long, length long")
-    placed = packing.pack(pieces, task_items=300).collect()
+    placed = packing.pack(pieces, task_items=300).selectExpr("members[0].piece_id AS sequence_id", "inline(members)").collect()
     bins = defaultdict(list)
     for r in placed:
         bins[r.sequence_id].append((r.offset, lengths[r.piece_id]))
