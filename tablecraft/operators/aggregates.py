@@ -99,11 +99,17 @@ def unordered_pair_counts(df: DataFrame, keys: Sequence[str], a: str, b: str, na
 
 
 def weighted_mean(mean: str | Column, weight: str | Column, scale: int = 2) -> Column:
-    """sum(mean x weight) / sum(weight), rounded half away from zero; NULL means add only to the denominator."""
+    """sum(mean x weight) / sum(weight), rounded half away from zero; NULL means add only to the denominator.
+
+    ``mean`` has at most 6 decimals and ``weight`` is a whole number. The quotient is rounded once: twice the scaled
+    sum plus the weight, divided by twice the weight in whole numbers.
+    """
     m = F.col(mean) if isinstance(mean, str) else mean
     w = F.col(weight) if isinstance(weight, str) else weight
-    num = F.sum(m.cast("decimal(38,6)") * w)
-    return F.round(F.try_divide(num, F.sum(w).cast("decimal(38,0)")), scale).cast("double")
+    total = F.sum((m.cast("decimal(20,6)") * (2 * 10 ** scale)).cast("decimal(24,6)") * w.cast("decimal(12,0)"))
+    weights = F.sum(w.cast("decimal(12,0)"))
+    units = F.call_function("div", F.abs(total) + weights, F.when(weights > 0, 2 * weights))
+    return (F.signum(total) * units / 10 ** scale).cast("double")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
@@ -117,9 +123,10 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
 
 
 def word_counts(df: DataFrame, text: str, word: str = "word", name: str = "n") -> DataFrame:
-    """Count words of a text column: lower-cased, split on single spaces, empty pieces dropped."""
+    """Count words of a text column: lower-cased, split on single spaces, empty pieces dropped; most frequent
+    first, then by word."""
     words = df.select(F.explode(F.split(F.lower(F.col(text)), " ")).alias(word)).filter(F.col(word) != "")
-    return words.groupBy(word).agg(F.count(F.lit(1)).alias(name))
+    return words.groupBy(word).agg(F.count(F.lit(1)).alias(name)).orderBy(F.col(name).desc(), word)
 
 
 def key_value_counts(df: DataFrame, text: str, sep: str = "=", key: str = "pair_key", name: str = "n") -> DataFrame:
