@@ -6,28 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tablecraft.functions.text import col_of
 
-CORRUPT = "_corrupt"
-
 
 def text_fields(names: Sequence[str]) -> StructType:
     return StructType([StructField(n, StringType()) for n in names])
 
 
 def parse_object(value: str | Column, schema: StructType) -> Column:
-    """Parse JSON text into a struct; NULL unless the text is a valid JSON object.
+    """Parse JSON text into a struct; NULL unless the text is one valid JSON object, white space around it allowed.
 
-    A corrupt-record field catches truncated text, arrays and bare scalars, which a plain ``from_json`` would turn
-    into a struct of NULLs or a partial row.
+    The text is read as the only element of an array: a parser that stops after the first value would accept
+    anything behind it, while inside the brackets a second value or other text makes the array invalid or longer.
     """
     v = col_of(value)
-    with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
-    parsed = F.from_json(v, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    ok = v.isNotNull() & parsed[CORRUPT].isNull() & F.ltrim(v).startswith("{")
-    return F.when(ok, F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields]))
+    parsed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.when(v.rlike(r"\A[ \t\r\n]*\{") & (F.size(parsed) == 1), parsed[0])
 
 
 def to_json_object(cols: Sequence[str | Column]) -> Column:

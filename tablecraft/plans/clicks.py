@@ -17,6 +17,8 @@ from tablecraft.sources import log as logsrc
 from tablecraft.sources.tables import load
 
 CLICK_FIELDS = ["user", "product", "action", "ts"]
+#: A date and a time of day; a cast alone would read a bare time as one of today.
+ISO_TIME = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?\z"
 CLICK_SCHEMA = text_fields(CLICK_FIELDS)
 SESSION_GAP_SECONDS = 1800
 
@@ -29,7 +31,7 @@ def parse_clicks(log: DataFrame) -> DataFrame:
         *log.columns, F.col("_msg").isNotNull().alias("parsed"),
         F.col("_msg.user").alias("user"), F.col("_msg.product").alias("product"),
         F.lower(F.col("_msg.action")).alias("action"), F.col("_msg.ts").alias("ts_text"),
-        F.col("_msg.ts").try_cast("timestamp").alias("event_ts"))
+        F.when(F.col("_msg.ts").rlike(ISO_TIME), F.col("_msg.ts").try_cast("timestamp")).alias("event_ts"))
 
 
 def product_action_counts(clicks: DataFrame) -> DataFrame:
