@@ -1,8 +1,8 @@
 """Rows of CSV files packed in zip archives.
 
 Spark lists the archives (``binaryFile``) and each task opens its own archives with Python's ``zipfile`` inside
-``mapInPandas``; the driver only sees file paths. Each task parses its members with the declared schema and returns
-Arrow batches, so no archive is ever unpacked to a local folder.
+``mapInPandas``; the driver only sees file paths. Each task reads its members as text, which Spark casts to the declared
+schema, so no archive is ever unpacked to a local folder.
 """
 
 from __future__ import annotations
@@ -12,24 +12,15 @@ import zipfile
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 CHUNK_ROWS = 100_000
 
 
-def _typed_frame(raw: pd.DataFrame, schema: StructType) -> pd.DataFrame:
-    out = {}
-    for f in schema.fields:
-        s = raw[f.name] if f.name in raw.columns else pd.Series([None] * len(raw), dtype="object")
-        kind = f.dataType.typeName()
-        if kind in ("long", "integer", "short", "byte"):
-            out[f.name] = pd.to_numeric(s, errors="coerce").astype("Int64")
-        elif kind in ("double", "float"):
-            out[f.name] = pd.to_numeric(s, errors="coerce")
-        else:
-            out[f.name] = s.where(s.notna(), None).astype("object")
-    return pd.DataFrame(out, columns=schema.fieldNames())
+def _text_frame(raw: pd.DataFrame, names: list[str]) -> pd.DataFrame:
+    return raw.reindex(columns=names).astype("object").where(lambda x: x.notna(), None)
 
 
 def read_zipped_csv(spark: SparkSession, folder: str, schema: StructType, header: bool = True,
@@ -54,6 +45,9 @@ def read_zipped_csv(spark: SparkSession, folder: str, schema: StructType, header
                             for raw in pd.read_csv(fh, header=0 if header else None, dtype=str,
                                                    keep_default_na=False, na_values=[""],
                                                    names=None if header else names, chunksize=CHUNK_ROWS):
-                                yield _typed_frame(raw, schema)
+                                yield _text_frame(raw, names)
 
-    return files.mapInPandas(unpack, schema)
+    # Python hands on text; Spark casts it, so that no number or date passes through a pandas type.
+    text = files.mapInPandas(unpack, StructType([StructField(n, StringType()) for n in names]))
+    return text.select(*[F.trim(f.name).try_cast(f.dataType).alias(f.name) if f.dataType != StringType() else f.name
+                         for f in schema.fields])

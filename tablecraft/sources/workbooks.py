@@ -74,7 +74,7 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, columns: Sequen
     """Data rows of ``sheet`` in every workbook of ``folder``, every column as text, empty cells NULL.
 
     Header rows (cells equal to ``columns``) and banner rows (first cell in ``banners``, others empty) are dropped
-    wherever they occur, so titles and headers repeated inside a sheet never appear as data.
+    wherever they occur. A row with cells beyond ``columns`` is an error, not cut. So titles and headers repeated inside a sheet never appear as data.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
     header = list(columns)
@@ -86,11 +86,13 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, columns: Sequen
             for content in pdf["content"]:
                 rows = []
                 for cells in sheet_rows(bytes(content), sheet):
+                    if cells and cells[0] in banner_set and all(x is None for x in cells[1:]):
+                        continue
+                    if any(x is not None for x in cells[len(header):]):
+                        raise ValueError(f"a row of sheet {sheet} has more cells than the {len(header)} columns named")
                     padded = (cells + [None] * len(header))[: len(header)]
                     if padded == header:
                         continue
-                    if cells and cells[0] in banner_set and all(x is None for x in cells[1:]):
-                        continue
                     if all(x is None for x in padded):
                         continue
                     rows.append(padded)
