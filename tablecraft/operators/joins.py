@@ -1,7 +1,6 @@
 """Joins.
 
-Spark picks the physical join. A dimension is broadcast only when its size is known to be bounded; otherwise
-adaptive execution converts a shuffle join into a broadcast join when the runtime size of one side falls under
+Spark picks the physical join: adaptive execution converts a shuffle join into a broadcast join when the runtime size of one side falls under
 ``spark.sql.autoBroadcastJoinThreshold``, which is a size check made with real statistics.
 """
 
@@ -16,8 +15,9 @@ from pyspark.sql.window import Window
 
 from tablecraft.session import checkpoint_dir
 
-# A dimension broadcast by hint must stay under this many rows; above it the join is left to the planner.
-BROADCAST_ROW_LIMIT = 2_000_000
+
+#: The largest bound that a cross join accepts: every task holds the small side whole.
+CROSS_ROW_LIMIT = 2_000_000
 
 
 def join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
@@ -34,30 +34,15 @@ def cross(left: DataFrame, right: DataFrame, right_rows_bound: int) -> DataFrame
     The bound is checked against the data (a count that stops after ``right_rows_bound + 1`` rows), then the small
     side is broadcast, so the product streams through the large side with no shuffle.
     """
-    if right_rows_bound > BROADCAST_ROW_LIMIT or not fits_broadcast(right, right_rows_bound):
+    if right_rows_bound > CROSS_ROW_LIMIT or right.limit(right_rows_bound + 1).count() > right_rows_bound:
         raise ValueError(f"the right side of a cross join must hold at most {right_rows_bound} rows")
     return left.crossJoin(F.broadcast(right))
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows; the count stops reading after ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, size_of: DataFrame | None = None
-                       ) -> DataFrame:
-    """The dimension with a broadcast hint when it holds at most ``max_rows`` rows, else unchanged.
-
-    The count is one cheap action over a small table; a large dimension is joined by shuffle instead. ``size_of``
-    names a table whose row count bounds the dimension's (for instance the raw table a deduplicated dimension
-    comes from), so the check does not compute the dimension itself.
-    """
-    return F.broadcast(dim) if fits_broadcast(size_of if size_of is not None else dim, max_rows) else dim
-
-
-def lookup(df: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Enrich from a lookup table, broadcast when its size allows."""
-    return df.join(broadcast_if_small(dim, max_rows), on, how)
+def lookup(df: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Enrich from a lookup table. Spark broadcasts it when its size, known from its files or measured while the query
+    runs, is small enough, and shuffles both sides otherwise."""
+    return df.join(dim, on, how)
 
 
 def join_all(frames: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:

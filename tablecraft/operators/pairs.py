@@ -54,8 +54,7 @@ def check_references(df: DataFrame, checks: Sequence[tuple[str, DataFrame, Seque
         for n, k in enumerate(keys):
             c = out[k] == r[f"_k{i}_{n}"]
             cond = c if cond is None else cond & c
-        ref_side = joins.broadcast_if_small(r, size_of=ref)
-        out = out.join(ref_side, cond, "left").drop(*[f"_k{i}_{n}" for n in range(len(ref_keys))])
+        out = out.join(r, cond, "left").drop(*[f"_k{i}_{n}" for n in range(len(ref_keys))])
         flags.append((reason, F.col(found)))
     reasons = F.filter(F.array(*[F.when(f.isNull(), F.lit(r)) for r, f in flags]), lambda x: x.isNotNull())
     return (out.withColumn("reasons", reasons)

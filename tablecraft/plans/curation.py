@@ -20,7 +20,7 @@ LINE_COLUMNS = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_quant
 def curate_lines(lines: DataFrame, part: DataFrame, supplier: DataFrame, nation: DataFrame,
                  orders: DataFrame) -> DataFrame:
     """Every line with ``status``, ``reasons`` and the reference attributes (NULL where a reference is missing)."""
-    issuers = supplier.join(joins.broadcast_if_small(nation), supplier["s_nationkey"] == nation["n_nationkey"],
+    issuers = supplier.join(nation, supplier["s_nationkey"] == nation["n_nationkey"],
                             "left").select("s_suppkey", "s_name", "n_name")
     checks = [
         ("unknown_part", part, ["l_partkey"], ["p_partkey"], {"p_name": "part_name", "p_type": "part_type"}),

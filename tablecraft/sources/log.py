@@ -7,6 +7,8 @@ so they are broadcast: their size is bounded by the number of partitions, not by
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +31,13 @@ def parse_offsets(spec: str) -> list[tuple[str, int, int]]:
 
 
 def replay_from_offsets(spark: SparkSession, log: DataFrame, spec: str) -> DataFrame:
-    """Records of the listed partitions at or after each start offset, through the latest record."""
-    starts = spark.createDataFrame(parse_offsets(spec), "topic string, partition int, start_offset bigint")
-    return (log.join(F.broadcast(starts), ["topic", "partition"])
-            .filter(F.col("offset") >= F.col("start_offset")).select(*LOG_COLUMNS))
+    """Records of the listed partitions at or after each start offset, through the latest record.
+
+    The list becomes a filter on the scan, which skips files and row groups of other partitions and offsets.
+    """
+    wanted = [(F.col("topic") == topic) & (F.col("partition") == partition) & (F.col("offset") >= start)
+              for topic, partition, start in parse_offsets(spec)]
+    return log.filter(reduce(or_, wanted, F.lit(False))).select(*LOG_COLUMNS)
 
 
 def offsets_for_time(log: DataFrame, since: dt.datetime | str) -> DataFrame:
