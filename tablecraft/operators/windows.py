@@ -12,6 +12,8 @@ once. A lost cached partition is recomputed from its lineage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,13 @@ def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column, distinct: bool
     return b.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _join_per_bucket(rows: DataFrame, per_bucket: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of a table with one row per key and bucket; NULL keys match each other."""
+    renamed = per_bucket.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return rows.join(renamed, same, "left").drop(*[f"_of_{k}" for k in keys])
+
+
 def _bucket_edges(df: DataFrame, keys: Sequence[str], order: str, bucket: str) -> DataFrame:
     """Per key and bucket: the last order value of the bucket before and the first of the bucket after."""
     per_bucket = df.groupBy(*keys, bucket).agg(F.min(order).alias("_bmin"), F.max(order).alias("_bmax"))
@@ -49,7 +58,7 @@ def neighbour_values(df: DataFrame, keys: Sequence[str], order: str, bucket: Col
     with_inner = b.select("*", F.lag(order).over(inside).alias("_in_prev"),
                           F.lead(order).over(inside).alias("_in_next"))
     edges = _bucket_edges(b, keys, order, "_bucket")
-    return (with_inner.join(edges, [*keys, "_bucket"], "left")
+    return (_join_per_bucket(with_inner, edges, [*keys, "_bucket"])
             .withColumn(prev_name, F.coalesce("_in_prev", "_edge_prev"))
             .withColumn(next_name, F.coalesce("_in_next", "_edge_next"))
             .drop("_bucket", "_in_prev", "_in_next", "_edge_prev", "_edge_next"))
@@ -72,11 +81,11 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_second
     starts = (F.col("_prev").isNull()
               | (F.col(ts).cast("double") - F.col("_prev").cast("double") > gap_seconds)).cast("int")
     b = b.withColumn("_start", starts)
-    b = b.withColumn("_run", F.sum("_start").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    b = b.withColumn("_run", F.sum("_start").over(inside.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
     per_bucket = b.groupBy(key, "_bucket").agg(F.sum("_start").alias("_starts"))
     across = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(key, "_bucket", F.coalesce(F.sum("_starts").over(across), F.lit(0)).alias("_before"))
-    return (b.join(offsets, [key, "_bucket"], "left")
+    return (_join_per_bucket(b, offsets, [key, "_bucket"])
             .withColumn(name, (F.col("_before") + F.col("_run")).cast("int"))
             .drop("_bucket", "_in_prev", "_edge_prev", "_prev", "_start", "_run", "_before"))
 
@@ -97,7 +106,7 @@ def running_sum_by_peers(df: DataFrame, keys: Sequence[str], order: str, value:
     offsets = per_bucket.select(*keys, "_bucket", F.sum("_bsum").over(across).alias("_before"))
     total = F.when(F.col("_before").isNull() & F.col("_run").isNull(), F.lit(None)).otherwise(
         F.coalesce("_before", F.lit(0)) + F.coalesce("_run", F.lit(0)))
-    return (b.join(offsets, [*keys, "_bucket"], "left").withColumn(name, total)
+    return (_join_per_bucket(b, offsets, [*keys, "_bucket"]).withColumn(name, total)
             .drop("_bucket", "_run", "_before"))
 
 
@@ -127,35 +136,31 @@ def sticky_running(df: DataFrame, keys: Sequence[str], order: str, exprs: dict[s
 
 
 def bucketed_ranks(df: DataFrame, keys: Sequence[str], value: str, tie_breaker: Sequence[str],
-                   buckets: int = 64, descending: bool = True, split_above: int = 100_000) -> DataFrame:
+                   buckets: int = 64, descending: bool = True) -> DataFrame:
     """Gapped rank, dense rank and row number of ``value`` within each key, without one task per key.
 
-    Keys with more than ``split_above`` rows (found by a partial-aggregated count) have their values cut into up to
-    ``buckets`` ranges at approximate percentiles of that key; every other key is one range, so sketches are built
-    only for the few large keys. Equal values always share a range, so ranks inside (key, range) plus the row and
-    distinct-value counts of the ranges before it give the exact ranks; a key holding a third of the rows is spread
-    over its ranges. ``row_num`` breaks ties by ``tie_breaker``.
+    All values are cut into up to ``buckets`` ranges at approximate percentiles of the whole table. Equal values share
+    a range, so ranks inside (key, range) plus the row and distinct-value counts of the key's ranges before it give
+    the exact ranks, and a key holding a third of the rows is spread over its ranges. ``row_num`` breaks ties by
+    ``tie_breaker``. Rows with a NULL key form one group.
     """
-    base = df.persist(StorageLevel.MEMORY_AND_DISK)
-    fractions = [i / buckets for i in range(1, buckets)]
-    large = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > split_above)
-    bounds = (base.join(large.select(*keys), list(keys), "left_semi").groupBy(*keys)
-              .agg(F.percentile_approx(value, fractions, 10000).alias("_q")))
-    v = F.col(value)
-    idx = F.coalesce(F.size(F.filter("_q", lambda q: q <= v)), F.lit(0))
-    order_bucket = (-idx if descending else idx).alias("_b")
-    b = base.join(bounds, list(keys), "left").select(*base.columns, order_bucket)
+    cuts = df.agg(F.percentile_approx(value, [i / buckets for i in range(1, buckets)], 10000)).first()[0] or []
+    idx = F.lit(0)
+    for cut in sorted(set(cuts)):
+        idx = idx + F.coalesce((F.col(value) >= F.lit(cut)).cast("int"), F.lit(0))
+    b = df.withColumn("_b", -idx if descending else idx)
     ordered = F.col(value).desc() if descending else F.col(value).asc()
     inside = Window.partitionBy(*keys, "_b").orderBy(ordered)
     inside_unique = Window.partitionBy(*keys, "_b").orderBy(ordered, *[F.col(c).asc() for c in tie_breaker])
     local = b.select("*", F.rank().over(inside).alias("_r"), F.dense_rank().over(inside).alias("_d"),
                      F.row_number().over(inside_unique).alias("_n"))
-    per_bucket = b.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct(value).alias("_vals"))
+    # The last row of a range knows how many rows and values the range has; NULL is no value but ranks as one.
+    per_bucket = local.groupBy(*keys, "_b").agg(F.max("_n").alias("_rows"), F.max("_d").alias("_vals"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
                                 F.coalesce(F.sum("_vals").over(before), F.lit(0)).alias("_vals_before"))
-    return (local.join(offsets, [*keys, "_b"])
-            .select(*base.columns, (F.col("_rows_before") + F.col("_r")).cast("int").alias("rnk"),
+    return (_join_per_bucket(local, offsets, [*keys, "_b"])
+            .select(*df.columns, (F.col("_rows_before") + F.col("_r")).cast("int").alias("rnk"),
                     (F.col("_vals_before") + F.col("_d")).cast("int").alias("dense_rnk"),
                     (F.col("_rows_before") + F.col("_n")).cast("int").alias("row_num")))
 
