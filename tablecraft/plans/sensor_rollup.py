@@ -15,11 +15,13 @@ readings known at the run start. Because a partition holds every device of its d
 is recomputed whole for the touched partitions and written with dynamic partition overwrite: the daily level for the
 touched months from the stored hourly level, and the monthly level for the touched years from the stored daily level.
 Every write replaces what it writes, and the run is recorded only after all of them, so a run that stops part-way is
-simply run again.
+simply run again. A store whose levels were never written to the end (a new store, or one whose first run stopped) is
+filled from all readings known at the run start, so the stored levels always cover the whole history.
 """
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablecraft.plans import sensors
-from tablecraft.sources.mutations import merged, replace_table
+from tablecraft.sources.mutations import merged, recover, replace_table
 
 RUN_LOG_SCHEMA = StructType([StructField("run_id", LongType()), StructField("status", StringType()),
                              StructField("process_start_uts", LongType()), StructField("recorded_uts", LongType())])
+#: Written once all levels of a store are complete.
+FILLED = "filled"
 _MEANS = ", ".join(f"avg_{m} double" for m in sensors.MEASURES)
 LEVEL_SCHEMAS = {
     "hourly": f"device_id bigint, local_date string, local_hour string, {_MEANS}, record_count bigint",
@@ -44,7 +48,8 @@ def stored_level(spark: SparkSession, store: str, level: str) -> DataFrame:
     path = f"{store}/{level}"
     if not _exists(spark, path):
         return spark.createDataFrame([], LEVEL_SCHEMAS[level])
-    return spark.read.schema(LEVEL_SCHEMAS[level]).parquet(path)
+    columns = [field.split()[0] for field in LEVEL_SCHEMAS[level].split(", ")]
+    return spark.read.schema(LEVEL_SCHEMAS[level]).parquet(path).select(*columns)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -74,17 +79,20 @@ def bounds(spark: SparkSession, runs: DataFrame, store: str) -> tuple[int, int,
     return run_id, run_start, int(mark or 0)
 
 
-# Local time lies within this many seconds of UTC (offsets run from -12 to +14 hours), with a margin.
-OFFSET_MARGIN = 15 * 3600
+def largest_offset(devices: DataFrame) -> int:
+    """Seconds by which local time can differ from UTC at most, over all devices and in daylight-saving time too."""
+    hours = F.abs("gmt_offset") + F.abs(F.coalesce("dst_offset", F.lit(0.0)))
+    return math.ceil(3600 * (devices.agg(F.max(hours)).first()[0] or 0))
 
 
-def history_ranges(dates: list[str]) -> list[tuple[int, int]]:
-    """UTC epoch ranges that contain every reading whose local date is one of ``dates`` (yyyyMMdd), merged."""
+def history_ranges(dates: list[str], margin: int) -> list[tuple[int, int]]:
+    """UTC epoch ranges that contain every reading whose local date is one of ``dates`` (yyyyMMdd), merged, when local
+    time differs from UTC by at most ``margin`` seconds."""
     import datetime as dt
     spans = []
     for d in sorted(dates):
         start = int(dt.datetime.strptime(d, "%Y%m%d").replace(tzinfo=dt.timezone.utc).timestamp())
-        spans.append((start - OFFSET_MARGIN, start + 86400 + OFFSET_MARGIN))
+        spans.append((start - margin, start + 86400 + margin))
     merged: list[tuple[int, int]] = []
     for lo, hi in spans:
         if merged and lo <= merged[-1][1]:
@@ -99,7 +107,7 @@ def history(readings: DataFrame, devices: DataFrame, calendar: DataFrame, run_st
     """Localised readings known at ``run_start`` whose reading time can fall on one of the local ``dates``; the
     reading-time ranges are a plain filter on the scan, so Parquet statistics skip the rest."""
     in_ranges = None
-    for lo, hi in history_ranges(dates):
+    for lo, hi in history_ranges(dates, largest_offset(devices)):
         c = F.col("reading_uts").between(lo, hi)
         in_ranges = c if in_ranges is None else in_ranges | c
     return sensors.localize(readings.filter((F.col("created_uts") <= run_start) & in_ranges), devices, calendar)
@@ -119,33 +127,35 @@ def run_once(spark: SparkSession, readings: DataFrame, devices: DataFrame, calen
     touched_hours = new.select("device_id", "local_hour").distinct()
     dates = [r.local_date for r in new.select("local_date").distinct().collect()]
     hourly_cols = sensors.HOURLY_COLUMNS
+    filled = _exists(spark, f"{store}/{FILLED}")
+    if not filled:
+        known = sensors.localize(readings.filter(arrived), devices, calendar)
+        write_levels(spark, known, store)
+        _publish(spark, store, run_start)
+        spark.range(1).write.mode("overwrite").parquet(f"{store}/{FILLED}")
     if not dates:
         _record(spark, store, run_id, run_start)
         return spark.createDataFrame([], sensors.LEVEL_SCHEMA_HOURLY)
-    touched_dates = spark.createDataFrame([(d,) for d in dates], "local_date string")
-    known = history(readings, devices, calendar, run_start, dates)
-
-    # Hourly: every device of every touched local date, from all readings known at the run start.
-    hourly = sensors.hourly_means(known.join(F.broadcast(touched_dates), "local_date", "left_semi"))
-    hourly.select(*hourly_cols).write.mode("overwrite").partitionBy("local_date").parquet(f"{store}/hourly")
-
-    # Daily: whole touched months, from the stored hourly level (partition filters on the date folders).
-    months = sorted({d[:6] for d in dates})
-    stored_hourly = stored_level(spark, store, "hourly")
-    daily = sensors.daily_means(stored_hourly.filter(F.substring("local_date", 1, 6).isin(*months)))
-    daily.write.mode("overwrite").partitionBy("month").parquet(f"{store}/daily")
-
-    # Monthly: whole touched years, from the stored daily level (partition filters on the month folders).
-    years = sorted({m[:4] for m in months})
-    stored_daily = stored_level(spark, store, "daily")
-    monthly = sensors.monthly_means(stored_daily.filter(F.substring("month", 1, 4).isin(*years)))
-    monthly.write.mode("overwrite").partitionBy("year").parquet(f"{store}/monthly")
-
-    # Serving store: upsert the recent windows by grain, device and period.
-    serving = sensors.serving_rows(stored_level(spark, store, "hourly"),
-                                   stored_level(spark, store, "daily"),
-                                   stored_level(spark, store, "monthly"), run_start)
-    upsert_serving(spark, f"{store}/serving", serving)
+    if filled:
+        touched_dates = spark.createDataFrame([(d,) for d in dates], "local_date string")
+        known = history(readings, devices, calendar, run_start, dates)
+
+        # Hourly: every device of every touched local date, from all readings known at the run start.
+        hourly = sensors.hourly_means(known.join(F.broadcast(touched_dates), "local_date", "left_semi"))
+        hourly.select(*hourly_cols).write.mode("overwrite").partitionBy("local_date").parquet(f"{store}/hourly")
+
+        # Daily: whole touched months, from the stored hourly level (partition filters on the date folders).
+        months = sorted({d[:6] for d in dates})
+        stored_hourly = stored_level(spark, store, "hourly")
+        daily = sensors.daily_means(stored_hourly.filter(F.substring("local_date", 1, 6).isin(*months)))
+        daily.write.mode("overwrite").partitionBy("month").parquet(f"{store}/daily")
+
+        # Monthly: whole touched years, from the stored daily level (partition filters on the month folders).
+        years = sorted({m[:4] for m in months})
+        stored_daily = stored_level(spark, store, "daily")
+        monthly = sensors.monthly_means(stored_daily.filter(F.substring("month", 1, 4).isin(*years)))
+        monthly.write.mode("overwrite").partitionBy("year").parquet(f"{store}/monthly")
+        _publish(spark, store, run_start)
 
     # Archive what this run picked up (replaces this run's folder on a rerun), then record the run.
     (readings.filter((F.col("created_uts") > mark) & (F.col("created_uts") <= run_start))
@@ -155,9 +165,29 @@ def run_once(spark: SparkSession, readings: DataFrame, devices: DataFrame, calen
     return restated.join(touched_hours, ["device_id", "local_hour"], "left_semi").select(*hourly_cols)
 
 
+def write_levels(spark: SparkSession, localised: DataFrame, store: str, up_to: str = "monthly") -> None:
+    """Write the levels whole from localised readings, each from the stored level below, as far as ``up_to``."""
+    hourly = sensors.hourly_means(localised).select(*sensors.HOURLY_COLUMNS)
+    hourly.write.mode("overwrite").partitionBy("local_date").parquet(f"{store}/hourly")
+    if up_to == "hourly":
+        return
+    daily = sensors.daily_means(stored_level(spark, store, "hourly"))
+    daily.write.mode("overwrite").partitionBy("month").parquet(f"{store}/daily")
+    if up_to == "daily":
+        return
+    monthly = sensors.monthly_means(stored_level(spark, store, "daily"))
+    monthly.write.mode("overwrite").partitionBy("year").parquet(f"{store}/monthly")
+
+
+def _publish(spark: SparkSession, store: str, run_start: int) -> None:
+    """Upsert the recent windows into the serving store by grain, device and period."""
+    levels = [stored_level(spark, store, level) for level in ("hourly", "daily", "monthly")]
+    upsert_serving(spark, f"{store}/serving", sensors.serving_rows(*levels, run_start))
+
+
 def upsert_serving(spark: SparkSession, path: str, rows: DataFrame) -> None:
     keys = ["grain", "device_id", "period"]
-    if not _exists(spark, path):
+    if not recover(spark, path):
         rows.write.mode("errorifexists").parquet(path)
         return
     current = spark.read.parquet(path)

@@ -175,16 +175,25 @@ def _inputs(spark: SparkSession, data_dir: str):
     return load(spark, data_dir, "readings"), load(spark, data_dir, "devices"), load(spark, data_dir, "dst_calendar")
 
 
-def run_sensor_hourly_local_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_means(localize(*_inputs(spark, data_dir))).select(*HOURLY_COLUMNS)
+def _written_level(spark: SparkSession, data_dir: str, level: str, store: str | None) -> DataFrame:
+    """Overwrite the levels of a store folder (a new one unless given) from all readings; returns the stored level."""
+    from tablecraft.plans.sensor_rollup import stored_level, write_levels
+    from tablecraft.session import work_path
+    store = store or work_path(spark, "sensor-levels")
+    write_levels(spark, localize(*_inputs(spark, data_dir)), store, up_to=level)
+    return stored_level(spark, store, level)
+
 
+def run_sensor_hourly_local_means(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return _written_level(spark, data_dir, "hourly", store).select(*HOURLY_COLUMNS)
 
-def run_sensor_daily_local_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_means(hourly_means(localize(*_inputs(spark, data_dir))))
 
+def run_sensor_daily_local_means(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return _written_level(spark, data_dir, "daily", store)
 
-def run_sensor_monthly_local_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_means(daily_means(hourly_means(localize(*_inputs(spark, data_dir)))))
+
+def run_sensor_monthly_local_means(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    return _written_level(spark, data_dir, "monthly", store)
 
 
 def current_run(spark: SparkSession, data_dir: str) -> tuple[int, int]:
@@ -204,11 +213,16 @@ def run_sensor_incremental_rollup(spark: SparkSession, data_dir: str, store: str
                     store or work_path(spark, "sensor-store"))
 
 
-def run_sensor_serving_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_sensor_serving_windows(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Upsert the recent windows of all three levels into a store's serving table; returns the rows published."""
+    from tablecraft.plans.sensor_rollup import stored_level, upsert_serving
+    from tablecraft.session import work_path
     run_start, _ = current_run(spark, data_dir)
-    hourly = hourly_means(localize(*_inputs(spark, data_dir))).select(*HOURLY_COLUMNS)
-    daily = daily_means(hourly)
-    return serving_rows(hourly, daily, monthly_means(daily), run_start)
+    store = store or work_path(spark, "sensor-levels")
+    monthly = _written_level(spark, data_dir, "monthly", store)
+    rows = serving_rows(*[stored_level(spark, store, level) for level in ("hourly", "daily")], monthly, run_start)
+    upsert_serving(spark, f"{store}/serving", rows)
+    return rows
 
 
 def run_reading_reference_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
