@@ -79,8 +79,12 @@ def param_bodies(conditions: DataFrame, params: DataFrame, values: DataFrame) ->
 
 
 def render_rules(rules: DataFrame, clauses: DataFrame, conditions: DataFrame, tokens: DataFrame, params: DataFrame,
-                 values: DataFrame, rev_level: int, start: int, end: int) -> DataFrame:
-    """One row per rule: ``rule_id`` and ``rule_text`` (NULL for an unknown revision level)."""
+                 values: DataFrame, rev_level: int, start: int = 1, end: int | None = None) -> DataFrame:
+    """One row per rule: ``rule_id`` and ``rule_text`` (NULL for an unknown revision level).
+
+    ``start`` and ``end`` ask for a slice of the text, both counted from 1; without ``end`` it goes to the last
+    character.
+    """
     c = (conditions.join(token_bodies(conditions, tokens), "cond_id", "left")
          .join(param_bodies(conditions, params, values), "cond_id", "left"))
     owning = F.coalesce("owning", F.lit(False))
@@ -101,7 +105,7 @@ def render_rules(rules: DataFrame, clauses: DataFrame, conditions: DataFrame, to
                 .groupBy("rule_id").agg(F.array_sort(F.collect_list(
                     F.struct("clause_no", F.coalesce("clause_text", F.lit("")).alias("t")))).alias("cl")))
     text = F.array_join(F.transform("cl", lambda x: x["t"]), " OR \n")
-    sliced = F.substring(text, start, max(end - start + 1, 0))
+    sliced = F.substring(text, start, 2 ** 31 - 1 if end is None else max(end - start + 1, 0))
     valid = F.lit(rev_level in VALID_REVISIONS)
     return rules.select("rule_id").distinct().join(per_rule, "rule_id", "left").select(
         "rule_id", F.when(valid, F.coalesce(sliced, F.lit(""))).alias("rule_text"))
