@@ -6,7 +6,7 @@ the greatest ``updated_at`` of its (claim_id, line_seq).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.operators import windows
@@ -19,6 +19,7 @@ LATEST_COLUMNS = ["claim_id", "line_seq", "updated_at", "service_date", "place_o
 # Procedure codes counted "in range" are five digits between these bounds.
 PROC_RANGE = (10001, 69990)
 OFFICE_PLACE = "11"
+HOSPITAL_PLACE = "21"
 
 
 def latest_lines(lines: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -71,6 +72,26 @@ def line_history(lines: DataFrame) -> DataFrame:
                                         F.array_sort(F.collect_list(version)).alias("versions"))
 
 
+def hospital_readmissions(lines: DataFrame, within_days: int = 30) -> DataFrame:
+    """Hospital stays of each member, and whether the next stay followed within ``within_days`` days.
+
+    A stay is a claim whose latest line versions include hospital lines; it lasts from their first to their last
+    service date. Stays follow each other in order of admission; ``days_to_next`` is negative when they overlap.
+    """
+    hospital = latest_lines(lines, ["member_id", "service_date", "place_of_service"]).where(
+        F.col("place_of_service") == HOSPITAL_PLACE)
+    stays = hospital.groupBy("member_id", "claim_id").agg(F.min("service_date").alias("admitted"),
+                                                          F.max("service_date").alias("discharged"))
+    # A member's stays, not their lines: few rows for any one person.
+    order = Window.partitionBy("member_id").orderBy("admitted", "claim_id")
+    to_next = F.datediff(F.lead("admitted").over(order), F.col("discharged"))
+    return stays.select(
+        "member_id", "claim_id", "admitted", "discharged",
+        (F.datediff("discharged", "admitted") + 1).alias("stay_days"), F.lead("claim_id").over(order).alias("next_claim_id"),
+        to_next.alias("days_to_next")).withColumn(
+        "readmitted", F.coalesce(F.col("days_to_next").between(0, within_days), F.lit(False)))
+
+
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Write the table (replacing earlier output) and return it read back from storage."""
     df.write.mode("overwrite").parquet(path)
@@ -90,6 +111,10 @@ def run_claim_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_history(load(spark, data_dir, "claim_lines"))
 
 
+def run_hospital_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hospital_readmissions(load(spark, data_dir, "claim_lines"))
+
+
 LATEST_SQL = """
 SELECT claim_id, line_seq, updated_at, service_date, place_of_service, code_version, proc_code1, proc_code2
 FROM claim_lines QUALIFY row_number() OVER (PARTITION BY claim_id, line_seq ORDER BY updated_at DESC) = 1
@@ -122,3 +147,15 @@ SELECT claim_id, count(*) AS lines,
        THEN count(DISTINCT CASE WHEN place_of_service = '11' THEN service_date END) END AS office_days
 FROM s GROUP BY claim_id
 """
+
+READMISSIONS_SQL = """
+WITH latest AS (SELECT * FROM claim_lines
+                QUALIFY row_number() OVER (PARTITION BY claim_id, line_seq ORDER BY updated_at DESC) = 1),
+stays AS (SELECT member_id, claim_id, min(service_date) AS admitted, max(service_date) AS discharged
+          FROM latest WHERE place_of_service = '21' GROUP BY ALL),
+ordered AS (SELECT *, lead(claim_id) OVER w AS next_claim_id, date_diff('day', discharged, lead(admitted) OVER w) AS gap
+            FROM stays WINDOW w AS (PARTITION BY member_id ORDER BY admitted, claim_id))
+SELECT member_id, claim_id, admitted, discharged, date_diff('day', admitted, discharged) + 1, next_claim_id, gap,
+       coalesce(gap BETWEEN 0 AND 30, false)
+FROM ordered
+"""

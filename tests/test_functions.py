@@ -83,6 +83,10 @@ def test_parse_object_and_render(spark):
     df = spark.createDataFrame([('{"a":1,"b":null}',), ('{"a":',), ("[1]",), (None,)], "v string")
     parsed = df.select(tjson.parse_object("v", schema).alias("p")).collect()
     assert parsed[0].p.a == "1" and parsed[0].p.b is None and [r.p for r in parsed[1:]] == [None, None, None]
+    # Made-up texts: white space around an object is allowed, anything else beside it is not.
+    odd = ['\n\t {"a":"x"} \r\n', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', "{'a':'x'}", "5", ""]
+    df = spark.createDataFrame(list(enumerate(odd)), "i int, v string").select("i", tjson.parse_object("v", schema).alias("p"))
+    assert {r.i: r.p and r.p.a for r in df.collect()} == {0: "x"} | dict.fromkeys(range(1, 7))
     r = spark.createDataFrame([(1, None, 'q"x')], "i long, n string, s string").select(
         tjson.to_json_object(["i", "n", "s"]).alias("j")).first()
     assert r.j == '{"i":1,"s":"q\\"x"}'

@@ -165,3 +165,26 @@ def test_cross_join_checks_its_bound(spark):
     assert joins.cross(spark.range(2), small, right_rows_bound=3).count() == 6
     with pytest.raises(ValueError):
         joins.cross(spark.range(2), small, right_rows_bound=2)
+
+
+def test_weighted_mean_rounds_once(spark):
+    """0.01 once among n zeros: the mean 0.01 x 10000 / 20001 lies just under half a cent, 0.01 / 2 right on it."""
+    df = spark.createDataFrame([("under", 0.01, 10000), ("under", 0.0, 10001), ("half", 0.01, 10001), ("half", 0.0, 10001),
+                                ("minus", -0.01, 10001), ("minus", 0.0, 10001), ("none", None, 3)], "k string, m double, n long")
+    found = dict(df.groupBy("k").agg(aggregates.weighted_mean("m", "n").alias("x")).collect())
+    assert found == {"under": 0.0, "half": 0.01, "minus": -0.01, "none": None}
+
+
+def test_bucketed_windows_keep_null_keys(spark):
+    rows = [(k, v, i) for i, (k, v) in enumerate([(None, 5), (None, 5), (None, 7), ("a", 1), ("a", None), ("b", 2)])]
+    df = spark.createDataFrame(rows, "k string, v int, i int")
+    ranked = windows.bucketed_ranks(df, ["k"], "v", ["i"], buckets=4)
+    plain = windows.ranks(df, ["k"], [F.col("v").desc()], [F.col("i").asc()])
+    assert sorted(map(tuple, ranked.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    total = windows.running_sum_by_peers(df, ["k"], "i", "v", F.floor(F.col("i") / 2))
+    assert {r.i: r.running_total for r in total.collect()} == {0: 5, 1: 10, 2: 17, 3: 1, 4: 1, 5: 2}
+
+
+def test_words_come_most_frequent_first(spark):
+    df = spark.createDataFrame([("b a  B c",), ("a b",), (None,)], "t string")
+    assert [tuple(r) for r in aggregates.word_counts(df, "t").collect()] == [("b", 3), ("a", 2), ("c", 1)]

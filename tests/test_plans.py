@@ -39,13 +39,19 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(created_uts,1700000000\)", plan)
 
 
+def test_offsets_filter_the_log_scan(spark, small_dir):
+    plan = plan_of(clicks.run_replay_from_offsets(spark, small_dir))
+    assert re.search(r"PushedFilters: \[[^\]]*partition", plan) and "Join" not in plan
+
+
 def test_top_k_is_a_bounded_sort(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_of(shop.run_top_products_by_lines(spark, small_dir))
     assert "TakeOrderedAndProject" in plan_of(clicks.run_top_products(spark, small_dir))
 
 
 def test_hourly_rollup_shuffles_readings_once(spark, small_dir):
-    plan = plan_of(sensors.run_sensor_hourly_local_means(spark, small_dir))
+    tables = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("readings", "devices", "dst_calendar")]
+    plan = plan_of(sensors.hourly_means(sensors.localize(*tables)))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
 
 

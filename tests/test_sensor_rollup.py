@@ -52,8 +52,26 @@ def test_run_with_no_new_readings_only_records_the_run(spark, mid_dir, tmp_path)
 
 
 def test_history_ranges_cover_local_dates_and_merge():
-    ranges = sensor_rollup.history_ranges(["20240102", "20240101", "20240301"])
+    margin = 20 * 3600
+    ranges = sensor_rollup.history_ranges(["20240102", "20240101", "20240301"], margin)
     day = 86400
     jan1 = 1704067200
-    margin = sensor_rollup.OFFSET_MARGIN
     assert ranges == [(jan1 - margin, jan1 + 2 * day + margin), (1709251200 - margin, 1709251200 + day + margin)]
+
+
+def test_first_run_fills_the_levels_even_after_earlier_runs_elsewhere(spark, small_dir, tmp_path):
+    tables = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("readings", "devices", "dst_calendar")]
+    lo, hi = tables[0].agg(F.min("created_uts"), F.max("created_uts")).first()
+    runs, store = _runs(spark, [hi - 86400 * 9, hi], 1), str(tmp_path / "store")
+    # A first run that stopped after its first write left only part of a level.
+    hourly = sensors.hourly_means(sensors.localize(*tables)).select(*sensors.HOURLY_COLUMNS)
+    hourly.limit(20).write.partitionBy("local_date").parquet(f"{store}/hourly")
+    sensor_rollup.run_once(spark, *tables, runs, store)
+    assert_same_rows(spark_rows(sensor_rollup.stored_level(spark, store, "hourly").select(*hourly.columns)),
+                     spark_rows(hourly))
+    serving = spark.read.parquet(f"{store}/serving")
+    published = serving.count()
+    # A swap that stopped between its renames left no serving table.
+    (tmp_path / "store" / "serving").rename(tmp_path / "store" / "serving.replaced-1")
+    sensor_rollup.upsert_serving(spark, f"{store}/serving", spark.createDataFrame([], serving.schema))
+    assert spark.read.parquet(f"{store}/serving").count() == published > 0

@@ -105,7 +105,7 @@ def test_bucketed_ranks_match_plain_windows_on_a_hot_key(spark):
     rows = [(1, i, (i * 7919) % 50) for i in range(3000)] + [(k, 10000 + k * 10 + j, j % 3) for k in range(2, 40)
                                                              for j in range(5)]
     df = spark.createDataFrame(rows, "cust long, oid long, v long")
-    ranked = bucketed_ranks(df, ["cust"], "v", ["oid"], 16, split_above=100)
+    ranked = bucketed_ranks(df, ["cust"], "v", ["oid"], 16)
     got = {r.oid: (r.rnk, r.dense_rnk, r.row_num) for r in ranked.collect()}
     w = Window.partitionBy("cust").orderBy(F.col("v").desc())
     wu = Window.partitionBy("cust").orderBy(F.col("v").desc(), "oid")

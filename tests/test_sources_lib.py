@@ -204,7 +204,7 @@ def test_partition_appends_text_lines_and_query_reads(spark, tmp_path):
     assert got == [(1, "20240101"), (1, "20240101"), (2, "20240102")]
     out = str(tmp_path / "lines")
     files.write_text_lines(spark.createDataFrame([(1, "a", None)], "i int, s string, n string"), out, "|")
-    assert [r.value for r in spark.read.text(out).collect()] == ["1|a"]
+    assert [r.value for r in spark.read.text(out).collect()] == ["1|a|"]
     url = "jdbc:derby:memory:querytest;create=true"
     jdbc.write_table(spark.createDataFrame([(i, i % 2) for i in range(10)], "k long, odd long"), url, "Q")
     assert jdbc.read_table(spark, url, 'SELECT "k" FROM Q WHERE "odd" = 1').count() == 5
