@@ -30,7 +30,7 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 #: Items, and bytes of them, that one task packs at a time.
 TASK_ITEMS = 50_000
-TASK_BYTES = 1 << 26
+TASK_BYTES = 1 << 24
 #: The filled share at which a sequence is done.
 NEARLY_FULL = 0.995
 

@@ -36,7 +36,7 @@ _WORD = re.compile(r"\w+")
 #: Beginnings of words that count as features of their own, so that a stem is known in all its forms.
 _STEMS = (4, 5)
 #: Words whose features a worker remembers.
-_REMEMBERED = 1 << 20
+_REMEMBERED = 1 << 17
 
 
 def word_features(word: str) -> tuple[int, ...]:
