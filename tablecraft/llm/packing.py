@@ -3,9 +3,9 @@
 Documents are tokenised, ended with an end-of-text id, and cut only where they exceed a sequence. The pieces are then
 packed by hierarchical best fit: every task packs its share of the pieces, largest first, each into the fullest
 sequence that still has room. Nearly full sequences are done. The others become items of the next round, in which
-fewer tasks pack them again, until one task holds all that is left or packing gains nothing more. The first round runs
-where the documents are tokenised, so only what is left of it is ever shuffled, and a task packs a bounded number of
-items at a time.
+fewer tasks pack them again, until one task holds all that is left or packing gains nothing more. The first round packs
+the pieces as they lie in their files, so only what is left of it is ever shuffled, and a task packs a bounded number
+of items at a time.
 """
 
 from __future__ import annotations
@@ -171,8 +171,8 @@ def pack(pieces: DataFrame, tokens: int = SEQUENCE_TOKENS, task_items: int = TAS
 def _sequences(docs: DataFrame, vocabulary: str | None, tokens: int, end_id: int, with_ids: bool) -> DataFrame:
     """Packed documents, each sequence with the number of its first piece."""
     pieces = cut_pieces(docs, vocabulary or default_vocabulary(), tokens, end_id, with_ids)
-    # Numbered in the job that writes the first round; later jobs read the numbers.
-    packed = pack(pieces.withColumn("piece_id", F.monotonically_increasing_id()), tokens)
+    # Numbered as they are written, and packed in a job of its own: a task then runs one Python worker, not two.
+    packed = pack(staged(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces"), tokens)
     return packed.select(F.col("members")[0]["piece_id"].alias("sequence_id"), "members")
 
 
