@@ -172,8 +172,12 @@ def _sequences(docs: DataFrame, vocabulary: str | None, tokens: int, end_id: int
     """Packed documents, each sequence with the number of its first piece."""
     pieces = cut_pieces(docs, vocabulary or default_vocabulary(), tokens, end_id, with_ids)
     # Numbered as they are written, and packed in a job of its own: a task then runs one Python worker, not two.
-    packed = pack(staged(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces"), tokens)
-    return packed.select(F.col("members")[0]["piece_id"].alias("sequence_id"), "members")
+    pieces = staged(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
+    packed = pack(pieces.where(F.col("length") < tokens), tokens).select("members")
+    # A piece as long as a sequence is one already.
+    alone = F.array(F.struct(*pieces.columns, F.lit(0).cast("long").alias("offset"))).alias("members")
+    members = packed.union(pieces.where(F.col("length") == tokens).select(alone))
+    return members.select(F.col("members")[0]["piece_id"].alias("sequence_id"), "members")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, tokens: int = SEQUENCE_TOKENS,
