@@ -1,7 +1,8 @@
 """Session settings and the shared working folder.
 
-Every job calls :func:`configure` on the session it is given, which sets only what results depend on: times are
-read and written in UTC, and partitioned overwrites replace just the partitions they write. Adaptive execution
+Every job calls :func:`configure` on the session it is given, which sets only what results and memory depend on:
+times are read and written in UTC, partitioned overwrites replace just the partitions they write, and Python workers
+get rows in small batches. Adaptive execution
 (on by default in Spark) coalesces small shuffle partitions, splits skewed ones and turns a join into a broadcast
 join once the runtime size of one side is known; sessions made here turn it on explicitly, and a caller's own
 choice is left alone.
@@ -19,6 +20,8 @@ _RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Dynamic overwrite replaces only the partitions a write touches.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A row can hold a whole web page or document, and a batch is held several times over on its way to a worker.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
