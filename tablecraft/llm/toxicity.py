@@ -92,11 +92,18 @@ class Presence:
     @classmethod
     def of(cls, documents: list[np.ndarray], least: int = 3) -> Presence:
         """Features that fewer than ``least`` documents have are left out."""
-        names, feature, seen = np.unique(np.concatenate([*documents, np.empty(0, "<u4")]), return_inverse=True,
-                                         return_counts=True)
-        row = np.repeat(np.arange(len(documents), dtype=np.int32), [len(d) for d in documents])
-        kept = seen[feature] >= least
-        return cls(row[kept], feature[kept].astype(np.int32), names, len(documents))
+        names, seen = np.unique(np.concatenate([*documents, np.empty(0, "<u4")]), return_counts=True)
+        names = names[seen >= least]
+        # One document at a time, as positions of all features at once take several times the memory of the sample.
+        found = [cls._positions(names, d) for d in documents]
+        row = np.repeat(np.arange(len(documents), dtype=np.int32), [len(f) for f in found])
+        return cls(row, np.concatenate([*found, np.empty(0, np.int32)]), names, len(documents))
+
+    @staticmethod
+    def _positions(names: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Where those of ``features`` that are in the sorted ``names`` stand there."""
+        first = np.searchsorted(names, features)
+        return first[np.searchsorted(names, features, "right") > first].astype(np.int32)
 
     def of_rows(self, chosen: np.ndarray) -> Presence:
         """The documents for which ``chosen`` is true, numbered anew."""
@@ -121,7 +128,7 @@ def fit_linear(present: Presence, earlier: np.ndarray, y: np.ndarray, penalty: f
         return np.zeros(size), np.append(np.zeros(earlier.shape[1]), 30.0 if positives else -30.0)
     base = positives / n
     seen = np.bincount(present.feature, minlength=size)
-    hits = np.bincount(present.feature, weights=y[present.row], minlength=size)
+    hits = np.bincount(present.feature[(y > 0)[present.row]], minlength=size)
     surprise = np.abs(hits - seen * base) / np.sqrt(np.maximum(seen, 1) * base * (1 - base))
     chosen = np.zeros(size, dtype=bool)
     chosen[np.argsort(-surprise, kind="stable")[:MODEL_FEATURES]] = True
