@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tablecraft.plans import sensors
+from tablecraft.session import work_path
 from tablecraft.sources.mutations import merged, recover, replace_table
+from tablecraft.sources.tables import load
 
 RUN_LOG_SCHEMA = StructType([StructField("run_id", LongType()), StructField("status", StringType()),
                              StructField("process_start_uts", LongType()), StructField("recorded_uts", LongType())])
@@ -134,37 +136,94 @@ def run_once(spark: SparkSession, readings: DataFrame, devices: DataFrame, calen
         _publish(spark, store, run_start)
         spark.range(1).write.mode("overwrite").parquet(f"{store}/{FILLED}")
     if not dates:
-        _record(spark, store, run_id, run_start)
+        _record(spark, store, [(run_id, run_start)])
         return spark.createDataFrame([], sensors.LEVEL_SCHEMA_HOURLY)
     if filled:
-        touched_dates = spark.createDataFrame([(d,) for d in dates], "local_date string")
-        known = history(readings, devices, calendar, run_start, dates)
-
-        # Hourly: every device of every touched local date, from all readings known at the run start.
-        hourly = sensors.hourly_means(known.join(F.broadcast(touched_dates), "local_date", "left_semi"))
-        hourly.select(*hourly_cols).write.mode("overwrite").partitionBy("local_date").parquet(f"{store}/hourly")
-
-        # Daily: whole touched months, from the stored hourly level (partition filters on the date folders).
-        months = sorted({d[:6] for d in dates})
-        stored_hourly = stored_level(spark, store, "hourly")
-        daily = sensors.daily_means(stored_hourly.filter(F.substring("local_date", 1, 6).isin(*months)))
-        daily.write.mode("overwrite").partitionBy("month").parquet(f"{store}/daily")
-
-        # Monthly: whole touched years, from the stored daily level (partition filters on the month folders).
-        years = sorted({m[:4] for m in months})
-        stored_daily = stored_level(spark, store, "daily")
-        monthly = sensors.monthly_means(stored_daily.filter(F.substring("month", 1, 4).isin(*years)))
-        monthly.write.mode("overwrite").partitionBy("year").parquet(f"{store}/monthly")
+        restate_dates(spark, readings, devices, calendar, store, run_start, dates)
         _publish(spark, store, run_start)
 
     # Archive what this run picked up (replaces this run's folder on a rerun), then record the run.
     (readings.filter((F.col("created_uts") > mark) & (F.col("created_uts") <= run_start))
      .write.mode("overwrite").parquet(f"{store}/archive/run_id={run_id}"))
-    _record(spark, store, run_id, run_start)
+    _record(spark, store, [(run_id, run_start)])
     restated = stored_level(spark, store, "hourly")
     return restated.join(touched_hours, ["device_id", "local_hour"], "left_semi").select(*hourly_cols)
 
 
+def restate_dates(spark: SparkSession, readings: DataFrame, devices: DataFrame, calendar: DataFrame, store: str,
+                  run_start: int, dates: list[str]) -> None:
+    """Overwrite the stored partitions of all levels that the local ``dates`` fall in, from what is known at
+    ``run_start``. The rest of the store must be complete."""
+    touched_dates = spark.createDataFrame([(d,) for d in dates], "local_date string")
+    known = history(readings, devices, calendar, run_start, dates)
+
+    # Hourly: every device of every touched local date, from all readings known at the run start.
+    hourly = sensors.hourly_means(known.join(F.broadcast(touched_dates), "local_date", "left_semi"))
+    (hourly.select(*sensors.HOURLY_COLUMNS).write.mode("overwrite").partitionBy("local_date")
+     .parquet(f"{store}/hourly"))
+
+    # Daily: whole touched months, from the stored hourly level (partition filters on the date folders).
+    months = sorted({d[:6] for d in dates})
+    stored_hourly = stored_level(spark, store, "hourly")
+    daily = sensors.daily_means(stored_hourly.filter(F.substring("local_date", 1, 6).isin(*months)))
+    daily.write.mode("overwrite").partitionBy("month").parquet(f"{store}/daily")
+
+    # Monthly: whole touched years, from the stored daily level (partition filters on the month folders).
+    years = sorted({m[:4] for m in months})
+    stored_daily = stored_level(spark, store, "daily")
+    monthly = sensors.monthly_means(stored_daily.filter(F.substring("month", 1, 4).isin(*years)))
+    monthly.write.mode("overwrite").partitionBy("year").parquet(f"{store}/monthly")
+
+
+def replay_runs(spark: SparkSession, readings: DataFrame, devices: DataFrame, calendar: DataFrame, runs: DataFrame,
+                store: str, runs_at_once: int = 120) -> DataFrame:
+    """Bring the levels of ``store`` up to the last processed run by replaying the processed runs of ``runs`` in order.
+
+    Runs that the store has recorded are skipped, so a replay that stopped goes on where it was. ``runs_at_once``
+    consecutive runs are caught up in one step, which takes the readings of all of them and restates every date that
+    these touch; with 1, each run is a step of its own. The stored levels are the same with any number. Nothing is
+    published or archived for past runs. Returns the stored levels, see :func:`all_levels`.
+    """
+    # The run table and the store's log are control tables with one short row per run.
+    recorded = run_log(spark, store).agg(F.max("process_start_uts")).first()[0]
+    due = runs.filter((F.col("status") == "Processed") & F.col("process_start_uts").isNotNull())
+    if recorded is not None:
+        due = due.filter(F.col("process_start_uts") > recorded)
+    due = sorted((r.process_start_uts, r.run_id) for r in due.select("process_start_uts", "run_id").distinct().collect())
+    mark = recorded
+    for at in range(0, len(due), runs_at_once):
+        step = due[at:at + runs_at_once]
+        run_start = step[-1][0]
+        arrived = readings.filter(F.col("created_uts") <= run_start)
+        new = arrived if mark is None else arrived.filter(F.col("created_uts") > mark)
+        dates = [r.local_date for r in
+                 sensors.localize(new, devices, calendar).select("local_date").distinct().collect()]
+        if dates:
+            restate_dates(spark, readings, devices, calendar, store, run_start, dates)
+        _record(spark, store, [(run_id, start) for start, run_id in step])
+        mark = run_start
+    if due:
+        spark.range(1).write.mode("overwrite").parquet(f"{store}/{FILLED}")
+    return all_levels(spark, store)
+
+
+def all_levels(spark: SparkSession, store: str) -> DataFrame:
+    """The stored levels in one table: ``grain`` (hour, day or month), ``device_id``, ``period``, means and count."""
+    parts = [stored_level(spark, store, level).select(
+        F.lit(grain).alias("grain"), "device_id", F.col(period).alias("period"),
+        *[f"avg_{m}" for m in sensors.MEASURES], "record_count")
+        for level, grain, period in (("hourly", "hour", "local_hour"), ("daily", "day", "local_date"),
+                                     ("monthly", "month", "month"))]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
+def run_replayed_levels(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Replay all processed runs into a store folder (a new one unless given) and return its levels."""
+    readings, devices, calendar, runs = (load(spark, data_dir, t)
+                                         for t in ("readings", "devices", "dst_calendar", "job_runs"))
+    return replay_runs(spark, readings, devices, calendar, runs, store or work_path(spark, "sensor-store"))
+
+
 def write_levels(spark: SparkSession, localised: DataFrame, store: str, up_to: str = "monthly") -> None:
     """Write the levels whole from localised readings, each from the stored level below, as far as ``up_to``."""
     hourly = sensors.hourly_means(localised).select(*sensors.HOURLY_COLUMNS)
@@ -195,6 +254,21 @@ def upsert_serving(spark: SparkSession, path: str, rows: DataFrame) -> None:
     replace_table(spark, path, merged(current, rows, keys))
 
 
-def _record(spark: SparkSession, store: str, run_id: int, run_start: int) -> None:
-    row = [(run_id, "Processed", run_start, int(time.time()))]
-    spark.createDataFrame(row, RUN_LOG_SCHEMA).write.mode("append").parquet(f"{store}/runs")
+def _record(spark: SparkSession, store: str, runs: list[tuple[int, int]]) -> None:
+    """Log runs, given as (run_id, run_start), as processed."""
+    rows = [(run_id, "Processed", run_start, int(time.time())) for run_id, run_start in runs]
+    spark.createDataFrame(rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/runs")
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB): one full computation over what had arrived by the last processed run.
+
+REPLAYED_LEVELS_SQL = f"""
+SELECT 'hour' AS grain, device_id, local_hour AS period, avg_ultrafine, avg_pm2_5, avg_aqi, record_count
+FROM ({sensors.HOURLY_SQL})
+UNION ALL
+SELECT 'day', device_id, local_date, avg_ultrafine, avg_pm2_5, avg_aqi, record_count FROM ({sensors.DAILY_SQL})
+UNION ALL
+SELECT 'month', device_id, month, avg_ultrafine, avg_pm2_5, avg_aqi, record_count FROM ({sensors.MONTHLY_SQL})
+""".replace("FROM readings)", """FROM readings WHERE created_uts <=
+  (SELECT max(process_start_uts) FROM job_runs WHERE status = 'Processed'))""")

@@ -1,7 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.plans import sensor_rollup, sensors
-from tests.oracle import assert_same_rows, spark_rows
+from tests.oracle import assert_matches_sql, assert_same_rows, spark_rows
 
 RUNS_SCHEMA = "run_id bigint, status string, process_start_uts bigint"
 
@@ -75,3 +76,33 @@ def test_first_run_fills_the_levels_even_after_earlier_runs_elsewhere(spark, sma
     (tmp_path / "store" / "serving").rename(tmp_path / "store" / "serving.replaced-1")
     sensor_rollup.upsert_serving(spark, f"{store}/serving", spark.createDataFrame([], serving.schema))
     assert spark.read.parquet(f"{store}/serving").count() == published > 0
+
+
+def test_replayed_runs_equal_one_full_computation(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        assert_matches_sql(sensor_rollup.run_replayed_levels(spark, folder), folder, sensor_rollup.REPLAYED_LEVELS_SQL)
+
+
+def test_a_stopped_replay_goes_on_and_a_repeated_one_changes_nothing(spark, small_dir, tmp_path, monkeypatch):
+    tables = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("readings", "devices", "dst_calendar")]
+    lo, hi = tables[0].agg(F.min("created_uts"), F.max("created_uts")).first()
+    runs = spark.createDataFrame([(i, "Failed" if i == 2 else "Processed", lo + (hi - lo) * (i + 1) // 5)
+                                  for i in range(4)], RUNS_SCHEMA)
+    whole = spark_rows(sensor_rollup.replay_runs(spark, *tables, runs, str(tmp_path / "whole")))
+    store, record = str(tmp_path / "stopped"), sensor_rollup._record
+
+    def stop(spark, store, done):
+        if done[0][0] == 1:
+            raise RuntimeError("stopped")
+        record(spark, store, done)
+
+    # The second run stops after its writes, before it is recorded.
+    monkeypatch.setattr(sensor_rollup, "_record", stop)
+    with pytest.raises(RuntimeError):
+        sensor_rollup.replay_runs(spark, *tables, runs, store, runs_at_once=1)
+    monkeypatch.undo()
+    for _ in range(2):
+        assert_same_rows(spark_rows(sensor_rollup.replay_runs(spark, *tables, runs, store, runs_at_once=1)), whole)
+    assert [r.run_id for r in sensor_rollup.run_log(spark, store).orderBy("run_id").collect()] == [0, 1, 3]
+    none = runs.where("status = 'Running'")
+    assert sensor_rollup.replay_runs(spark, *tables, none, str(tmp_path / "none")).count() == 0
