@@ -7,7 +7,8 @@ file list or data passes through the driver.
 
 Output is six texts: vehicle, feed, file time, row time, attribute and value. The row-time column is itself emitted
 as an attribute, an empty or blank cell becomes the text ``null``, and a blank header name ends the columns (a
-trailing comma). All but the value are trimmed. Fields are split on commas; quoted commas are not supported.
+trailing comma). All but the value are trimmed. A field in double quotes may hold commas, and doubled quotes for one.
+A line shorter than its header has empty cells at its end.
 """
 
 from __future__ import annotations
@@ -29,25 +30,33 @@ def feed_of(path: Column, feeds: Sequence[str]) -> Column:
     return found
 
 
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line as an array of texts, without the quotes around them."""
+    quoted = r'"[^"]*+(?:""[^"]*+)*+"'
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({quoted}(?=,|$)|[^,]*)"), 1)
+    return F.transform(fields, lambda f: F.when(f.rlike(f"^{quoted}$"), F.replace(
+        F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+
+
 def melt_lines(lines: DataFrame, feeds: Sequence[str], row_time_col: str = "time_stamp") -> DataFrame:
     """Melt data lines, each with its file ``path`` and its file's ``header`` line."""
     name = F.regexp_extract("path", r"([^/]+)\.[A-Za-z]+$", 1)
     feed = feed_of(F.col("path"), feeds)
     sep = F.concat(F.lit("_"), feed, F.lit("_"))
-    header = F.transform(F.split(F.col("header"), ",", -1), lambda h: F.trim(h))
+    header = F.transform(csv_fields(F.col("header")), lambda h: F.trim(h))
     blank_at = F.array_position(F.transform(header, lambda h: h == ""), True)
     width = F.when(blank_at == 0, F.size(header)).otherwise(blank_at - 1).cast("int")
     rows = lines.select(
         F.trim(F.call_function("substring_index", name, sep, F.lit(1))).alias("vehicle"), F.trim(feed).alias("feed"),
         F.trim(F.call_function("substring_index", name, sep, F.lit(-1))).alias("file_time"),
         F.slice(header, 1, width).alias("attrs"), width.alias("width"), "line")
-    cells = F.split(F.col("line"), ",", -1)
-    time_pos = F.array_position(F.col("attrs"), row_time_col).cast("int")
+    rows = rows.withColumn("cells", csv_fields(F.col("line")))
+    time_at = F.array_position(F.col("attrs"), row_time_col).cast("int") - 1
     melted = rows.select(
         "vehicle", "feed", "file_time",
-        F.trim(F.when(time_pos > 0, F.element_at(cells, F.greatest(time_pos, F.lit(1))))).alias("row_time"),
+        F.trim(F.get("cells", time_at)).alias("row_time"),
         F.inline(F.arrays_zip(F.col("attrs").alias("attribute"),
-                              F.slice(cells, 1, F.col("width")).alias("value"))))
+                              F.slice("cells", 1, F.col("width")).alias("value"))))
     value = F.when(F.col("value").isNull() | (F.trim(F.col("value")) == ""), F.lit("null")).otherwise(F.col("value"))
     return melted.select("vehicle", "feed", "file_time", "row_time", F.trim("attribute").alias("attribute"),
                          value.alias("value"))
@@ -57,18 +66,17 @@ def melt_telemetry(spark: SparkSession, folder: str, feeds: Sequence[str], row_t
                    glob: str = "*.csv") -> DataFrame:
     """Melt every CSV file of ``folder``, read line by line.
 
-    Each line carries its file and its position in the scan. A file's header is its first line: the line with the
-    lowest position among the rows of the file's first split. The headers (one row per file) are joined back to
-    the other lines, so large files split across tasks like any text input.
+    A file's header is the first line of its first split that isn't empty. The headers (one row per file) are joined
+    back to the other lines, so large files split across tasks like any text input. Lines that repeat their file's
+    header are headers too, as in files that were appended to each other.
     """
     configure(spark)
     lines = (spark.read.text(folder, pathGlobFilter=glob)
              .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_start"),
-                     F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")))
-    headers = (lines.filter(F.col("_start") == 0).groupBy("path")
-               .agg(F.min_by("line", "_pos").alias("header"), F.min("_pos").alias("_header_pos")))
-    data = (lines.join(headers, "path").filter((F.col("_pos") != F.col("_header_pos")) & (F.col("line") != ""))
-            .select("path", "header", "line"))
+                     F.col("value").alias("line")).filter(F.col("line") != ""))
+    headers = (lines.filter(F.col("_start") == 0).withColumn("_pos", F.monotonically_increasing_id())
+               .groupBy("path").agg(F.min_by("line", "_pos").alias("header")))
+    data = lines.join(headers, "path").filter(F.col("line") != F.col("header")).select("path", "header", "line")
     return melt_lines(data, feeds, row_time_col)
 
 

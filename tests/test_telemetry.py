@@ -60,3 +60,14 @@ def test_melt_with_files_split_across_tasks(spark, tmp_path):
             spark.conf.set(k, v)
     assert rows == _brute_force(str(folder), ["Trip-Detail", "RVD"])
     assert len(rows) == 3000 * 3 + 5 * 2
+
+
+def test_quoted_and_short_lines(spark, tmp_path):
+    # Made-up telemetry: quoted commas and quotes, a line that ends before the row time, a header in the middle.
+    (tmp_path / "V1_RVD_1.csv").write_text(
+        'note,"speed, kmh",time_stamp\n"a, ""b""",5,t1\n,"",t2\nonly\nnote,"speed, kmh",time_stamp\n"x" y,"6",t3\n')
+    got = {(r.row_time, r.attribute): r.value for r in melt_telemetry(spark, str(tmp_path), ["RVD"]).collect()}
+    assert got == {("t1", "note"): 'a, "b"', ("t1", "speed, kmh"): "5", ("t1", "time_stamp"): "t1",
+                   ("t2", "note"): "null", ("t2", "speed, kmh"): "null", ("t2", "time_stamp"): "t2",
+                   (None, "note"): "only", (None, "speed, kmh"): "null", (None, "time_stamp"): "null",
+                   ("t3", "note"): '"x" y', ("t3", "speed, kmh"): "6", ("t3", "time_stamp"): "t3"}
