@@ -25,10 +25,6 @@ def epoch_text(seconds: str | Column, fmt: str) -> Column:
     return F.date_format(F.timestamp_seconds(col_of(seconds)), fmt)
 
 
-def first_chars(c: str | Column, n: int) -> Column:
-    return F.substring(col_of(c), 1, n)
-
-
 def days_between(end: str | Column, start: str | Column, inclusive: bool = False) -> Column:
     d = F.datediff(col_of(end), col_of(start))
     return d + 1 if inclusive else d

@@ -118,6 +118,17 @@ def ranks(df: DataFrame, keys: Sequence[str], order: Sequence[Column], tie_break
                      F.row_number().over(w_unique).alias("row_num"))
 
 
+def shifted(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+            values: dict[str, tuple[str, int, object]]) -> DataFrame:
+    """Add values of other rows of the same key: ``values`` maps each new column to (column, distance, default).
+
+    A negative distance looks back, a positive one ahead; the default stands where there is no such row. All columns
+    share one window, so keys must have few rows each; :func:`neighbour_values` takes keys of any size.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.select("*", *[F.lead(c, n, default).over(w).alias(name) for name, (c, n, default) in values.items()])
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     """The row with the greatest ``ts`` of each key (``ts`` unique per key).
 

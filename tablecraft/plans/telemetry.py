@@ -78,8 +78,3 @@ def melt_telemetry(spark: SparkSession, folder: str, feeds: Sequence[str], row_t
                .groupBy("path").agg(F.min_by("line", "_pos").alias("header")))
     data = lines.join(headers, "path").filter(F.col("line") != F.col("header")).select("path", "header", "line")
     return melt_lines(data, feeds, row_time_col)
-
-
-def save_long_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append the long table (Avro needs the spark-avro module on the classpath)."""
-    df.write.mode("append").format(fmt).save(path)

@@ -10,7 +10,6 @@ choice is left alone.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -87,11 +86,6 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path
-
-
 def size_for(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
              max_partitions: int = 200_000) -> int:
     """Size shuffles for an input of ``input_bytes``: about one shuffle partition per ``partition_bytes`` of input

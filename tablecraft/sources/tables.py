@@ -19,7 +19,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of ``data_dir`` as a DataFrame."""
     configure(spark)
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def load_many(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [load(spark, data_dir, n) for n in names]

@@ -50,4 +50,5 @@ def test_claim_line_history_lists_every_version_in_order(spark, mid_dir, odd_dir
 def test_roll_rates_and_readmissions_match_sql(spark, mid_dir, odd_dir):
     for folder in (mid_dir, odd_dir):
         assert_matches_sql(accounts.run_delinquency_roll_rates(spark, folder), folder, accounts.ROLL_RATES_SQL)
+        assert_matches_sql(accounts.run_account_balance_changes(spark, folder), folder, accounts.BALANCE_CHANGES_SQL)
         assert_matches_sql(claims.run_hospital_readmissions(spark, folder), folder, claims.READMISSIONS_SQL)
