@@ -4,8 +4,10 @@ A filter is a direction; it takes every vector that points closely enough along
 other share filters, others hardly ever do, so only vectors that share one are compared. Filter directions are
 structured: each is a pair of codewords, one for either half of the dimensions, after a random rotation. All
 directions that a vector exceeds are then listed from the inner products with the codewords of both halves, without
-visiting every direction. There are more and narrower filters the more vectors there are, so that a filter takes
-about as many vectors at any size, and each vector is in enough filters to meet its neighbours.
+visiting every direction. Filters with common codewords take much the same vectors, so they are spread over several
+independent codes: a vector that one code hardly covers is covered by the others. There are more and narrower filters
+the more vectors there are, so that a filter takes about as many vectors at any size, and each vector is in enough
+filters to meet its neighbours.
 
 Comparisons are exact: every link is a pair whose cosine was computed in double precision.
 """
@@ -30,6 +32,8 @@ MIN_COSINE = 0.95
 FILTER_VECTORS = 64
 #: Filters that a pair at the smallest cosine shares on average; few pairs share none.
 SHARED_FILTERS = 14.0
+#: Independent codes, each with its own rotation, that the filters are spread over.
+CODES = 8
 #: A filter with more vectors is compared in blocks of this size.
 BLOCK = 512
 
@@ -45,11 +49,11 @@ def filters_per_vector(share: float, cosine: float) -> float:
     return SHARED_FILTERS / float((above * density[cut:]).sum() / density[cut:].sum())
 
 
-@lru_cache(maxsize=8)
-def _codes(dims: int, words: int, per_vector: float, seed: int = 7) -> tuple[np.ndarray, np.ndarray, float]:
+@lru_cache(maxsize=8 * CODES)
+def _code(dims: int, words: int, per_vector: float, number: int) -> tuple[np.ndarray, np.ndarray, float]:
     """Codewords for both halves in the unrotated space, and the sum of inner products from which a filter takes a
-    vector, set so that random vectors are in ``per_vector`` filters on average."""
-    random = np.random.default_rng([seed, dims, words])
+    vector, set so that random vectors are in ``per_vector`` filters of this code on average."""
+    random = np.random.default_rng([number, dims, words])
     rotation = np.linalg.qr(random.normal(size=(dims, dims)))[0]
     halves = []
     for part in (rotation[:dims // 2], rotation[dims // 2:]):
@@ -67,13 +71,20 @@ def _codes(dims: int, words: int, per_vector: float, seed: int = 7) -> tuple[np.
 
 
 def exceeded_filters(vectors: np.ndarray, words: int, per_vector: float) -> list[np.ndarray]:
-    """The numbers of all filters that each unit vector exceeds."""
-    first, second, least = _codes(vectors.shape[1], words, per_vector)
-    left, right = vectors @ first.T, vectors @ second.T
-    row, i = np.nonzero(left + right.max(axis=1, keepdims=True) >= least)
-    pair, j = np.nonzero(right[row] >= (least - left[row, i])[:, None])
-    found = np.split(i[pair] * words + j, np.searchsorted(row[pair], np.arange(1, len(vectors))))
-    return [f.astype(np.int64) for f in found]
+    """The numbers of all filters that each unit vector exceeds, ``per_vector`` on average. Each code has ``words``
+    codewords for either half."""
+    rows, numbers = [], []
+    for code in range(CODES):
+        first, second, least = _code(vectors.shape[1], words, per_vector / CODES, code)
+        left, right = vectors @ first.T, vectors @ second.T
+        row, i = np.nonzero(left + right.max(axis=1, keepdims=True) >= least)
+        pair, j = np.nonzero(right[row] >= (least - left[row, i])[:, None])
+        rows.append(row[pair])
+        numbers.append((code * words + i[pair]) * words + j)
+    row = np.concatenate(rows)
+    order = np.argsort(row, kind="stable")
+    found = np.concatenate(numbers)[order].astype(np.int64)
+    return np.split(found, np.searchsorted(row[order], np.arange(1, len(vectors))))
 
 
 def _with_filters(classes: DataFrame, words: int, per_vector: float) -> DataFrame:
@@ -181,7 +192,8 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
 
     Equal vectors form one class, which is compared once. Vectors that are null or zero or have null or non-finite
     components link with nothing, nor do vectors of different length. Each link found is exact; a pair right at
-    ``min_cosine`` is missed with a probability well under 1%, closer ones more rarely.
+    ``min_cosine`` is missed with a probability of about 1% among millions of vectors, less among fewer, and closer
+    pairs are missed more rarely.
     """
     same = [F.xxhash64("embedding"), F.xxhash64("embedding", F.lit(1))]
     usable = _usable(vectors["embedding"])
@@ -193,7 +205,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     count = max(1, classes.count())
     share = min(0.1, FILTER_VECTORS / count)
     per_vector = filters_per_vector(share, min_cosine)
-    words = math.ceil(math.sqrt(per_vector / share))
+    words = math.ceil(math.sqrt(per_vector / share / CODES))
     taken = staged(_with_filters(classes, words, per_vector), "filters")
     members = taken.select("*", F.size("embedding").alias("dims"), F.explode("filters").alias("filter"))
     large = (members.groupBy("dims", "filter").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)

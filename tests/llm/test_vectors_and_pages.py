@@ -55,6 +55,17 @@ def test_vector_links(spark):
     assert vector_dedup.link_vectors(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_different_vectors_find_their_neighbour(spark):
+    """Pairs of different vectors at a cosine just above the smallest, all other vectors far away."""
+    random = np.random.default_rng(8)
+    one, off = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in random.normal(size=(2, 1500, 64)))
+    off -= (one * off).sum(axis=1, keepdims=True) * one
+    two = 0.951 * one + math.sqrt(1 - 0.951 ** 2) * off / np.linalg.norm(off, axis=1, keepdims=True)
+    rows = [(i, v, "x") for i, v in enumerate(np.float32(np.concatenate([one, two])).tolist())]
+    found = vector_dedup.link_vectors(spark.createDataFrame(rows, VECTORS)).collect()
+    assert sum(r.n_links == 1 and r.component_id == r.vec_id % 1500 for r in found) >= 0.99 * len(rows)
+
+
 def test_large_filters_are_compared_in_blocks(spark):
     """One tight cluster of different vectors, larger than a block, in which all are linked."""
     random = np.random.default_rng(6)
