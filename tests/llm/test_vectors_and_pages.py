@@ -143,6 +143,9 @@ def test_no_pages_make_no_captures(spark, tmp_path):
     ("<pre>  a\n   b</pre>", "  a\n   b"), ("x<!-- <p>no</p> -->y", "xy"), ("</div></p>stray", "stray"),
     ("<table><tr><td>a</div>b<td>c</table>d", "ab  c\n\nd"), ("<dl><dt>t<dd>d</dl>", "t\nd"),
     ("<p>unclosed <a href=\"x>", "unclosed <a href=\"x>"), ("<textarea><b>raw</b></textarea>", "<b>raw</b>"),
+    ("<img alt='Bob's car'>First sentence. <b>Second</b> one doesn't show.</p>", "First sentence. Second one doesn't show."),
+    ("<a title=it's href=/b/>one</a> <i \">two</i> <b class = 'x>y' id=>three</b'> isn't", "one two three isn't"),
+    ("<p title='a'b' hidden>x</p><p title=don't style='display:none'>y</p><p title='> hidden'>z", "z"),
 ])
 def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
