@@ -36,6 +36,8 @@ NEARLY_FULL = 0.995
 
 #: How the byte-level vocabulary splits text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Text that the vocabulary takes as one token wherever it stands.
+_WHOLE = {"<|endoftext|>": 50256}
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _ARROW = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
 
@@ -44,7 +46,7 @@ _ARROW = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
 def _encoder(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=_WHOLE)
 
 
 def default_vocabulary() -> str:
@@ -66,7 +68,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, tokens: int = SEQUENCE_TOKENS,
             for at in range(0, batch.num_rows, 256):
                 rows, ids_of = [], []
                 for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 256).columns)):
-                    ids = np.append(encode(text or "", disallowed_special=()), end_id).astype("<u4")
+                    ids = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
                     first = len(ids) % tokens or tokens
                     edges = [0, *range(first, len(ids) + 1, tokens)]
                     for piece, (a, b) in enumerate(zip(edges, edges[1:])):

@@ -252,6 +252,13 @@ def test_packing_keeps_every_token(spark, small_dir):
     assert len(sequences) <= 1.02 * -(-sum(map(len, ids.values())) // 1024) + 1
 
 
+def test_end_of_text_marks_within_a_text_are_one_token(spark):
+    """The texts are made up for the test."""
+    texts = ["<|endoftext|>", "one  <|endoftext|>\n two<|endoftext|><|endoftext|>", "<|endoftext| >", "it's <|ENDOFTEXT|>"]
+    pieces = packing.cut_pieces(documents(spark, list(enumerate(texts))), packing.default_vocabulary(), with_ids=True)
+    assert [r.ids for r in pieces.orderBy("doc_id").collect()] == encoded(texts)
+
+
 def test_packing_in_many_rounds(spark):
     lengths = np.random.default_rng(5).integers(1, 1024, 3000).tolist() + [600] * 500
     pieces = spark.createDataFrame(list(enumerate(lengths)), "piece_id long, length long")
