@@ -15,7 +15,8 @@ from tablecraft.llm.staging import staged
 from tablecraft.sources.tables import load
 
 MAX_RATIO = 0.05
-MIN_PAGES = 5
+#: A line on a single page is never boilerplate, however few pages its site has.
+MIN_PAGES = 2
 
 
 def _line_key(line: Column) -> Column:

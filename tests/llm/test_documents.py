@@ -124,10 +124,11 @@ def test_near_duplicates_of_odd_rows(spark):
 
 def test_boilerplate_lines_go_within_their_site(spark):
     rows = [(i, f"Menu\nown text {i}\n\n Menu ", "a") for i in range(8)] + [(20 + i, f"text {i}\nMenu", "b") for i in
-                                                                          range(3)] + [(30, None, "a"), (31, "x", None)]
+                                                                          range(3)] + [(30, None, "a"), (31, "x", None), (40, "Menu\nalone", "c")]
     found = {r.doc_id: (r.text, r.n_chars) for r in line_dedup.drop_boilerplate(documents(spark, rows)).collect()}
     assert found[3] == ("own text 3\n", 11)
-    assert found[21] == ("text 1\nMenu", 11), "three pages are too few to tell"
+    assert found[21] == ("text 1", 6), "a menu on all pages of a small site"
+    assert found[40] == ("Menu\nalone", 10), "a single page shares no line"
     assert found[30] == (None, None) and found[31] == ("x", 1)
 
 
