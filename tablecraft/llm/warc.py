@@ -15,7 +15,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.llm.staging import staged
@@ -30,9 +30,28 @@ _RECORD = ("record_id string, record_type string, concurrent_to string, refers_t
 _TYPES = [pa.string()] * 7 + [pa.int64(), pa.string(), pa.binary()]
 
 
-def _record_id(kind: str, page_id: Column) -> Column:
+def _named(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url``, ``payload`` and a ``name`` that no other row has.
+
+    The name is the ``page_id`` where that is unique. Other rows are also told apart by what they hold, and equal rows by
+    a number, so only equal rows need to meet.
+    """
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    # Staged, so that Spark knows its size: pages are only shuffled where many are repeated.
+    repeated = staged(pages.where("page_id IS NOT NULL").groupBy("page_id").agg(F.count("*").alias("rows"))
+                      .where("rows > 1").select("page_id"), "repeated")
+    once = rows.where("page_id IS NOT NULL").join(repeated, "page_id", "left_anti")
+    others = rows.where("page_id IS NULL").union(rows.join(repeated, "page_id", "left_semi"))
+    held = F.concat_ws("/", F.coalesce(F.col("page_id").cast("string"), F.lit("")),
+                       F.coalesce(F.sha1(F.col("url").cast("binary")), F.lit("")), F.sha1("payload"))
+    number = F.row_number().over(Window.partitionBy("held").orderBy("held")).cast("string")
+    others = others.withColumn("held", held).withColumn("name", F.concat_ws("/", "held", number)).drop("held")
+    return once.withColumn("name", F.col("page_id").cast("string")).union(others)
+
+
+def _record_id(kind: str, name: Column) -> Column:
     """A name-based UUID, so that writing a page again gives the same identifiers."""
-    h = F.sha1(F.concat_ws("/", F.lit(kind), page_id.cast("string")).cast("binary"))
+    h = F.sha1(F.concat_ws("/", F.lit(kind), name).cast("binary"))
     parts = [F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("5"), F.substring(h, 14, 3)),
              F.concat(F.lit("8"), F.substring(h, 18, 3)), F.substring(h, 21, 12)]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
@@ -51,24 +70,25 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "2024-01-01T0
 
     Of pages with the same payload of at least ``REVISIT_BYTES`` bytes, that with the largest ``page_id`` is written as
     a response and the others as revisits that refer to it and carry no payload. A null payload is empty; a page
-    without a ``url`` has no target. ``page_id`` must be unique and not null.
+    without a ``url`` has no target. Every row is a capture of its own, also where ``page_id`` is repeated or null.
     """
-    payload = F.coalesce(pages["html"], F.lit("")).cast("binary")
-    known = staged(pages.select("page_id", F.sha1(payload).alias("digest"),
-                                F.octet_length(payload).cast("long").alias("bytes")), "payloads")
+    named = _named(pages)
+    known = staged(named.select("page_id", "name", F.sha1("payload").alias("digest"),
+                                F.octet_length("payload").cast("long").alias("bytes")), "payloads")
     first = (known.where(F.col("bytes") >= REVISIT_BYTES).groupBy("digest")
-             .agg(F.max("page_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1"))
-    revisits = known.join(first, "digest").where("page_id <> first_id").select("page_id", "first_id")
-    page = pages.select("page_id", "url", payload.alias("payload")).join(revisits, "page_id", "left")
-    ids = {kind: _record_id(kind, F.col("page_id")) for kind in ("response", "request", "metadata")}
-    again = F.col("first_id").isNotNull()
+             .agg(F.max(F.struct("page_id", "name"))["name"].alias("first_name"), F.count("*").alias("copies"))
+             .where("copies > 1"))
+    revisits = known.join(first, "digest").where("name <> first_name").select("name", "first_name")
+    page = named.join(revisits, "name", "left")
+    ids = {kind: _record_id(kind, F.col("name")) for kind in ("response", "request", "metadata")}
+    again = F.col("first_name").isNotNull()
     common = [("WARC-Date", F.lit(captured_at)), ("WARC-Target-URI", _one_line(F.col("url")))]
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "),
                     F.octet_length("payload").cast("string"), F.lit(_END * 2)).cast("binary")
     response = _record(
         [("WARC-Type", F.when(again, "revisit").otherwise("response")), ("WARC-Record-ID", ids["response"]), *common,
          ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1("payload"))),
-         ("WARC-Refers-To", F.when(again, _record_id("response", F.col("first_id")))),
+         ("WARC-Refers-To", F.when(again, _record_id("response", F.col("first_name")))),
          ("WARC-Profile", F.when(again, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
          ("Content-Type", F.lit("application/http; msgtype=response"))],
         F.when(again, head).otherwise(F.concat(head, F.col("payload"))))
@@ -79,7 +99,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "2024-01-01T0
     metadata = _record(
         [("WARC-Type", F.lit("metadata")), ("WARC-Record-ID", ids["metadata"]), *common,
          ("WARC-Concurrent-To", ids["response"]), ("Content-Type", F.lit("application/warc-fields"))],
-        F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit(_END)).cast("binary"))
+        F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(_END)).cast("binary"))
     records = page.select(F.explode(F.array(request, response, metadata)).alias("value"))
     # A string of the text source may hold any bytes; it writes them as they are.
     records.select(F.col("value").cast("string")).write.option("lineSep", _END * 2).option("compression", "gzip").text(path)
@@ -184,7 +204,8 @@ def captures(records: DataFrame) -> DataFrame:
 def archived_pages(found: DataFrame) -> DataFrame:
     """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to`` (the page whose response
     a revisit refers to) of captures written by :func:`write_archives`."""
-    page_id = F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (-?\d+)", 1).cast("long")
+    stated = F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (-?\d+)", 1)
+    page_id = F.nullif(stated, F.lit("")).cast("long")
     pages = found.select(page_id.alias("page_id"), "response.record_id", "response.refers_to", "response.record_type",
                          "response.payload_bytes", "response.payload_digest")
     first = pages.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"),

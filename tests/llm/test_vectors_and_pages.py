@@ -107,6 +107,17 @@ def test_archived_pages_come_back(spark, tmp_path):
         assert report[i] == (len(data), hashlib.sha1(data).hexdigest(), *kind)
 
 
+def test_repeated_and_null_page_ids_all_come_back(spark, tmp_path):
+    big = "x" * 2000
+    rows = [(1, "u", "a"), (1, "u", "b"), (1, "v", "b"), (1, "u", "a"), (2, "u", big), (2, "u", big), (2, "v", big),
+            (3, "u", "c"), (None, "u", big), (None, None, None), (None, None, None), (None, "u", "d")]
+    warc.write_archives(spark.createDataFrame([(*r, "x") for r in rows], PAGES), str(tmp_path / "w"))
+    found = warc.archived_pages(warc.captures(warc.read_records(spark, str(tmp_path / "w")))).collect()
+    digests = Counter((i, hashlib.sha1((h or "").encode()).hexdigest()) for i, _, h in rows)
+    assert Counter((r.page_id, r.payload_digest) for r in found) == digests
+    assert Counter((r.record_type, r.refers_to) for r in found) == {("response", None): 9, ("revisit", 2): 3}
+
+
 def test_records_of_any_order_and_file_make_a_capture(spark, tmp_path):
     def record(kind, name, block, *more):
         lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", *more, f"Content-Length: {len(block)}"]
