@@ -91,37 +91,51 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return left.join(right, ["slot", "value"]).where(near & once).select("a", "b")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """One row per document: ``doc_id``, ``fingerprint``, ``component_id`` and ``first``, whether the document has the
+    id and the fingerprint that stand for its group. Groups are told apart by fingerprints, as ids can be repeated."""
+    rows = staged(docs.select("doc_id", fingerprint(docs["text"], shingle_words).alias("fingerprint")), "prints")
+    prints = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes")
+    found = connected_components(link_fingerprints(
+        prints.select("fingerprint", F.col("fingerprint").alias("first_id")), max_bits)).toDF("linked", "group")
+    firsts = (prints.where("first_id IS NOT NULL").join(found, prints["fingerprint"] == found["linked"]).groupBy("group")
+              .agg(F.min(F.struct("first_id", "fingerprint")).alias("least")))
+    classes = prints.join(found.join(firsts, "group"), prints["fingerprint"] == F.col("linked"), "left").select(
+        "fingerprint", F.coalesce("least.first_id", "first_id").alias("component_id"),
+        F.coalesce("least.fingerprint", prints["fingerprint"]).alias("first_print"))
+    first = (F.col("doc_id") == F.col("component_id")) & (F.col("fingerprint") == F.col("first_print"))
+    return rows.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id", first.alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the smallest
     ``doc_id`` reachable over fingerprints that differ by at most ``max_bits`` bits.
 
     Equal fingerprints are one class, so copies are never paired with each other. Null and blank texts have the
     fingerprint 0 and are linked like any other. Repeated rows stay; a null ``doc_id`` is never a component's id
-    unless its whole fingerprint class has none.
+    unless the whole component has none.
     """
-    rows = staged(docs.select("doc_id", fingerprint(docs["text"], shingle_words).alias("fingerprint")), "prints")
-    prints = staged(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "classes")
-    found = connected_components(link_fingerprints(prints, max_bits))
-    classes = prints.join(found, prints["first_id"] == found["id"], "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
-    return rows.join(classes, "fingerprint").select(
+    return _grouped(docs, shingle_words, max_bits).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest ``doc_id``.
 
-    Documents are told apart by ``doc_id``; of rows that repeat one, any stays. Rows without a ``doc_id`` stay.
+    Different documents that share a ``doc_id`` are judged each by its own group. Rows without a ``doc_id`` stay.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    ids = staged(found.where("doc_id IS NOT NULL").groupBy("doc_id")
-                 .agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
-                 .where("rows > 1 OR doc_id <> component_id"), "dropped")
+    found = _grouped(docs, shingle_words, max_bits).where("doc_id IS NOT NULL")
+    ids = staged(found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("first").alias("stays"))
+                 .where("rows > 1 OR NOT stays"), "dropped")
     # Both lists are staged: only where they are too large to be sent to every task are texts shuffled.
-    dropped = staged(ids.where("doc_id <> component_id").select("doc_id"), "dropped")
-    repeated = staged(ids.where("doc_id = component_id").select("doc_id"), "repeated")
+    dropped = staged(ids.where("NOT stays").select("doc_id"), "dropped")
+    repeated = staged(ids.where("stays").select("doc_id"), "repeated")
     once = docs.join(dropped, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti")
-    return once.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    firsts = found.where("first").join(repeated, "doc_id", "left_semi").select("doc_id", "fingerprint")
+    again = docs.join(repeated, "doc_id", "left_semi").select(
+        "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"), F.struct("*").alias("row"))
+    again = again.join(firsts, ["doc_id", "fingerprint"], "left_semi").dropDuplicates(["doc_id", "fingerprint"])
+    return once.union(again.select("row.*")).select(*docs.columns)
 
 
 def run_simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_different_documents_with_one_id_stay(spark):
+    a, b, c = (" ".join(f"{w}{i}" for i in range(40)) for w in ("apple", "stone", "river"))
+    docs = documents(spark, [(1, a), (5, a), (5, b), (5, b), (5, c), (6, b), (7, c), (7, "one more text")])
+    kept = Counter((r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect())
+    assert kept == {(1, a): 1, (5, b): 1, (5, c): 1, (7, "one more text"): 1}
+    found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert found == {(1, 1), (5, 1), (5, 5), (6, 5), (7, 5), (7, 7)}
+
+
 # Line dedup
 
 def test_boilerplate_lines_go_within_their_site(spark):
