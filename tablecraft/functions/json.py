@@ -18,12 +18,13 @@ def text_fields(names: Sequence[str]) -> StructType:
 def parse_object(value: str | Column, schema: StructType) -> Column:
     """Parse JSON text into a struct; NULL unless the text is one valid JSON object, white space around it allowed.
 
-    The text is read as the only element of an array: a parser that stops after the first value would accept
-    anything behind it, while inside the brackets a second value or other text makes the array invalid or longer.
+    A JSON parser stops after the first value and accepts anything behind it. So the text is first read as the first of
+    two elements of an array: only where nothing but the object stands in it, the second one is the one added here.
     """
-    v = col_of(value)
-    parsed = F.from_json(F.concat(F.lit("["), v, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
-    return F.when(v.rlike(r"\A[ \t\r\n]*\{") & (F.size(parsed) == 1), parsed[0])
+    v, options = col_of(value), {"allowSingleQuotes": "false"}
+    closed = F.from_json(F.concat(F.lit("["), v, F.lit(',"end"]')), ArrayType(StringType()), options)
+    alone = v.rlike(r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z") & (F.size(closed) == 2) & (F.get(closed, F.lit(1)) == "end")
+    return F.when(alone, F.from_json(v, schema, options))
 
 
 def to_json_object(cols: Sequence[str | Column]) -> Column:

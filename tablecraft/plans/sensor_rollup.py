@@ -159,20 +159,19 @@ def restate_dates(spark: SparkSession, readings: DataFrame, devices: DataFrame,
 
     # Hourly: every device of every touched local date, from all readings known at the run start.
     hourly = sensors.hourly_means(known.join(F.broadcast(touched_dates), "local_date", "left_semi"))
-    (hourly.select(*sensors.HOURLY_COLUMNS).write.mode("overwrite").partitionBy("local_date")
-     .parquet(f"{store}/hourly"))
+    _overwrite(hourly.select(*sensors.HOURLY_COLUMNS), "local_date", f"{store}/hourly")
 
     # Daily: whole touched months, from the stored hourly level (partition filters on the date folders).
     months = sorted({d[:6] for d in dates})
     stored_hourly = stored_level(spark, store, "hourly")
     daily = sensors.daily_means(stored_hourly.filter(F.substring("local_date", 1, 6).isin(*months)))
-    daily.write.mode("overwrite").partitionBy("month").parquet(f"{store}/daily")
+    _overwrite(daily, "month", f"{store}/daily")
 
     # Monthly: whole touched years, from the stored daily level (partition filters on the month folders).
     years = sorted({m[:4] for m in months})
     stored_daily = stored_level(spark, store, "daily")
     monthly = sensors.monthly_means(stored_daily.filter(F.substring("month", 1, 4).isin(*years)))
-    monthly.write.mode("overwrite").partitionBy("year").parquet(f"{store}/monthly")
+    _overwrite(monthly, "year", f"{store}/monthly")
 
 
 def replay_runs(spark: SparkSession, readings: DataFrame, devices: DataFrame, calendar: DataFrame, runs: DataFrame,
@@ -224,18 +223,24 @@ def run_replayed_levels(spark: SparkSession, data_dir: str, store: str | None =
     return replay_runs(spark, readings, devices, calendar, runs, store or work_path(spark, "sensor-store"))
 
 
+def _overwrite(rows: DataFrame, column: str, path: str) -> None:
+    """Replace the partitions that ``rows`` fall in. The rows of a partition are gathered first, so that it has one file
+    and not one from every task; Spark splits a partition that is too large for one task."""
+    rows.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
+
+
 def write_levels(spark: SparkSession, localised: DataFrame, store: str, up_to: str = "monthly") -> None:
     """Write the levels whole from localised readings, each from the stored level below, as far as ``up_to``."""
     hourly = sensors.hourly_means(localised).select(*sensors.HOURLY_COLUMNS)
-    hourly.write.mode("overwrite").partitionBy("local_date").parquet(f"{store}/hourly")
+    _overwrite(hourly, "local_date", f"{store}/hourly")
     if up_to == "hourly":
         return
     daily = sensors.daily_means(stored_level(spark, store, "hourly"))
-    daily.write.mode("overwrite").partitionBy("month").parquet(f"{store}/daily")
+    _overwrite(daily, "month", f"{store}/daily")
     if up_to == "daily":
         return
     monthly = sensors.monthly_means(stored_level(spark, store, "daily"))
-    monthly.write.mode("overwrite").partitionBy("year").parquet(f"{store}/monthly")
+    _overwrite(monthly, "year", f"{store}/monthly")
 
 
 def _publish(spark: SparkSession, store: str, run_start: int) -> None:
@@ -245,9 +250,11 @@ def _publish(spark: SparkSession, store: str, run_start: int) -> None:
 
 
 def upsert_serving(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Replace the rows of ``path`` that ``rows`` have newer versions of and add the new ones. A folder that was never
+    written to its end is not a table yet; it is put aside."""
     keys = ["grain", "device_id", "period"]
-    if not recover(spark, path):
-        rows.write.mode("errorifexists").parquet(path)
+    if not recover(spark, path) or not _exists(spark, f"{path}/_SUCCESS"):
+        replace_table(spark, path, rows)
         return
     current = spark.read.parquet(path)
     # The new version is materialised before the swap, since it is computed from the table it replaces.

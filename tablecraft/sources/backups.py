@@ -28,17 +28,11 @@ def expiry_report(backups: DataFrame, date_col: str, as_of: dt.date, expire_from
             .withColumn("status", F.when(F.col("dt").between(lo, hi), F.lit("expired")).otherwise(F.lit("kept"))))
 
 
-def archive_by_day(df: DataFrame, path: str, epoch_col: str, date_col: str = "dt", files_per_day: int = 1) -> None:
+def archive_by_day(df: DataFrame, path: str, epoch_col: str, date_col: str = "dt") -> None:
     """Append rows into daily partitions by the UTC date of an epoch-seconds column.
 
-    Rows are first shuffled by (day, one of ``files_per_day`` hash slices), so each writer task owns whole day
-    slices: the number of files stays ``days x files_per_day`` instead of ``days x tasks``, and a very large day can
-    be spread over several writers by raising ``files_per_day``.
+    The rows of a day are gathered first, so a day gets one file and not one from every task; Spark splits a day that is
+    too large for one task.
     """
     dated = df.withColumn(date_col, F.to_date(F.timestamp_seconds(epoch_col)))
-    if files_per_day > 1:
-        slice_ = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_day))
-        dated = dated.repartition(date_col, slice_)
-    else:
-        dated = dated.repartition(date_col)
-    dated.write.mode("append").partitionBy(date_col).parquet(path)
+    dated.hint("rebalance", date_col).write.mode("append").partitionBy(date_col).parquet(path)

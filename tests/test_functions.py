@@ -90,3 +90,11 @@ def test_parse_object_and_render(spark):
     r = spark.createDataFrame([(1, None, 'q"x')], "i long, n string, s string").select(
         tjson.to_json_object(["i", "n", "s"]).alias("j")).first()
     assert r.j == '{"i":1,"s":"q\\"x"}'
+
+
+def test_text_after_an_object_makes_it_invalid(spark):
+    # Made-up values; all but the first two hold more than one object.
+    values = ['{"a":"1"}', ' {"a":"]"}\n', '{"a":"1"}]', '{"a":"1"}] trailing', '{"a":"1"}, {"a":"2"}', '{"a":"1"} x',
+              '{"a":"1"}}', '{"a":"1"},"end"]', '{"a":"1"']
+    df = spark.createDataFrame([(v,) for v in values], "v string").select(tjson.parse_object("v", tjson.text_fields(["a"])))
+    assert [r[0] and r[0].a for r in df.collect()] == ["1", "]"] + [None] * 7

@@ -106,3 +106,20 @@ def test_a_stopped_replay_goes_on_and_a_repeated_one_changes_nothing(spark, smal
     assert [r.run_id for r in sensor_rollup.run_log(spark, store).orderBy("run_id").collect()] == [0, 1, 3]
     none = runs.where("status = 'Running'")
     assert sensor_rollup.replay_runs(spark, *tables, none, str(tmp_path / "none")).count() == 0
+
+
+def test_levels_have_one_file_per_partition(spark, small_dir, tmp_path):
+    tables = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("readings", "devices", "dst_calendar")]
+    known = sensors.localize(tables[0].repartition(16), *tables[1:])
+    sensor_rollup.write_levels(spark, known, str(tmp_path))
+    for level in ("hourly", "daily", "monthly"):
+        folders = [d for d in (tmp_path / level).iterdir() if d.is_dir()]
+        assert len(folders) == len(list((tmp_path / level).glob("*/*.parquet"))) > 0
+
+
+def test_a_first_publish_that_stopped_is_done_again(spark, tmp_path):
+    rows = spark.createDataFrame([("hour", 1, "2024010100", 2.5)], "grain string, device_id long, period string, value double")
+    (tmp_path / "serving" / "_temporary").mkdir(parents=True)
+    for _ in range(2):
+        sensor_rollup.upsert_serving(spark, str(tmp_path / "serving"), rows)
+        assert spark.read.parquet(str(tmp_path / "serving")).collect() == rows.collect()

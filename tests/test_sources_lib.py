@@ -208,3 +208,27 @@ def test_partition_appends_text_lines_and_query_reads(spark, tmp_path):
     url = "jdbc:derby:memory:querytest;create=true"
     jdbc.write_table(spark.createDataFrame([(i, i % 2) for i in range(10)], "k long, odd long"), url, "Q")
     assert jdbc.read_table(spark, url, 'SELECT "k" FROM Q WHERE "odd" = 1').count() == 5
+
+
+def test_a_day_is_archived_in_one_file_whatever_the_number_of_tasks(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id", "1704067200 + id % 3 * 86400 AS at").repartition(12)
+    backups.archive_by_day(rows, str(tmp_path / "days"), "at")
+    assert spark.read.parquet(str(tmp_path / "days")).groupBy("dt").count().collect() and len(
+        list((tmp_path / "days").glob("dt=*/*.parquet"))) == 3
+
+
+def test_a_database_table_is_imported_over_several_connections(spark, tmp_path):
+    url = "jdbc:derby:memory:importtest;create=true"
+    rows = spark.createDataFrame([(i * 7, None if i % 5 else "x") for i in range(100)], "k long, v string")
+    for table, df, parts in (("T", rows, 4), ("BARE", rows.limit(0), None)):
+        jdbc.write_table(df, url, table)
+        dst = tmp_path / table
+        jdbc.import_files(spark, url, table, str(dst), "k", rows_per_connection=25)
+        got = imported_rows(spark, dst)
+        assert got == sorted(map(tuple, df.collect()))
+        assert parts is None or len(list(dst.glob("part-*"))) == parts
+
+
+def imported_rows(spark, folder):
+    return sorted(map(tuple, files.read_csv(spark, str(folder), spark.createDataFrame([], "k long, v string").schema,
+                                            header=False, null_value="\\N").collect()))
