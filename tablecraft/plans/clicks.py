@@ -52,6 +52,25 @@ def top_products(log: DataFrame, k: int = 10) -> DataFrame:
     return rank_products(product_action_counts(parse_clicks(log)), k)
 
 
+def purchase_funnel(log: DataFrame) -> DataFrame:
+    """New visitors of each month and how many of them went on to the cart and to a purchase, at any later time.
+
+    A visitor starts with the earliest ``browse``; the next stages are the earliest ``cart`` from then on and the earliest
+    ``purchase`` from that. Each stage is a minimum per visitor, so no task holds a visitor's whole history.
+    """
+    events = parse_clicks(log).select("user", "action", "event_ts").where(
+        F.col("user").isNotNull() & F.col("event_ts").isNotNull())
+    of = lambda action: events.where(F.col("action") == action)
+    reached = of("browse").groupBy("user").agg(F.min("event_ts").alias("browsed_at"))
+    for action, stage, last in (("cart", "carted_at", "browsed_at"), ("purchase", "purchased_at", "carted_at")):
+        after = (of(action).join(reached.select("user", last), "user").where(F.col("event_ts") >= F.col(last))
+                 .groupBy("user").agg(F.min("event_ts").alias(stage)))
+        reached = reached.join(after, "user", "left")
+    return reached.groupBy(F.trunc(F.col("browsed_at").cast("date"), "month").alias("month")).agg(
+        F.count("*").alias("browsed"), F.count("carted_at").alias("carted"), F.count("purchased_at").alias("purchased"),
+        (F.count("purchased_at") / F.count("*")).alias("purchase_share"))
+
+
 def user_action_counts(log: DataFrame) -> DataFrame:
     """Per user, records, each action's count and distinct products browsed, in one aggregate."""
     c = parse_clicks(log).filter(F.col("parsed") & F.col("user").isNotNull())
@@ -100,6 +119,10 @@ def run_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_products(load(spark, data_dir, "click_log"))
 
 
+def run_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchase_funnel(load(spark, data_dir, "click_log"))
+
+
 def run_user_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_action_counts(load(spark, data_dir, "click_log"))
 
@@ -154,6 +177,17 @@ SELECT "user", count(*) AS records,
 FROM c WHERE parsed AND "user" IS NOT NULL GROUP BY "user"
 """
 
+PURCHASE_FUNNEL_SQL = f"""
+WITH c AS (SELECT "user" AS u, action, event_ts AS ts FROM ({PARSED_CLICKS_SQL})
+           WHERE parsed AND "user" IS NOT NULL AND event_ts IS NOT NULL),
+b AS (SELECT u, min(ts) AS browsed FROM c WHERE action = 'browse' GROUP BY u),
+k AS (SELECT u, min(ts) AS carted FROM c JOIN b USING (u) WHERE action = 'cart' AND ts >= browsed GROUP BY u),
+p AS (SELECT u, min(ts) AS bought FROM c JOIN k USING (u) WHERE action = 'purchase' AND ts >= carted GROUP BY u)
+SELECT CAST(date_trunc('month', browsed) AS DATE) AS month, count(*) AS browsed, count(carted) AS carted,
+       count(bought) AS purchased, count(bought) / count(*) AS purchase_share
+FROM b LEFT JOIN k USING (u) LEFT JOIN p USING (u) GROUP BY 1
+"""
+
 CLICK_SESSIONS_SQL = f"""
 WITH c AS (SELECT "user", event_ts AS ts FROM ({PARSED_CLICKS_SQL})
            WHERE parsed AND "user" IS NOT NULL AND event_ts IS NOT NULL),

@@ -14,12 +14,17 @@ from pyspark.sql.types import FloatType, IntegerType, LongType, StringType, Stru
 from tablecraft.functions.money import to_cents
 from tablecraft.functions.text import normalized
 from tablecraft.operators import aggregates, dedup, joins, windows
+from tablecraft.sources.lines import Field
 from tablecraft.sources.tables import load
 
 ORDERS_SCHEMA = StructType([
     StructField("order_id", LongType()), StructField("order_date", StringType()),
     StructField("order_customer_id", LongType()), StructField("order_status", StringType())])
 
+#: An exported order as a text line.
+ORDER_LINE_FIELDS = [Field("order_id", "bigint"),
+                     Field("order_date", "timestamp", optional=True, time_format="yyyy-MM-dd HH:mm:ss.S"),
+                     Field("order_customer_id", "bigint"), Field("order_status", "string", optional=True)]
 ITEMS_SCHEMA = StructType([
     StructField("order_item_id", LongType()), StructField("order_item_order_id", LongType()),
     StructField("order_item_product_id", LongType()), StructField("order_item_quantity", IntegerType()),
