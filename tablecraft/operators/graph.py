@@ -24,17 +24,16 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep_lone: bool = False) -> DataFrame:
     """(``id``, ``component_id``) for every id that has a link, where ``component_id`` is the smallest id reachable.
 
     ``links`` has the two ids in its first two columns, in any order; they can be of any type that has an order, such as
-    a struct of several columns. Repeated links change nothing, an id linked only to itself is a component of its own, and
-    links with a null end are ignored.
+    a struct of several columns. Repeated links and links with a null end change nothing. An id that is linked only to
+    itself is left out, or with ``keep_lone`` a component of its own.
     """
     a, b = (F.col(f"`{c}`") for c in links.columns[:2])
-    given = _stored(links.where(a.isNotNull() & b.isNotNull())
-                    .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
-    links = given.where("high <> low")
+    whole = links.where(a.isNotNull() & b.isNotNull())
+    links = _stored(whole.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
     before, now = None, _state(links)
     while now != before and now[0]:
         both = links.union(links.select("low", "high")).toDF("node", "other")
@@ -47,6 +46,9 @@ def connected_components(links: DataFrame) -> DataFrame:
                   .select(F.col("low").alias("high"), F.col("least").alias("low")))
         links = _stored(narrow.union(lowest.toDF("high", "low")).distinct())
         before, now = now, _state(links)
-    found = links.select(F.col("high").alias("id"), F.col("low").alias("component_id"))
-    roots = given.select("low").union(given.select("high")).distinct().join(found, F.col("low") == F.col("id"), "left_anti")
-    return found.union(roots.select("low", "low"))
+    found = links.select(F.col("high").alias("id"), F.col("low").alias("component_id")).union(
+        links.select("low", "low").distinct())
+    if keep_lone:
+        lone = whole.where(a == b).select(a.alias("id")).distinct().join(found, "id", "left_anti")
+        found = found.union(lone.select("id", "id"))
+    return found

@@ -32,7 +32,7 @@ def provider_groups(links: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     how many ``providers`` that group has."""
     end = lambda c: F.struct("state", F.col(c).alias("prov_id"))
     ties = links.where(in_effect(as_of)).select(end("prov_id").alias("a"), end("affiliate_id").alias("b"))
-    found = connected_components(ties).select("id.*", F.col("component_id.prov_id").alias("group_id"))
+    found = connected_components(ties, keep_lone=True).select("id.*", F.col("component_id.prov_id").alias("group_id"))
     sizes = found.groupBy("state", "group_id").agg(F.count("*").alias("providers"))
     return found.join(sizes, ["state", "group_id"]).select("state", "prov_id", "group_id", "providers")
 

@@ -51,7 +51,7 @@ def test_identifier_checks_in_sql(spark):
 def test_components_of_records_and_loops(spark):
     end = "struct<state: string, id: string>"
     links = [(("A", "1"), ("A", "2")), (("A", "3"), ("A", "2")), (("B", "2"), ("B", "9")), (("B", "5"), ("B", "5")), (None, ("C", "1"))]
-    found = connected_components(spark.createDataFrame(links, f"a {end}, b {end}")).collect()
+    found = connected_components(spark.createDataFrame(links, f"a {end}, b {end}"), keep_lone=True).collect()
     assert {tuple(r.id): tuple(r.component_id) for r in found} == {
         ("A", "1"): ("A", "1"), ("A", "2"): ("A", "1"), ("A", "3"): ("A", "1"), ("B", "2"): ("B", "2"), ("B", "9"): ("B", "2"),
         ("B", "5"): ("B", "5")}
