@@ -1,42 +1,5 @@
-"""Connected components of a link table, as joins and aggregates.
+"""Connected components of a link table; see :mod:`tablecraft.operators.graph`."""
 
-Every round rewires each node first to the smallest node among its neighbours (for larger neighbours), then to the
-smallest of its smaller neighbours. Chains shorten to stars in a number of rounds that grows with the logarithm of
-their length, and no task ever holds a whole component.
-"""
+from tablecraft.operators.graph import connected_components
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tablecraft.llm.staging import staged
-
-
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(``id``, ``component_id``) for every id that has a link, where ``component_id`` is the smallest id reachable.
-
-    ``links`` has the two ids in its first two columns, in any order. Repeated links and links of an id to itself
-    change nothing; an empty table gives an empty result; links with a null end are ignored.
-    """
-    a, b = (F.col(f"`{c}`") for c in links.columns[:2])
-    links = staged(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-                   .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct(), "links")
-    before, now = None, _state(links)
-    while now != before and now[0]:
-        both = links.union(links.select("low", "high")).toDF("node", "other")
-        smallest = both.groupBy("node").agg(F.min("other").alias("least"))
-        smallest = smallest.select("node", F.least("node", "least").alias("least"))
-        wide = (both.where("other > node").join(smallest, "node")
-                .select(F.col("other").alias("high"), F.col("least").alias("low")).distinct())
-        lowest = wide.groupBy("high").agg(F.min("low").alias("least"))
-        narrow = (wide.join(lowest, "high").where("low > least")
-                  .select(F.col("low").alias("high"), F.col("least").alias("low")))
-        links = staged(narrow.union(lowest.toDF("high", "low")).distinct(), "links")
-        before, now = now, _state(links)
-    return (links.select(F.col("high").alias("id"), F.col("low").alias("component_id"))
-            .union(links.select("low", "low").distinct()))
+__all__ = ["connected_components"]

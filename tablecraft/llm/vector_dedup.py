@@ -193,15 +193,21 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     Equal vectors form one class, which is compared once. Vectors that are null or zero or have null or non-finite
     components link with nothing, nor do vectors of different length. Each link found is exact; a pair right at
     ``min_cosine`` is missed with a probability of about 1% among millions of vectors, less among fewer, and closer
-    pairs are missed more rarely.
+    pairs are missed more rarely. That holds from about 16 dimensions on; of vectors with only two or three, many pairs
+    are missed.
+
+    Rows that share a ``vec_id`` or have none are vectors of their own. A null is never a component's id unless none of
+    its vectors has one; then all of them are kept.
     """
-    same = [F.xxhash64("embedding"), F.xxhash64("embedding", F.lit(1))]
+    # The constant comes first, so that vectors with the same first hash don't have the same second one too.
+    same = [F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")]
     usable = _usable(vectors["embedding"])
     rows = vectors.select("vec_id", *[F.when(usable, h).alias(f"h{i}") for i, h in enumerate(same)],
                           F.when(usable, F.col("embedding")).alias("embedding"))
     classes = staged(rows.where("h0 IS NOT NULL").groupBy("h0", "h1")
-                     .agg(F.min("vec_id").alias("class_id"), F.count("*").alias("members"),
-                          F.first("embedding").alias("embedding")), "vectors")
+                     .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("members"),
+                          F.first("embedding").alias("embedding"))
+                     .withColumn("class_id", F.monotonically_increasing_id()), "vectors")
     count = max(1, classes.count())
     share = min(0.1, FILTER_VECTORS / count)
     per_vector = filters_per_vector(share, min_cosine)
@@ -219,15 +225,17 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     keys = ["dims", "filter", "low", "high"]
     found = staged(_links(cells.repartition(*keys).sortWithinPartitions(*keys), min_cosine), "vector-links")
     links = found.groupBy("class_id").agg(F.round(F.sum("links")).cast("long").alias("links"))
-    reached = connected_components(found.select("class_id", "reached"))
-    decided = (classes.select("h0", "h1", "class_id", "members").join(links, "class_id", "left")
-               .join(reached.withColumnRenamed("id", "class_id"), "class_id", "left")
+    reached = connected_components(found.select("class_id", "reached")).toDF("class_id", "group")
+    firsts = (classes.select("class_id", "first_id").join(reached, "class_id").groupBy("group")
+              .agg(F.min("first_id").alias("group_id")))
+    decided = (classes.select("h0", "h1", "class_id", "members", "first_id").join(links, "class_id", "left")
+               .join(reached.join(firsts, "group"), "class_id", "left")
                .select("h0", "h1", (F.col("members") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                       F.coalesce("component_id", "class_id").alias("component_id")))
+                       F.coalesce("group_id", "first_id").alias("component_id")))
     component = F.coalesce("component_id", "vec_id")
     return rows.drop("embedding").join(decided, ["h0", "h1"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"))
+        F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
 def run_vector_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,6 +147,50 @@ def test_copies_of_a_page_are_not_boilerplate(spark):
     assert texts.count("a copied page\nwith two lines") == 30
 
 
+def test_versions_of_an_article_keep_their_text(spark):
+    article = [f"sentence {i} of an article that stands on the site twice" for i in range(20)]
+    changed = [*article[:7], "a sentence that was changed later", *article[8:]]
+    other = [[f"line {j} of page {i}, which has text of its own" for j in range(6)] for i in range(36)]
+    rows = [(i, "\n".join(["Home", "Updated today.", *lines])) for i, lines in enumerate([article, changed, *other])]
+    found = {r.doc_id: r.text.split("\n") for r in line_dedup.drop_boilerplate(documents(spark, rows)).collect()}
+    assert found == dict(enumerate([article, changed, *other]))
+
+
+def kept_lines(pages, max_ratio=0.05, min_pages=2, share=0.8):
+    """The lines that stay on the pages of one site, by comparing all pages."""
+    own = [list(dict.fromkeys(x.strip(" ") for x in text.split("\n") if x.strip(" "))) for text in dict.fromkeys(pages)]
+
+    def common(groups):
+        count = Counter(line for group in groups for line in group)
+        return {line for line, n in count.items() if n >= min_pages and n > max_ratio * len(groups)}
+
+    on = Counter(line for lines in own for line in lines)
+    of_copies, others = set(), []
+    for lines in own:
+        shared = [line for line in lines if on[line] > 1]
+        if shared and len(shared) >= share * len(lines) and sum(map(len, shared)) >= share * sum(map(len, lines)):
+            of_copies |= set(lines)
+        else:
+            others.append(lines)
+    dropped = common(others + ([of_copies] if of_copies else []))
+    return ["\n".join(x for x in text.split("\n") if x.strip(" ") not in dropped or not x.strip(" ")) for text in pages]
+
+
+def test_line_dedup_of_random_sites_matches_the_plain_version(spark):
+    random = np.random.default_rng(3)
+    sites = {}
+    for site in range(12):
+        menu = [f" menu {i} " for i in range(random.integers(0, 5))]
+        articles = [[f"{site} text {a} {i}" * random.integers(1, 4) for i in range(random.integers(1, 12))] for a in range(25)]
+        sites[str(site)] = []
+        for _ in range(random.integers(1, 45)):
+            lines = [*menu, *articles[random.integers(0, 25)], ""]
+            sites[str(site)].append("\n".join(line for line in lines if random.random() > 0.1))
+    rows = [(i, text, site) for i, (site, text) in enumerate((s, t) for s, texts in sites.items() for t in texts)]
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(documents(spark, rows)).collect()}
+    assert [found[i] for i in range(len(rows))] == [text for texts in sites.values() for text in kept_lines(texts)]
+
+
 def test_line_dedup_of_odd_rows(spark):
     docs = with_clashes(odd_documents(spark))
     found = line_dedup.drop_boilerplate(docs, min_pages=1, max_ratio=0.9)

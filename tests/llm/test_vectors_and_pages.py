@@ -173,3 +173,16 @@ def test_every_page_gives_its_words(spark, small_dir):
     assert all("<p>" not in r.text and "track(" not in r.text for r in rows)
     odd = spark.createDataFrame([(1, None, None, "x"), (1, "u", "<p>a", "x")], PAGES)
     assert {(r.page_id, r.text) for r in html_text.extract_text(odd).collect()} == {(1, ""), (1, "a")}
+
+
+def test_vectors_with_repeated_and_missing_ids(spark):
+    random = np.random.default_rng(11)
+    a, b = random.normal(size=(2, 64))
+    near = lambda v: (v + 0.02 * random.normal(size=64)).tolist()
+    rows = [(7, near(a)), (7, near(a)), (7, near(b)), (None, near(a)), (3, near(b)), (None, random.normal(size=64).tolist()),
+            (None, None)]
+    found = vector_dedup.link_vectors(spark.createDataFrame([(*r, "x") for r in rows], VECTORS)).collect()
+    key = lambda row: tuple((x is None, x) for x in row)
+    expected = [(7, 2, 7, True), (7, 2, 7, True), (None, 2, 7, False), (7, 1, 3, False), (3, 1, 3, True), (None, 0, None, True),
+                (None, 0, None, True)]
+    assert sorted(map(tuple, found), key=key) == sorted(expected, key=key)
