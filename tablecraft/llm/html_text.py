@@ -24,7 +24,8 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+"""
     r"""(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+|(?=>))|(?!\s*+=)))*+)>|<[!?/][^>]*>""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+)))?""")
-_UNSHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_REMOVED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(\w+)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -58,21 +59,34 @@ _CELL = 60
 
 
 class _Element:
-    """An open element. ``parts`` holds what it has shown so far: (text, line ends around it), 0 for running text."""
+    """An open element. ``parts`` holds what it has shown so far: (text, line ends around it), 0 for running text.
 
-    __slots__ = ("tag", "shown", "parts", "rows", "number")
+    What is in a ``removed`` element never shows; in one that isn't ``shown``, elements can still be made visible.
+    ``number`` is that of a list item, or of the last item of a list.
+    """
 
-    def __init__(self, tag: str, shown: bool, number: int | None = None):
-        self.tag, self.shown, self.parts, self.rows, self.number = tag, shown, [], [], number
+    __slots__ = ("tag", "shown", "removed", "parts", "rows", "number")
 
+    def __init__(self, tag: str, shown: bool, removed: bool = False, number: int | None = None):
+        self.tag, self.shown, self.removed, self.number = tag, shown, removed, number
+        self.parts, self.rows = [], []
 
-def _shown(tag: str, attributes: str) -> bool:
-    if tag in _HIDDEN:
-        return False
-    if "hidden" not in attributes.lower() and "none" not in attributes.lower():
-        return True
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
-    return "hidden" not in found and not _UNSHOWN.search(found.get("style", ""))
+
+def _opened(tag: str, attributes: str, around: _Element) -> _Element:
+    """An element inside another one, with what its attributes say."""
+    removed, shown, number = around.removed or tag in _HIDDEN, around.shown, None
+    low = attributes.lower()
+    if "hidden" in low or "style" in low or "start" in low:
+        found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+        style = found.get("style", "")
+        removed = removed or "hidden" in found or bool(_REMOVED.search(style))
+        if visibility := _VISIBILITY.search(style):
+            shown = visibility[1].lower() not in ("hidden", "collapse")
+        if tag == "ol" and re.fullmatch(r"\s*-?[0-9]{1,9}\s*", found.get("start", "")):
+            number = int(found["start"]) - 1
+    if tag == "li" and around.tag == "ol":
+        number = around.number = (around.number or 0) + 1
+    return _Element(tag, shown and not removed, removed, number)
 
 
 def _layout(parts: list[tuple[str, int]], keep_space: bool = False) -> str:
@@ -108,25 +122,33 @@ def _layout(parts: list[tuple[str, int]], keep_space: bool = False) -> str:
     return "".join(out)
 
 
+def _cell(parts: list[tuple[str, int]]) -> str:
+    """The text of a table cell: on one line, unless it holds blocks, as cells do that only place parts of a page."""
+    text = _layout(parts)
+    return text if any(ends for _, ends in parts) else _SPACE.sub(" ", text)
+
+
 def _table(rows: list[list[str]]) -> str:
+    """Rows with aligned cells; cells of several lines follow each other."""
     widths = Counter()
     for row in rows:
         for i, cell in enumerate(row):
             if len(cell) <= _CELL:
                 widths[i] = max(widths[i], len(cell))
-    return "\n".join("  ".join(c.ljust(widths[i]) for i, c in enumerate(row)).rstrip() for row in rows if any(row))
+    return "\n".join("\n".join(filter(None, row)) if any("\n" in cell for cell in row) else
+                     "  ".join(c.ljust(widths[i]) for i, c in enumerate(row)).rstrip() for row in rows if any(row))
 
 
 def _close(stack: list[_Element], open_tags: Counter) -> None:
     """Lay out the innermost element and hand its text to the one around it."""
     element = stack.pop()
     open_tags[element.tag] -= 1
-    if not element.shown:
+    if element.removed:
         return
     tag, around = element.tag, stack[-1]
-    if tag in ("td", "th"):
-        row = next((e for e in reversed(stack) if e.tag in ("tr", "table")), around)
-        row.rows.append([_SPACE.sub(" ", _layout(element.parts))])
+    if tag in ("td", "th") and (open_tags["tr"] > 0 or open_tags["table"] > 0):
+        row = next(e for e in reversed(stack) if e.tag in ("tr", "table"))
+        row.rows.append([_cell(element.parts)])
     elif tag == "tr" and open_tags["table"]:
         table = next(e for e in reversed(stack) if e.tag == "table")
         table.rows.append([cell for cells in element.rows for cell in cells])
@@ -134,9 +156,11 @@ def _close(stack: list[_Element], open_tags: Counter) -> None:
     elif tag in _BLOCKS:
         text = _layout(element.parts, tag == "pre")
         if element.rows:
-            text = "\n".join(filter(None, [text, _table(element.rows)]))
+            # The cells of a row without a table still lie in one row.
+            rows = [[cell for cells in element.rows for cell in cells]] if tag == "tr" else element.rows
+            text = "\n".join(filter(None, [text, _table(rows)]))
         if tag == "li" and text:
-            mark = f"{element.number}. " if element.number else "- "
+            mark = "- " if element.number is None else f"{element.number}. "
             text = mark + text.replace("\n", "\n" + " " * len(mark))
         around.parts.append((text, 1 if tag in _LISTS and around.tag == "li" else _BLOCKS[tag]))
     else:
@@ -188,10 +212,7 @@ def visible_text(page: str | None) -> str:
             elif tag == "hr" and stack[-1].shown:
                 stack[-1].parts.append(("", 2))
         elif len(stack) < _DEPTH:
-            around, number = stack[-1], None
-            if tag == "li" and around.tag == "ol":
-                number = around.number = (around.number or 0) + 1
-            stack.append(_Element(tag, around.shown and _shown(tag, attributes), number))
+            stack.append(_opened(tag, attributes, stack[-1]))
             open_tags[tag] += 1
     add(page[at:])
     while len(stack) > 1:

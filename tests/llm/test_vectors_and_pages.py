@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import math
 from collections import Counter
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
@@ -156,12 +157,46 @@ def test_no_pages_make_no_captures(spark, tmp_path):
     ("<p>unclosed <a href=\"x>", "unclosed <a href=\"x>"), ("<textarea><b>raw</b></textarea>", "<b>raw</b>"),
     ("<img alt='Bob's car'>First sentence. <b>Second</b> one doesn't show.</p>", "First sentence. Second one doesn't show."),
     ("<a title=it's href=/b/>one</a> <i \">two</i> <b class = 'x>y' id=>three</b'> isn't", "one two three isn't"),
+    ("<b><td>Hello</td></b> x", "Hello x"), ("<tr><td>a<td>b</tr>c", "a  b\nc"),
+    ("<div style='visibility: hidden'>a<b style='visibility:visible'>b</b><p>c</div>d", "b\nd"),
+    ("<div style='display:none'><b style='visibility:visible'>b</b></div>d", "d"),
+    ("<table><tr><td><h1>Title</h1><p>One.<p>Two.<ul><li>x<li>y</ul><td>side</table>end",
+     "Title\n\nOne.\n\nTwo.\n\n- x\n- y\nside\n\nend"),
+    ("<table><tr><td>a<br>b<td>c<tr><td>dddd<td><p>e</table>", "a b   c\ndddd  e"),
+    ("<ol start=5><li>a<li>b</ol><ol start='0'><li>c</ol><ol start=x><li>d</ol>", "5. a\n6. b\n\n0. c\n\n1. d"),
     ("<p title='a'b' hidden>x</p><p title=don't style='display:none'>y</p><p title='> hidden'>z", "z"),
 ])
 def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
 
 
+class Letters(HTMLParser):
+    """How often each letter stands on a page, outside of what never shows, by the standard library's parser."""
+
+    def __init__(self, page):
+        super().__init__(convert_charrefs=True)
+        self.inside, self.letters = [], Counter()
+        self.feed(page)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        if tag in ("script", "style", "title"):
+            self.inside.append(tag)
+
+    def handle_endtag(self, tag):
+        if tag in self.inside:
+            self.inside.remove(tag)
+
+    def handle_data(self, data):
+        if not self.inside:
+            self.letters.update(filter(str.isalpha, data))
+
+
+def test_all_text_of_the_pages_is_kept(spark, mid_dir):
+    for page in spark.read.parquet(f"{mid_dir}/pages.parquet").where("html IS NOT NULL").collect():
+        assert Counter(filter(str.isalpha, html_text.visible_text(page.html))) == Letters(page.html).letters, page.page_id
+
+
 def test_deep_and_long_pages():
     assert html_text.visible_text("<div><b>" * 50_000 + "deep") == "deep"
     assert html_text.visible_text("<p>word</p>" * 50_000).count("word") == 50_000
