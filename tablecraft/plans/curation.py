@@ -40,7 +40,7 @@ def write_curated(curated: DataFrame, path: str) -> tuple[str, str]:
     return f"{path}/status=good", f"{path}/status=rejected"
 
 
-def run_curate_security_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_curate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from tablecraft.session import work_path
     t = {n: load(spark, data_dir, n) for n in ("lineitem", "part", "supplier", "nation", "orders")}
     curated = curate_lines(t["lineitem"], t["part"], t["supplier"], t["nation"], t["orders"])

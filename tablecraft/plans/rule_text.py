@@ -21,9 +21,11 @@ Format:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.sources.tables import load
+
 # Token kinds in listing order, and the kinds each token condition type lists.
 TOKEN_KINDS = ["feature", "feature_set", "model", "model_set"]
 KINDS_BY_TYPE = {"F": ["feature", "feature_set"], "M": ["model", "model_set"], "MF": TOKEN_KINDS}
@@ -79,9 +81,11 @@ def param_bodies(conditions: DataFrame, params: DataFrame, values: DataFrame) ->
 
 
 def render_rules(rules: DataFrame, clauses: DataFrame, conditions: DataFrame, tokens: DataFrame, params: DataFrame,
-                 values: DataFrame, rev_level: int, start: int = 1, end: int | None = None) -> DataFrame:
+                 values: DataFrame, rev_level: int | str, start: int = 1, end: int | None = None) -> DataFrame:
     """One row per rule: ``rule_id`` and ``rule_text`` (NULL for an unknown revision level).
 
+    ``rev_level`` is the revision level of all rules, or the column of ``rules`` that holds it; a NULL there is level 0.
+
     ``start`` and ``end`` ask for a slice of the text, both counted from 1; without ``end`` it goes to the last
     character.
     """
@@ -106,6 +110,31 @@ def render_rules(rules: DataFrame, clauses: DataFrame, conditions: DataFrame, to
                     F.struct("clause_no", F.coalesce("clause_text", F.lit("")).alias("t")))).alias("cl")))
     text = F.array_join(F.transform("cl", lambda x: x["t"]), " OR \n")
     sliced = F.substring(text, start, 2 ** 31 - 1 if end is None else max(end - start + 1, 0))
-    valid = F.lit(rev_level in VALID_REVISIONS)
-    return rules.select("rule_id").distinct().join(per_rule, "rule_id", "left").select(
-        "rule_id", F.when(valid, F.coalesce(sliced, F.lit(""))).alias("rule_text"))
+    level = F.coalesce(F.col(rev_level), F.lit(0)) if isinstance(rev_level, str) else F.lit(rev_level)
+    known = rules.select("rule_id", level.isin(*VALID_REVISIONS).alias("valid")).distinct()
+    return known.join(per_rule, "rule_id", "left").select(
+        "rule_id", F.when(F.col("valid"), F.coalesce(sliced, F.lit(""))).alias("rule_text"))
+
+
+def rule_tables(records: DataFrame) -> dict[str, DataFrame]:
+    """The tables that :func:`render_rules` takes from one table that holds records of all types, each of which names the
+    record it belongs to as its parent."""
+    def of(record_type: str, parent: str, name: str | None = None, **columns: str) -> DataFrame:
+        rows = records.where(F.col("record_type") == record_type)
+        own = [F.col("record_id").alias(name)] if name else []
+        return rows.select(F.col("parent_id").alias(parent), *own, *[F.expr(e).alias(c) for c, e in columns.items()])
+
+    parameters = of("rule_parameters", "cond_id", code="parameter", obsolete="obsolete = 1", operator="operator", expected="expected")
+    return {
+        "rules": of("rules", "_", "rule_id", revision_level="revision_level"),
+        "clauses": of("rule_clauses", "rule_id", "clause_id", clause_no="clause_no"),
+        "conditions": of("rule_conditions", "clause_id", "cond_id", cond_no="condition_no", owning="owning = 1",
+                         negated="negated = 1", cond_type="condition_type"),
+        "tokens": of("rule_tokens", "cond_id", kind="token_source", token="token", obsolete="obsolete = 1"),
+        "params": parameters.drop("expected"),
+        "values": parameters.select("cond_id", F.posexplode("expected").alias("value_order", "value")),
+    }
+
+
+def run_render_rule_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return render_rules(**rule_tables(load(spark, data_dir, "rule_records")), rev_level="revision_level")

@@ -1,10 +1,12 @@
 import pytest
 
-from tablecraft.plans import curation
+from tablecraft.plans import curation, securities
 from tests.oracle import assert_matches_sql
 
-CASES = [(curation.run_curate_security_master, curation.CURATE_SQL),
-         (curation.run_entity_pairs, curation.ENTITY_PAIRS_SQL)]
+CASES = [(curation.run_curate_order_lines, curation.CURATE_SQL),
+         (curation.run_entity_pairs, curation.ENTITY_PAIRS_SQL),
+         (securities.run_curate_security_master, securities.CURATE_SECURITIES_SQL),
+         (securities.run_card_accounts, securities.CARD_ACCOUNTS_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])

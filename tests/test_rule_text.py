@@ -1,3 +1,4 @@
+from tablecraft.plans import rule_text
 from tablecraft.plans.rule_text import render_rules
 
 
@@ -70,3 +71,22 @@ def test_rule_text_matches_hand_rendering(spark):
     for rev, start, end in [(1, 1, 4000), (0, 5, 30), (7, 1, 10)]:
         got = {r.rule_id: r.rule_text for r in render_rules(*dfs, rev, start, end).collect()}
         assert got == _brute(rules, clauses, conds, tokens, params, values, rev, start, end)
+
+
+def test_rules_of_a_record_table(spark):
+    # Made-up records: two rules with a clause each, and one without.
+    columns = ("record_id long, record_type string, parent_id long, revision_level int, clause_no int, condition_no int, owning int, "
+               "negated int, condition_type string, token_source string, token string, obsolete int, parameter string, "
+               "operator string, expected array<string>")
+    none = {c.split()[0]: None for c in columns.split(", ")}
+    rows = [dict(record_id=1, record_type="rules", revision_level=1), dict(record_id=2, record_type="rules"),
+            dict(record_id=3, record_type="rules", revision_level=7), dict(record_id=4, record_type="rules", revision_level=0),
+            dict(record_id=10, record_type="rule_clauses", parent_id=1, clause_no=1),
+            dict(record_id=11, record_type="rule_clauses", parent_id=2, clause_no=1),
+            dict(record_id=20, record_type="rule_conditions", parent_id=10, condition_no=1, owning=0, negated=0, condition_type="F"),
+            dict(record_id=21, record_type="rule_conditions", parent_id=11, condition_no=1, owning=0, negated=1, condition_type="P"),
+            dict(record_id=30, record_type="rule_tokens", parent_id=20, token_source="feature", token="AB", obsolete=1),
+            dict(record_id=31, record_type="rule_parameters", parent_id=21, obsolete=0, parameter="SIZE", operator="<=", expected=["5"])]
+    records = spark.createDataFrame([tuple((none | row).values()) for row in rows], columns)
+    found = rule_text.render_rules(**rule_text.rule_tables(records), rev_level="revision_level").collect()
+    assert {r.rule_id: r.rule_text for r in found} == {1: "W/ *AB\n", 2: "N/ SIZE  <=  5\n", 3: None, 4: ""}
