@@ -4,7 +4,9 @@ Each source gets a target number of words. Where the target is more than the sou
 taken whole as many times as fits; what remains is a sample. Documents are ranked by their random odds divided by
 the odds of their inclusion, ``(u / (1 - u)) / (p / (1 - p))``, and taken in that order until the source has its
 words. The size of the sample is fixed, so the mix does not drift from its targets as independent draws would.
-All steps are DataFrame operations.
+
+Long documents are likelier to be in the sample than short ones of their source, as a model learns more from one long
+text than from as many words in scraps. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -52,20 +54,37 @@ def _order(doc_id: Column, seed: int) -> Column:
     return unit_hash(F.lit(seed), doc_id)
 
 
-def _odds(u: Column) -> Column:
-    """A document's random odds divided by the odds of its inclusion; null where the source takes no sample."""
+def _length_score(size: Column) -> Column:
+    """From 0 for an empty document over 1/2 for one of its source's mean size towards 1."""
+    return size / (size + F.col("mean_size"))
+
+
+def inclusion_chance(size: Column) -> Column:
+    """A document's chance to be in the sample, from its size and the columns of its source.
+
+    ``chance`` is the share of the source's words that the sample takes. Documents deviate from it by their length; the
+    deviations cancel out over the words of the source, so the expected words of the sample are what is wanted, and the
+    result stays between 0 and 1 by itself.
+    """
     chance = F.col("chance")
-    return F.when(chance > 0, (u / (1 - u)) * ((1 - chance) / chance))
+    return chance * (1 + (1 - chance) * (_length_score(size) - F.col("mean_score")))
+
+
+def _odds(u: Column, size: Column) -> Column:
+    """A document's random odds divided by the odds of its inclusion; null where the source takes no sample."""
+    p = inclusion_chance(size)
+    return F.when(F.col("chance") > 0, (u / (1 - u)) * ((1 - p) / p))
 
 
-def _copies(u: Column, has_words: Column) -> Column:
-    sampled = F.coalesce((_odds(u) <= F.col("cut")) & has_words, F.lit(False))
+def _copies(u: Column, size: Column) -> Column:
+    sampled = F.coalesce((_odds(u, size) <= F.col("cut")) & (size > 0), F.lit(False))
     return (F.col("certain") + sampled.cast("int")).cast("int")
 
 
 def source_cuts(sizes: DataFrame, weights: tuple[float, ...], max_copies: int, seed: int) -> DataFrame:
     """How each source is taken, one row each: ``source_size`` and ``target`` in words, the ``certain`` copies of
-    every document, the ``chance`` of another one, and the ``cut``: the largest ranking value that is still sampled.
+    every document, what :func:`inclusion_chance` needs for another one, and the ``cut``: the largest ranking value that
+    is still sampled.
 
     ``sizes`` has ``doc_id``, ``source`` and ``size`` and is read several times.
     """
@@ -73,18 +92,25 @@ def source_cuts(sizes: DataFrame, weights: tuple[float, ...], max_copies: int, s
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     certain = F.floor(share + 1e-9)
     targets = targets.withColumns({"certain": certain, "chance": F.greatest(share - certain, F.lit(0.0))})
+    with_words = sizes.where("size > 0")
+    means = with_words.groupBy("source").agg(F.avg("size").alias("mean_size"))
+    same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
+    scores = (with_words.alias("d").join(means.alias("m"), same("d", "m")).groupBy("m.source", "mean_size")
+              .agg((F.sum(F.col("size") * _length_score(F.col("size"))) / F.sum("size")).alias("mean_score")))
+    targets = staged(targets.alias("t").join(scores.alias("s"), same("t", "s"), "left")
+                     .select("t.*", "mean_size", "mean_score"), "targets")
     u = _order(F.col("doc_id"), seed)
     wanted = F.col("target") - F.col("certain") * F.col("source_size")
-    ranked = staged(sizes.where("size > 0").alias("d")
-                    .join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).where("chance > 0")
-                    .select("doc_id", "size", "rank", u.alias("u"), _odds(u).alias("odds"), wanted.alias("wanted")),
-                    "ranked")
-    # Within a source the odds rise with u, so bins of u keep the order and are equally full.
-    ordered = total_before(ranked, "rank", "u", "size", ["odds", "doc_id", "size"], "before")
+    # Odds as a number in [0, 1) that keeps their order and is about uniform within a source.
+    scaled = F.col("odds") * F.col("chance") / (1 - F.col("chance"))
+    ranked = staged(with_words.alias("d").join(targets.alias("t"), same("d", "t")).where("chance > 0")
+                    .select("doc_id", "size", "rank", "chance", _odds(u, F.col("size")).alias("odds"), wanted.alias("wanted"))
+                    .withColumn("place", scaled / (1 + scaled)), "ranked")
+    ordered = total_before(ranked, "rank", "place", "size", ["odds", "doc_id", "size"], "before")
     cuts = (ordered.where(F.col("before") + F.col("size") / 2 <= F.col("wanted"))
             .groupBy("rank").agg(F.max("odds").alias("cut")))
-    return staged(targets.join(cuts, "rank", "left")
-                  .select("source", "source_size", "target", "certain", "chance", "cut"), "cuts")
+    return staged(targets.join(cuts, "rank", "left").select(
+        "source", "source_size", "target", "certain", "chance", "mean_size", "mean_score", "cut"), "cuts")
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
@@ -102,7 +128,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies:
     """
     sizes = _sizes(docs)
     cuts = source_cuts(sizes, weights, max_copies, seed)
-    copies = _copies(_order(F.col("doc_id"), seed), F.col("size") > 0)
+    copies = _copies(_order(F.col("doc_id"), seed), F.col("size"))
     return (sizes.alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
             .select("doc_id", "d.source", "size", "source_size", "target", copies.alias("copies"),
                     (copies * F.col("size")).alias("taken")))
@@ -116,8 +142,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int =
     """
     cuts = source_cuts(_sizes(docs), weights, max_copies, seed)
     rows = docs.select(F.struct("*").alias("row"))
-    copies = _copies(_order(F.col("row.doc_id"), seed), F.coalesce(F.col("row.text").rlike(WORD), F.lit(False)))
-    return (rows.join(cuts, F.col("row.source").eqNullSafe(F.col("source"))).withColumn("copies", copies)
+    copies = _copies(_order(F.col("row.doc_id"), seed), F.col("size"))
+    return (rows.withColumn("size", word_count(F.col("row.text")))
+            .join(cuts, F.col("row.source").eqNullSafe(F.col("source"))).withColumn("copies", copies)
             .where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*"))
 
 

@@ -237,6 +237,27 @@ def test_targets_stop_at_three_times_a_source(spark):
     assert found["a"] == (30.0, 10)
 
 
+def test_documents_are_taken_as_often_as_their_chance(spark):
+    lengths = [5] * 400 + [20] * 300 + [80] * 100
+    docs = documents(spark, [(i, "w " * n, "a") for i, n in enumerate(lengths)] + [(9000 + i, "w " * 50, "b") for i in range(400)])
+    docs = mixing.staged(docs, "docs")
+    mean = sum(lengths) / len(lengths)
+    score = lambda n: n / (n + mean)
+    mean_score = sum(n * score(n) for n in lengths) / sum(lengths)
+    taken, words, seeds = Counter(), [], 10
+    for seed in range(seeds):
+        rows = mixing.plan_mix(docs, weights=(1.0, 5.0), seed=seed).where("source = 'a'").collect()
+        taken.update(r.size for r in rows if r.copies)
+        words.append(sum(r.taken for r in rows))
+    chance = rows[0].target / rows[0].source_size
+    assert 0.2 < chance < 0.8 and max(abs(w - rows[0].target) for w in words) <= 40
+    for n, count in Counter(lengths).items():
+        expected = chance * (1 + (1 - chance) * (score(n) - mean_score))
+        spread = (expected * (1 - expected) / (count * seeds)) ** 0.5
+        assert taken[n] / (count * seeds) == pytest.approx(expected, abs=4 * spread + 0.01), n
+    assert taken[80] / 100 > 1.3 * taken[5] / 400
+
+
 def test_mix_of_odd_rows_repeats_rows_as_planned(spark):
     docs = with_clashes(odd_documents(spark))
     plan = Counter()
