@@ -134,18 +134,19 @@ def name_like(providers: DataFrame, prefix_pattern: str = "Ka%", excluded_patter
 # ---------------------------------------------------------------------------------------------------------------
 # Jobs over a data folder
 
-def _save(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _save(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Replace the table at ``path``, or write a new one where no path is given."""
     from tablecraft.plans.claims import save_table
     from tablecraft.session import work_path
-    return save_table(df, work_path(spark, name))
+    return save_table(df, path or work_path(spark, name))
 
 
-def run_clean_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _save(spark, clean_providers(load(spark, data_dir, "providers")), "clean-providers")
+def run_clean_providers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    return _save(spark, clean_providers(load(spark, data_dir, "providers")), "clean-providers", path)
 
 
-def run_standardize_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _save(spark, standardize_links(load(spark, data_dir, "affiliations")), "standard-affiliations")
+def run_standardize_affiliations(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    return _save(spark, standardize_links(load(spark, data_dir, "affiliations")), "standard-affiliations", path)
 
 
 def run_provider_role_counts(spark: SparkSession, data_dir: str) -> DataFrame:

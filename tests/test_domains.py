@@ -52,3 +52,9 @@ def test_roll_rates_and_readmissions_match_sql(spark, mid_dir, odd_dir):
         assert_matches_sql(accounts.run_delinquency_roll_rates(spark, folder), folder, accounts.ROLL_RATES_SQL)
         assert_matches_sql(accounts.run_account_balance_changes(spark, folder), folder, accounts.BALANCE_CHANGES_SQL)
         assert_matches_sql(claims.run_hospital_readmissions(spark, folder), folder, claims.READMISSIONS_SQL)
+
+
+def test_cleaned_providers_replace_the_earlier_table(spark, small_dir, tmp_path):
+    for _ in range(2):
+        saved = providers.run_clean_providers(spark, small_dir, str(tmp_path / "providers"))
+        assert saved.count() == spark.read.parquet(f"{small_dir}/providers.parquet").count()
