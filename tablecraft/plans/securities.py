@@ -42,16 +42,20 @@ def curate_securities(records: DataFrame) -> DataFrame:
         *SECURITY_COLUMNS, "issuer", *COUNTRIES.values(), *CURRENCIES.values(), "status", "reasons")
 
 
+def known_cards(records: DataFrame) -> DataFrame:
+    """One row per card (``card_13``) with what the account systems know of it; of each fact, the system with the smallest
+    priority that knows it is believed."""
+    known = lambda c: F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("priority"))).alias(c)
+    return of_type(records, "card_profiles").groupBy(F.trim("card_13").alias("card_13")).agg(*map(known, CARD_FACTS))
+
+
 def card_accounts(records: DataFrame) -> DataFrame:
-    """Every card transaction with what the account systems know of its card; of each fact, the system with the smallest
-    priority that knows it is believed.
+    """Every card transaction with what the account systems know of its card.
 
     Transactions carry 15 digits, of which the 12th and the last don't name the card; the systems leave those out.
     """
-    known = lambda c: F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("priority"))).alias(c)
-    cards = of_type(records, "card_profiles").groupBy(F.trim("card_13").alias("card_13")).agg(*map(known, CARD_FACTS))
-    found = join_normalized(of_type(records, "card_transactions").select("record_id", "reference_no", "card_15"), cards,
-                            splice_key(F.trim("card_15"), [(1, 11), (13, 14)]), F.col("card_13"), "left")
+    found = join_normalized(of_type(records, "card_transactions").select("record_id", "reference_no", "card_15"),
+                            known_cards(records), splice_key(F.trim("card_15"), [(1, 11), (13, 14)]), F.col("card_13"), "left")
     return found.select("record_id", "reference_no", "card_13", *CARD_FACTS)
 
 

@@ -19,6 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.session import configure
+from tablecraft.sources.tables import load
+
+#: Feeds of the vehicles, as named in their files.
+VEHICLE_FEEDS = ["Trip-Detail", "RVD"]
 
 
 def feed_of(path: Column, feeds: Sequence[str]) -> Column:
@@ -78,3 +82,16 @@ def melt_telemetry(spark: SparkSession, folder: str, feeds: Sequence[str], row_t
                .groupBy("path").agg(F.min_by("line", "_pos").alias("header")))
     data = lines.join(headers, "path").filter(F.col("line") != F.col("header")).select("path", "header", "line")
     return melt_lines(data, feeds, row_time_col)
+
+
+def melt_stored_files(files: DataFrame, feeds: Sequence[str], row_time_col: str = "time_stamp") -> DataFrame:
+    """Melt CSV files kept as rows of ``path`` and ``content``. Files without text or with only a header give no rows."""
+    lines = F.filter(F.split("content", "\r?\n"), lambda line: line != "")
+    split = files.select("path", lines.alias("lines")).select("path", F.get("lines", F.lit(0)).alias("header"),
+                                                               F.explode("lines").alias("line"))
+    return melt_lines(split.where(F.col("line") != F.col("header")), feeds, row_time_col)
+
+
+def run_telemetry_melt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cells of the vehicles' telemetry files in one long table."""
+    return melt_stored_files(load(spark, data_dir, "telemetry_files"), VEHICLE_FEEDS)

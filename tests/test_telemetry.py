@@ -1,6 +1,6 @@
 import os
 
-from tablecraft.plans.telemetry import melt_telemetry
+from tablecraft.plans.telemetry import VEHICLE_FEEDS, melt_stored_files, melt_telemetry, run_telemetry_melt
 
 
 def _brute_force(folder, feeds, row_time_col="time_stamp"):
@@ -71,3 +71,20 @@ def test_quoted_and_short_lines(spark, tmp_path):
                    ("t2", "note"): "null", ("t2", "speed, kmh"): "null", ("t2", "time_stamp"): "t2",
                    (None, "note"): "only", (None, "speed, kmh"): "null", (None, "time_stamp"): "null",
                    ("t3", "note"): '"x" y', ("t3", "speed, kmh"): "6", ("t3", "time_stamp"): "t3"}
+
+
+def test_stored_files_match_brute_force_and_the_same_files_on_disk(spark, mid_dir, tmp_path):
+    files = spark.read.parquet(f"{mid_dir}/telemetry_files.parquet").collect()
+    for file in files:
+        (tmp_path / file.path.rsplit("/", 1)[-1]).write_text(file.content)
+    found = sorted([tuple(r) for r in run_telemetry_melt(spark, mid_dir).collect()], key=str)
+    assert len(list(tmp_path.iterdir())) == len(files)
+    assert found == _brute_force(str(tmp_path), VEHICLE_FEEDS)
+    assert found == sorted([tuple(r) for r in melt_telemetry(spark, str(tmp_path), VEHICLE_FEEDS).collect()], key=str)
+
+
+def test_stored_files_without_data(spark):
+    files = spark.createDataFrame([("a/V1_RVD_1.csv", None), ("a/V2_RVD_1.csv", ""), ("a/V3_RVD_1.csv", "time_stamp,x\n"),
+                                   ("a/V4_rvd_1.csv", "x,time_stamp\r\n5,t\r\n")], "path string, content string")
+    rows = [(r.vehicle, r.row_time, r.attribute, r.value) for r in melt_stored_files(files, VEHICLE_FEEDS).collect()]
+    assert sorted(r[2:] for r in rows) == [("time_stamp", "t"), ("x", "5")]
