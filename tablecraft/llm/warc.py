@@ -15,7 +15,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.staging import staged
@@ -25,6 +25,8 @@ from tablecraft.sources.tables import load
 _END = "\r\n"
 #: Payloads from this size on are stored once; later captures of the same payload refer to the first.
 REVISIT_BYTES = 1000
+#: Equal rows of ``pages`` that one task numbers at a time.
+RUN_ROWS = 1000
 _RECORD = ("record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, "
            "captured_at string, http_head string, payload_bytes bigint, payload_digest string, payload binary")
 _TYPES = [pa.string()] * 7 + [pa.int64(), pa.string(), pa.binary()]
@@ -34,7 +36,7 @@ def _named(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``payload`` and a ``name`` that no other row has.
 
     The name is the ``page_id`` where that is unique. Other rows are also told apart by what they hold, and equal rows by
-    a number, so only equal rows need to meet.
+    a number.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     # Staged, so that Spark knows its size: pages are only shuffled where many are repeated.
@@ -44,9 +46,12 @@ def _named(pages: DataFrame) -> DataFrame:
     others = rows.where("page_id IS NULL").union(rows.join(repeated, "page_id", "left_semi"))
     held = F.concat_ws("/", F.coalesce(F.col("page_id").cast("string"), F.lit("")),
                        F.coalesce(F.sha1(F.col("url").cast("binary")), F.lit("")), F.sha1("payload"))
-    number = F.row_number().over(Window.partitionBy("held").orderBy("held")).cast("string")
-    others = others.withColumn("held", held).withColumn("name", F.concat_ws("/", "held", number)).drop("held")
-    return once.withColumn("name", F.col("page_id").cast("string")).union(others)
+    # Equal rows are counted, which needs no task to hold them all, and written out again in runs of bounded length.
+    runs = (others.groupBy(*others.columns).agg(F.count("*").alias("rows"))
+            .withColumn("from", F.explode(F.sequence(F.lit(1), "rows", F.lit(RUN_ROWS)))).repartition("page_id", "url", "from"))
+    number = F.explode(F.sequence("from", F.least("rows", F.col("from") + RUN_ROWS - 1))).alias("number")
+    others = runs.select(*others.columns, number).withColumn("name", F.concat_ws("/", held, F.col("number").cast("string")))
+    return once.withColumn("name", F.col("page_id").cast("string")).union(others.drop("number"))
 
 
 def _record_id(kind: str, name: Column) -> Column:

@@ -119,6 +119,14 @@ def test_repeated_and_null_page_ids_all_come_back(spark, tmp_path):
     assert Counter((r.record_type, r.refers_to) for r in found) == {("response", None): 9, ("revisit", 2): 3}
 
 
+def test_many_equal_pages_are_numbered_in_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RUN_ROWS", 3)
+    rows = [(1, "u", "same")] * 10 + [(None, None, None)] * 4 + [(2, "u", "same")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"))
+    found = [r.page_id for r in warc.archived_pages(warc.captures(warc.read_records(spark, str(tmp_path / "w")))).collect()]
+    assert (found.count(1), found.count(None), found.count(2)) == (10, 4, 1)
+
+
 def test_records_of_any_order_and_file_make_a_capture(spark, tmp_path):
     def record(kind, name, block, *more):
         lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", *more, f"Content-Length: {len(block)}"]
