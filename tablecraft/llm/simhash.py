@@ -80,7 +80,11 @@ def _variants(prints: DataFrame, max_bits: int) -> DataFrame:
 
 def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """All pairs (``a``, ``b``) of ``first_id`` whose distinct ``fingerprint`` values differ by at most ``max_bits``
-    bits. A pair can appear once for each segment in which it is close."""
+    bits. A pair can appear once for each segment in which it is close.
+
+    The index has 67 rows for each fingerprint with 4 bits, which Spark doesn't foresee from the size of ``prints``. The
+    join is therefore told to sort and merge, or Spark would gather one side in the driver and send it to every task.
+    """
     index = _variants(prints, max_bits)
     left = index.where("bit IS NULL OR bit = 0").select(
         "slot", "value", F.col("fingerprint").alias("f"), F.col("first_id").alias("a"))
@@ -88,7 +92,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
         "slot", "value", F.col("fingerprint").alias("g"), F.col("first_id").alias("b"))
     near = F.bit_count(F.col("f").bitwiseXOR(F.col("g"))) <= max_bits
     once = (F.col("slot") < BITS) | (F.col("f") < F.col("g"))
-    return left.join(right, ["slot", "value"]).where(near & once).select("a", "b")
+    return left.hint("merge").join(right, ["slot", "value"]).where(near & once).select("a", "b")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:

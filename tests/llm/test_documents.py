@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablecraft.llm import exact_dedup, line_dedup, mixing, packing, sharding, simhash, toxicity
@@ -101,6 +102,14 @@ def test_near_fingerprints_all_link(spark):
                      if (prints[i] ^ prints[j]).bit_count() <= 4}
 
 
+def test_fingerprint_index_is_never_sent_to_every_task(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint"), F.col("id").alias("first_id")).write.parquet(
+        f"{tmp_path}/prints")
+    links = simhash.link_fingerprints(spark.read.parquet(f"{tmp_path}/prints"), 4)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_match_brute_force(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     prints = {r.doc_id: brute_fingerprint(r.text) for r in docs.collect()}
