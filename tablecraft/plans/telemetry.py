@@ -38,32 +38,38 @@ def csv_fields(line: Column) -> Column:
     """The fields of one CSV line as an array of texts, without the quotes around them."""
     quoted = r'"[^"]*+(?:""[^"]*+)*+"'
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({quoted}(?=,|$)|[^,]*)"), 1)
-    return F.transform(fields, lambda f: F.when(f.rlike(f"^{quoted}$"), F.replace(
+    unquoted = F.transform(fields, lambda f: F.when(f.rlike(f"^{quoted}$"), F.replace(
         F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+    # Splitting is several times faster and does for lines without quotes, which are nearly all of them.
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", -1))
 
 
-def melt_lines(lines: DataFrame, feeds: Sequence[str], row_time_col: str = "time_stamp") -> DataFrame:
-    """Melt data lines, each with its file ``path`` and its file's ``header`` line."""
+def describe_files(files: DataFrame, feeds: Sequence[str], row_time_col: str = "time_stamp") -> DataFrame:
+    """What the lines of a file share, from its ``path`` and its ``header`` line: the parts of its name as ``vehicle``,
+    ``feed`` and ``file_time``, its columns' names ``attrs`` and the place ``time_at`` of the row time among them."""
     name = F.regexp_extract("path", r"([^/]+)\.[A-Za-z]+$", 1)
     feed = feed_of(F.col("path"), feeds)
     sep = F.concat(F.lit("_"), feed, F.lit("_"))
-    header = F.transform(csv_fields(F.col("header")), lambda h: F.trim(h))
-    blank_at = F.array_position(F.transform(header, lambda h: h == ""), True)
-    width = F.when(blank_at == 0, F.size(header)).otherwise(blank_at - 1).cast("int")
-    rows = lines.select(
-        F.trim(F.call_function("substring_index", name, sep, F.lit(1))).alias("vehicle"), F.trim(feed).alias("feed"),
-        F.trim(F.call_function("substring_index", name, sep, F.lit(-1))).alias("file_time"),
-        F.slice(header, 1, width).alias("attrs"), width.alias("width"), "line")
-    rows = rows.withColumn("cells", csv_fields(F.col("line")))
-    time_at = F.array_position(F.col("attrs"), row_time_col).cast("int") - 1
+    named = files.withColumn("names", F.transform(csv_fields(F.col("header")), lambda h: F.trim(h)))
+    blank_at = F.array_position("names", "")
+    width = F.when(blank_at == 0, F.size("names")).otherwise(blank_at - 1).cast("int")
+    attrs = F.slice("names", 1, width)
+    return named.select(
+        *files.columns, F.trim(F.call_function("substring_index", name, sep, F.lit(1))).alias("vehicle"),
+        F.trim(feed).alias("feed"), F.trim(F.call_function("substring_index", name, sep, F.lit(-1))).alias("file_time"),
+        attrs.alias("attrs"), (F.array_position(attrs, row_time_col).cast("int") - 1).alias("time_at"))
+
+
+def melt_lines(lines: DataFrame) -> DataFrame:
+    """Melt data lines, each with what :func:`describe_files` says of its file."""
+    rows = lines.withColumn("cells", csv_fields(F.col("line")))
     melted = rows.select(
         "vehicle", "feed", "file_time",
-        F.trim(F.get("cells", time_at)).alias("row_time"),
+        F.trim(F.get("cells", "time_at")).alias("row_time"),
         F.inline(F.arrays_zip(F.col("attrs").alias("attribute"),
-                              F.slice("cells", 1, F.col("width")).alias("value"))))
+                              F.slice("cells", 1, F.size("attrs")).alias("value"))))
     value = F.when(F.col("value").isNull() | (F.trim(F.col("value")) == ""), F.lit("null")).otherwise(F.col("value"))
-    return melted.select("vehicle", "feed", "file_time", "row_time", F.trim("attribute").alias("attribute"),
-                         value.alias("value"))
+    return melted.select("vehicle", "feed", "file_time", "row_time", "attribute", value.alias("value"))
 
 
 def melt_telemetry(spark: SparkSession, folder: str, feeds: Sequence[str], row_time_col: str = "time_stamp",
@@ -80,16 +86,17 @@ def melt_telemetry(spark: SparkSession, folder: str, feeds: Sequence[str], row_t
                      F.col("value").alias("line")).filter(F.col("line") != ""))
     headers = (lines.filter(F.col("_start") == 0).withColumn("_pos", F.monotonically_increasing_id())
                .groupBy("path").agg(F.min_by("line", "_pos").alias("header")))
-    data = lines.join(headers, "path").filter(F.col("line") != F.col("header")).select("path", "header", "line")
-    return melt_lines(data, feeds, row_time_col)
+    # Headers are parsed before the join, once for each file and not for each line.
+    data = lines.join(describe_files(headers, feeds, row_time_col), "path").filter(F.col("line") != F.col("header"))
+    return melt_lines(data)
 
 
 def melt_stored_files(files: DataFrame, feeds: Sequence[str], row_time_col: str = "time_stamp") -> DataFrame:
     """Melt CSV files kept as rows of ``path`` and ``content``. Files without text or with only a header give no rows."""
     lines = F.filter(F.split("content", "\r?\n"), lambda line: line != "")
-    split = files.select("path", lines.alias("lines")).select("path", F.get("lines", F.lit(0)).alias("header"),
-                                                               F.explode("lines").alias("line"))
-    return melt_lines(split.where(F.col("line") != F.col("header")), feeds, row_time_col)
+    split = files.select("path", lines.alias("lines")).withColumn("header", F.get("lines", F.lit(0)))
+    described = describe_files(split, feeds, row_time_col).withColumn("line", F.explode("lines"))
+    return melt_lines(described.where(F.col("line") != F.col("header")))
 
 
 def run_telemetry_melt(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,10 @@ def test_stored_files_without_data(spark):
                                    ("a/V4_rvd_1.csv", "x,time_stamp\r\n5,t\r\n")], "path string, content string")
     rows = [(r.vehicle, r.row_time, r.attribute, r.value) for r in melt_stored_files(files, VEHICLE_FEEDS).collect()]
     assert sorted(r[2:] for r in rows) == [("time_stamp", "t"), ("x", "5")]
+
+
+def test_headers_are_parsed_once_for_each_file(spark, tmp_path):
+    (tmp_path / "V1_RVD_1.csv").write_text("time_stamp,speed\n1,2\n")
+    plan = melt_telemetry(spark, str(tmp_path), ["RVD"])._jdf.queryExecution().optimizedPlan().toString()
+    above_join = plan[:plan.index("Join")]
+    assert "attrs" in above_join and "split(header" not in above_join and "regexp_extract_all(concat(,, header" not in above_join
