@@ -24,6 +24,8 @@ READING_COLUMNS = ["device_id", "reading_uts", "temperature", "humidity", "ultra
 HOURLY_COLUMNS = ["device_id", "local_date", "local_hour", *[f"avg_{m}" for m in MEASURES], "record_count"]
 LEVEL_SCHEMA_HOURLY = ("device_id bigint, local_date string, local_hour string, "
                        + ", ".join(f"avg_{m} double" for m in MEASURES) + ", record_count bigint")
+#: A task holds its readings in several hash tables, about 1 KB for each reading in all.
+READINGS_PER_TASK = 250_000
 
 
 def utc_year(uts: str | Column) -> Column:
@@ -35,7 +37,8 @@ def localize(readings: DataFrame, devices: DataFrame, calendar: DataFrame) -> Da
     """Distinct readings of active devices whose UTC year has a calendar row, with local time keys.
 
     Repeated deliveries are removed in the same exchange that groups rows by device and local hour, so the
-    hourly aggregate that follows needs no second shuffle.
+    hourly aggregate that follows needs no second shuffle. Its number of partitions follows the number of readings, so
+    that a task's memory doesn't grow with them.
     """
     active = devices.filter(F.col("active_flag") == 1).select("device_id", "gmt_offset", "dst_offset")
     cal = F.broadcast(calendar.select("year", "dst_start_uts", "dst_end_uts"))  # fixed size: one row per year
@@ -48,7 +51,8 @@ def localize(readings: DataFrame, devices: DataFrame, calendar: DataFrame) -> Da
              .withColumn("_local", local)
              .select(*READING_COLUMNS, epoch_text("_local", "yyyyMMddHH").alias("local_hour"),
                      epoch_text("_local", "yyyyMMdd").alias("local_date")))
-    return keyed.repartition("device_id", "local_hour").distinct()
+    parts = max(readings.sparkSession.sparkContext.defaultParallelism, -(-readings.count() // READINGS_PER_TASK))
+    return keyed.repartition(parts, "device_id", "local_hour").distinct()
 
 
 def hourly_means(localized: DataFrame) -> DataFrame:

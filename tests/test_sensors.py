@@ -24,3 +24,14 @@ CASES = [
 def test_sensor_queries_match_sql(spark, mid_dir, odd_dir, job, sql):
     for folder in (mid_dir, odd_dir):
         assert_matches_sql(job(spark, folder), folder, sql)
+
+
+def test_tasks_hold_a_bounded_number_of_readings(spark, monkeypatch):
+    monkeypatch.setattr(sensors, "READINGS_PER_TASK", 100)
+    readings = spark.range(5000).selectExpr(
+        "id % 7 AS device_id", "1704067200 + 600 * id AS reading_uts", "1D AS temperature", "1D AS humidity",
+        "1D AS ultrafine", "1D AS pm2_5", "1D AS aqi", "1704067200 + 600 * id AS created_uts")
+    devices = spark.range(7).selectExpr("id AS device_id", "1 AS active_flag", "1D AS gmt_offset", "2D AS dst_offset")
+    calendar = spark.sql("SELECT 2024 AS year, 1710054000L AS dst_start_uts, 1730613600L AS dst_end_uts")
+    local = sensors.localize(readings.union(readings.limit(50)), devices, calendar)
+    assert local.rdd.getNumPartitions() == 51 and local.count() == 5000
