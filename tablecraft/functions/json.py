@@ -23,7 +23,9 @@ def parse_object(value: str | Column, schema: StructType) -> Column:
     """
     v, options = col_of(value), {"allowSingleQuotes": "false"}
     closed = F.from_json(F.concat(F.lit("["), v, F.lit(',"end"]')), ArrayType(StringType()), options)
-    alone = v.rlike(r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z") & (F.size(closed) == 2) & (F.get(closed, F.lit(1)) == "end")
+    # Both conditions are on one element of an array, so that the text is parsed once for the two.
+    two = F.exists(F.array(closed), lambda a: (F.size(a) == 2) & (F.get(a, F.lit(1)) == "end"))
+    alone = v.rlike(r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z") & two
     return F.when(alone, F.from_json(v, schema, options))
 
 

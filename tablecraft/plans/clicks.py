@@ -25,9 +25,13 @@ SESSION_GAP_SECONDS = 1800
 
 def parse_clicks(log: DataFrame) -> DataFrame:
     """Log records with the parsed click: ``parsed`` (true when the value is a JSON object), ``user``,
-    ``product``, ``action`` (lower case), ``ts_text`` and ``event_ts`` (NULL when unreadable)."""
-    msg = parse_object("value", CLICK_SCHEMA)
-    return log.withColumn("_msg", msg).select(
+    ``product``, ``action`` (lower case), ``ts_text`` and ``event_ts`` (NULL when unreadable).
+
+    The message comes out of an ``explode`` of one element, as Spark doesn't move later filters before that. Each of their
+    conditions would otherwise parse the text again.
+    """
+    msg = F.explode(F.array(parse_object("value", CLICK_SCHEMA)))
+    return log.select("*", msg.alias("_msg")).select(
         *log.columns, F.col("_msg").isNotNull().alias("parsed"),
         F.col("_msg.user").alias("user"), F.col("_msg.product").alias("product"),
         F.lower(F.col("_msg.action")).alias("action"), F.col("_msg.ts").alias("ts_text"),

@@ -48,3 +48,9 @@ def test_truncated_and_non_object_values_do_not_parse(spark):
     rows = clicks.parse_clicks(_log(spark, values)).orderBy("offset").collect()
     assert [r.parsed for r in rows] == [True, False, False, False, False]
     assert rows[0].action == "browse" and rows[0].product is None
+
+
+def test_conditions_on_clicks_do_not_parse_the_text_again(spark):
+    counts = clicks.product_action_counts(clicks.parse_clicks(_log(spark, ["{}"])))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(StructField") == 1 and plan.count("from_json(ArrayType") == 1
