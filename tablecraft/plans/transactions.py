@@ -4,11 +4,15 @@ The web shop books item lines under orders with a text date and a status; stores
 taxes, a seller and a return flag. Each feed keeps its own filters, keys and signs. What is known about an account, a
 product or a seller is first gathered from its lookup tables into one row per key, so that the transactions, by far
 the largest table, are joined once for each of the three and a key that a lookup table repeats never multiplies them.
+Accounts are looked up for the orders, which are fewer than their lines, and products for the lines while these are
+still narrow, so that the lines cross the network twice: by product and by order.
 Returned, cancelled and fraudulent lines are credits with negative amounts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +41,9 @@ STANDINGS = {"1": "current", "2": "late", "3": "late", "4": "late", "5": "late",
 # Product sizes, from and to.
 SIZE_CLASSES = [(0, 15, "small"), (16, 35, "medium"), (36, 2**31 - 1, "large")]
 
+#: A task holds its store lines in hash tables and sorted, over 1 KB for each line in all.
+LINES_PER_TASK = 250_000
+
 LAYOUT = [
     "trans_id", "source_system", "feed_key", "channel", "order_ref", "line_no",
     "account_id", "account_name", "account_segment", "account_segment_code", "account_balance", "account_nation",
@@ -55,12 +62,19 @@ def _money(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("decimal(18,2)")
 
 
-def shop_feed(orders: DataFrame, items: DataFrame) -> DataFrame:
+def look_up(table: DataFrame, column: str, by_key: DataFrame) -> DataFrame:
+    """``table`` with the attributes that ``by_key`` has for the key in ``column``; its first column is the key."""
+    known = by_key.withColumnRenamed(by_key.columns[0], "_key")
+    return joins.lookup(table, known, F.col(column).cast("bigint") == F.col("_key")).drop("_key")
+
+
+def shop_feed(orders: DataFrame, items: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """Item lines whose order is known and has a status. The shop grants no discounts, adds no taxes and has no
-    sellers; a line without a subtotal is worth its price times its quantity."""
-    o = shop.unique_orders(orders).filter(F.col("order_status").isNotNull())
+    sellers; a line without a subtotal is worth its price times its quantity. ``attributes`` are columns that were
+    looked up for the orders or items before; the feed keeps them."""
+    o = shop.unique_orders(orders.filter(F.col("order_status").isNotNull()))
     i = shop.items_by_order(items, "order_item_product_id", "order_item_quantity", "order_item_subtotal",
-                            "order_item_price")
+                            "order_item_price", *[c for c in attributes if c in items.columns])
     status = normalized("order_status")
     price, ordered = _money("order_item_price"), F.to_timestamp(F.substring("order_date", 1, 19))
     return i.join(o, i["order_item_order_id"] == o["order_id"]).select(
@@ -73,21 +87,31 @@ def shop_feed(orders: DataFrame, items: DataFrame) -> DataFrame:
         _money(F.lit(0)).alias("discount_amount"), _money(F.lit(0)).alias("tax_amount"),
         status.isin(*CREDIT_STATUSES).alias("is_credit"), status.alias("status_code"),
         F.lit(None).cast("string").alias("priority"), ordered.alias("trans_ts"),
-        F.lit(None).cast("date").alias("shipped_date"))
+        F.lit(None).cast("date").alias("shipped_date"), *attributes)
 
 
-def store_feed(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def store_feed(orders: DataFrame, lines: DataFrame, attributes: Sequence[str] = (),
+               tasks: int | None = None) -> DataFrame:
     """Purchase lines whose order is known. Order and line number don't tell all lines apart, so the id also has a
-    hash of the line; exact repeats are one line."""
-    lines = lines.repartition("l_orderkey").distinct()
+    hash of the line; exact repeats are one line. ``attributes`` are columns that were looked up for the orders or lines
+    before; the feed keeps them. Lines and orders are shared out to ``tasks`` tasks, or to as many as Spark chooses."""
+    of_order = [c for c in attributes if c in orders.columns]
+    of_line = [c for c in attributes if c in lines.columns]
+    line = [c for c in lines.columns if c not in of_line]
+    if tasks:
+        lines, orders = lines.repartition(tasks, "l_orderkey"), orders.repartition(tasks, "o_orderkey")
+    else:
+        lines = lines.repartition("l_orderkey")
+    lines = lines.distinct()
     # One row per order, should the order table repeat one.
-    o = orders.groupBy("o_orderkey").agg(F.min(F.struct("o_orderdate", "o_custkey", "o_orderpriority")).alias("o"))
+    o = orders.groupBy("o_orderkey").agg(
+        F.min(F.struct("o_orderdate", "o_custkey", "o_orderpriority", *of_order)).alias("o"))
     gross = _money("l_extendedprice")
     discount = _money(gross * F.col("l_discount").cast("decimal(6,4)"))
     returned = F.coalesce(F.col("l_returnflag") == "R", F.lit(False))
     status = F.when(returned, "RETURNED").otherwise(recode(F.col("l_linestatus"), LINE_STATUSES))
     return lines.join(o, lines["l_orderkey"] == o["o_orderkey"]).select(
-        F.concat_ws("-", F.concat(F.lit("P"), "l_orderkey"), "l_linenumber", F.hex(F.xxhash64(*lines.columns)))
+        F.concat_ws("-", F.concat(F.lit("P"), "l_orderkey"), "l_linenumber", F.hex(F.xxhash64(*line)))
         .alias("trans_id"), F.lit(SOURCE_CODES["stores"]).alias("source_system"), F.lit("store").alias("channel"),
         F.col("l_orderkey").cast("bigint").alias("order_ref"), F.col("l_linenumber").cast("bigint").alias("line_no"),
         F.col("o.o_custkey").cast("bigint").alias("account_id"), F.col("l_partkey").cast("bigint").alias("product_id"),
@@ -96,7 +120,8 @@ def store_feed(orders: DataFrame, lines: DataFrame) -> DataFrame:
         gross.alias("gross_amount"), discount.alias("discount_amount"),
         _money((gross - discount) * F.col("l_tax").cast("decimal(6,4)")).alias("tax_amount"),
         returned.alias("is_credit"), status.alias("status_code"), F.col("o.o_orderpriority").alias("priority"),
-        F.col("o.o_orderdate").cast("timestamp").alias("trans_ts"), F.to_date("l_shipdate").alias("shipped_date"))
+        F.col("o.o_orderdate").cast("timestamp").alias("trans_ts"), F.to_date("l_shipdate").alias("shipped_date"),
+        *[F.col(f"o.{c}") if c in of_order else F.col(c) for c in attributes])
 
 
 def _one_per_key(table: DataFrame, key: str, name: str, attributes: dict[str, str]) -> DataFrame:
@@ -152,9 +177,12 @@ def sellers(supplier: DataFrame, nation: DataFrame, region: DataFrame) -> DataFr
 
 
 def enrich(feed: DataFrame, by_account: DataFrame, by_product: DataFrame, by_seller: DataFrame) -> DataFrame:
-    """Transactions of any feed in the common layout. A missing price or amount is taken from the list price."""
-    e = joins.lookup(joins.lookup(joins.lookup(feed, by_account, "account_id"), by_product, "product_id"), by_seller,
-                     "seller_id")
+    """Transactions of any feed in the common layout. A missing price or amount is taken from the list price. What the
+    feed already holds of its accounts, products or sellers isn't looked up again."""
+    e = feed
+    for key, by_key in (("account_id", by_account), ("product_id", by_product), ("seller_id", by_seller)):
+        if not set(by_key.columns) <= set(feed.columns):
+            e = joins.lookup(e, by_key, key)
     e = e.withColumns({"list_price": _money("list_price"), "account_balance": _money("account_balance"),
                        "seller_balance": _money("seller_balance")})
     e = e.withColumn("unit_price", F.coalesce("unit_price", "list_price"))
@@ -186,7 +214,13 @@ def run_unify_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["customer", "nation", "region", "supplier", "part", "orders", "lineitem", "shop_orders", "order_items",
              "account_snapshots"]
     t = {name: load(spark, data_dir, name) for name in names}
-    feed = shop_feed(t["shop_orders"], t["order_items"]).unionByName(store_feed(t["orders"], t["lineitem"]))
-    return enrich(feed, accounts(t["customer"], t["nation"], t["region"], t["account_snapshots"], t["shop_orders"],
-                                 t["orders"]),
-                  products(t["part"], t["order_items"]), sellers(t["supplier"], t["nation"], t["region"]))
+    by_account = accounts(t["customer"], t["nation"], t["region"], t["account_snapshots"], t["shop_orders"],
+                          t["orders"])
+    by_product = products(t["part"], t["order_items"])
+    attributes = [*by_account.columns[1:], *by_product.columns[1:]]
+    tasks = max(spark.sparkContext.defaultParallelism, -(-t["lineitem"].count() // LINES_PER_TASK))
+    feed = shop_feed(look_up(t["shop_orders"], "order_customer_id", by_account),
+                     look_up(t["order_items"], "order_item_product_id", by_product), attributes).unionByName(
+        store_feed(look_up(t["orders"], "o_custkey", by_account), look_up(t["lineitem"], "l_partkey", by_product),
+                   attributes, tasks))
+    return enrich(feed, by_account, by_product, sellers(t["supplier"], t["nation"], t["region"]))

@@ -1,3 +1,5 @@
+import re
+
 from tablecraft.plans import transactions
 
 
@@ -27,6 +29,30 @@ def test_unified_layout_counts_and_signs(spark, mid_dir, odd_dir):
         assert len(rows) - len(shop_rows) == n_store
 
 
+def test_lines_are_shuffled_by_product_order_and_seller_only(spark, small_dir):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        df = transactions.run_unify_transactions(spark, small_dir)
+        plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+    def depth(line):
+        return re.search(r"[A-Za-z*]", line).start()
+
+    [scan] = [i for i, line in enumerate(plan) if "FileScan" in line and "l_shipdate" in line]
+    above, at = [], depth(plan[scan])
+    for line in reversed(plan[:scan]):
+        if depth(line) < at:
+            above.append(line)
+            at = depth(line)
+    assert len([line for line in above if "Exchange" in line]) == 3
+
+
 def test_both_feeds_by_hand(spark):
     def table(schema, *rows):
         return spark.createDataFrame(list(rows), schema)
