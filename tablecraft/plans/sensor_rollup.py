@@ -163,14 +163,14 @@ def restate_dates(spark: SparkSession, readings: DataFrame, devices: DataFrame,
 
     # Daily: whole touched months, from the stored hourly level (partition filters on the date folders).
     months = sorted({d[:6] for d in dates})
-    stored_hourly = stored_level(spark, store, "hourly")
-    daily = sensors.daily_means(stored_hourly.filter(F.substring("local_date", 1, 6).isin(*months)))
+    stored_hourly = stored_level(spark, store, "hourly").filter(F.substring("local_date", 1, 6).isin(*months))
+    daily = sensors.daily_means(_gathered(stored_hourly, "local_date"))
     _overwrite(daily, "month", f"{store}/daily")
 
     # Monthly: whole touched years, from the stored daily level (partition filters on the month folders).
     years = sorted({m[:4] for m in months})
-    stored_daily = stored_level(spark, store, "daily")
-    monthly = sensors.monthly_means(stored_daily.filter(F.substring("month", 1, 4).isin(*years)))
+    stored_daily = stored_level(spark, store, "daily").filter(F.substring("month", 1, 4).isin(*years))
+    monthly = sensors.monthly_means(_gathered(stored_daily, "month"))
     _overwrite(monthly, "year", f"{store}/monthly")
 
 
@@ -223,6 +223,13 @@ def run_replayed_levels(spark: SparkSession, data_dir: str, store: str | None =
     return replay_runs(spark, readings, devices, calendar, runs, store or work_path(spark, "sensor-store"))
 
 
+def _gathered(level: DataFrame, period: str) -> DataFrame:
+    """The rows of a stored level, those of a device and ``period`` together. They are aggregated only then: most
+    devices report too seldom for a first pass over the files to merge many rows, and its memory would grow with the
+    files."""
+    return level.repartition(sensors.task_count(level), "device_id", period)
+
+
 def _overwrite(rows: DataFrame, column: str, path: str) -> None:
     """Replace the partitions that ``rows`` fall in. The rows of a partition are gathered first, so that it has one file
     and not one from every task; Spark splits a partition that is too large for one task."""
@@ -235,11 +242,11 @@ def write_levels(spark: SparkSession, localised: DataFrame, store: str, up_to: s
     _overwrite(hourly, "local_date", f"{store}/hourly")
     if up_to == "hourly":
         return
-    daily = sensors.daily_means(stored_level(spark, store, "hourly"))
+    daily = sensors.daily_means(_gathered(stored_level(spark, store, "hourly"), "local_date"))
     _overwrite(daily, "month", f"{store}/daily")
     if up_to == "daily":
         return
-    monthly = sensors.monthly_means(stored_level(spark, store, "daily"))
+    monthly = sensors.monthly_means(_gathered(stored_level(spark, store, "daily"), "month"))
     _overwrite(monthly, "year", f"{store}/monthly")
 
 

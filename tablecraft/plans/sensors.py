@@ -33,6 +33,11 @@ def utc_year(uts: str | Column) -> Column:
     return F.year(F.timestamp_seconds(c))
 
 
+def task_count(rows: DataFrame) -> int:
+    """Tasks to share ``rows`` out to, so that the memory of each doesn't grow with their number."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // READINGS_PER_TASK))
+
+
 def localize(readings: DataFrame, devices: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct readings of active devices whose UTC year has a calendar row, with local time keys.
 
@@ -51,8 +56,7 @@ def localize(readings: DataFrame, devices: DataFrame, calendar: DataFrame) -> Da
              .withColumn("_local", local)
              .select(*READING_COLUMNS, epoch_text("_local", "yyyyMMddHH").alias("local_hour"),
                      epoch_text("_local", "yyyyMMdd").alias("local_date")))
-    parts = max(readings.sparkSession.sparkContext.defaultParallelism, -(-readings.count() // READINGS_PER_TASK))
-    return keyed.repartition(parts, "device_id", "local_hour").distinct()
+    return keyed.repartition(task_count(readings), "device_id", "local_hour").distinct()
 
 
 def hourly_means(localized: DataFrame) -> DataFrame:

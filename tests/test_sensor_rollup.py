@@ -41,6 +41,20 @@ def test_runs_in_order_equal_one_full_computation(spark, mid_dir, tmp_path):
     assert serving.groupBy("grain", "device_id", "period").count().filter("count > 1").count() == 0
 
 
+def test_tasks_of_every_level_follow_the_number_of_rows(spark, small_dir, tmp_path, monkeypatch):
+    levels = {}
+    for name in ("daily_means", "monthly_means"):
+        def means(below, name=name, make=getattr(sensors, name)):
+            levels[name] = below.rdd.getNumPartitions(), below.count()
+            return make(below)
+        monkeypatch.setattr(sensors, name, means)
+    monkeypatch.setattr(sensors, "READINGS_PER_TASK", 20)
+    sensors.run_sensor_monthly_local_means(spark, small_dir, str(tmp_path / "store"))
+    assert set(levels) == {"daily_means", "monthly_means"}
+    for tasks, rows in levels.values():
+        assert rows > 20 * spark.sparkContext.defaultParallelism and tasks == -(-rows // 20)
+
+
 def test_run_with_no_new_readings_only_records_the_run(spark, mid_dir, tmp_path):
     readings = spark.read.parquet(f"{mid_dir}/readings.parquet")
     devices = spark.read.parquet(f"{mid_dir}/devices.parquet")
